@@ -97,11 +97,15 @@ def resolve(base, ref):
     return _recompose(*t, r_frag)
 
 
+def _lower_ascii(c: Column) -> Column:
+    return F.translate(c, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def host_of(url: Column) -> Column:
     """Lower-cased host of an absolute URL with a ``//`` authority, else null."""
     authority = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1)
     host = F.regexp_replace(F.regexp_replace(authority, r"^.*@", ""), r":[0-9]*$", "")
-    return F.when(url.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://"), F.lower(host))
+    return F.when(url.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://"), _lower_ascii(host))
 
 
 def normalized_url(url: Column) -> Column:
@@ -110,4 +114,4 @@ def normalized_url(url: Column) -> Column:
     scheme_host = F.regexp_extract(no_tail, r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/]*)", 1)
     rest = F.substring(no_tail, F.length(scheme_host) + 1, 1 << 30)
     rest = F.regexp_replace(rest, r"/$", "")
-    return F.concat(F.lower(scheme_host), rest)
+    return F.concat(_lower_ascii(scheme_host), rest)

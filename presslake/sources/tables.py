@@ -30,7 +30,17 @@ def spread(df: DataFrame) -> DataFrame:
     split. Large inputs already have many splits and are left alone, so no
     shuffle is added at scale.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema, **options) -> DataFrame:
+    """A table read as a stream: new files of the folder matching the table's name are picked up."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.parquet(data_dir)
