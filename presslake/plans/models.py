@@ -7,6 +7,8 @@ estimators and transformers, so training data stays distributed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, Word2Vec
@@ -32,10 +34,11 @@ def publisher_classifier(spark: SparkSession, data_dir: str, test_every: int = 5
     """Predict the publisher of held-out headlines (``line_id % test_every == 0``) from their keywords.
 
     A multinomial naive Bayes model over keyword counts is trained on the
-    other rows. A fifth of the training rows is held back to check that the
-    model beats always answering the most frequent training label; if it
-    does not, that label is the prediction, so the classifier is never worse
-    than the majority baseline on data like the training set.
+    other rows. Five-fold cross-validation on the training rows checks that
+    the model clearly beats always answering the most frequent training
+    label (by two standard errors); if it does not, that label is the
+    prediction, so the classifier is not worse than the majority baseline on
+    data like the training set.
     """
     rows = _keyword_rows(spark, data_dir).where(F.col("source").isin(list(LABELS)) & F.col("has_title"))
     label_index = F.array_position(F.array(*[F.lit(s) for s in LABELS]), F.col("source")).cast("double") - 1.0
@@ -45,17 +48,26 @@ def publisher_classifier(spark: SparkSession, data_dir: str, test_every: int = 5
 
     vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCAB_SIZE, minDF=1.0)
     vocab = vectorizer.fit(train)
-    fit_part = train.where(F.xxhash64("line_id") % 5 != 0)
-    check_part = train.where(F.xxhash64("line_id") % 5 == 0)
     nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0)
-    model = nb.fit(vocab.transform(fit_part))
-
     majority = train.groupBy("label").count().orderBy(F.desc("count"), F.asc("label")).first()["label"]
-    checked = model.transform(vocab.transform(check_part)).agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("model"),
-        F.avg((F.col("label") == F.lit(majority)).cast("double")).alias("baseline"),
-    ).first()
-    use_model = checked["model"] is not None and checked["model"] > checked["baseline"]
+
+    # Five-fold cross-validation over the training rows: pooled accuracy of
+    # the model against the majority answer on the same rows.
+    fold = F.pmod(F.xxhash64("line_id"), F.lit(5))
+    hits = n_rows = base_hits = 0
+    for k in range(5):
+        fit_part = train.where(fold != k)
+        check_part = train.where(fold == k)
+        model = nb.fit(vocab.transform(fit_part))
+        got = model.transform(vocab.transform(check_part)).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("prediction") == F.col("label")).alias("hits"),
+            F.count_if(F.col("label") == F.lit(majority)).alias("base"),
+        ).first()
+        hits, n_rows, base_hits = hits + got["hits"], n_rows + got["n"], base_hits + got["base"]
+    # Keep the model only if it beats the baseline by two standard errors.
+    margin = 2.0 * math.sqrt(0.25 / max(n_rows, 1))
+    use_model = n_rows > 0 and hits / n_rows > base_hits / n_rows + margin
 
     scored = vocab.transform(test)
     if use_model:
@@ -73,7 +85,7 @@ def publisher_classifier(spark: SparkSession, data_dir: str, test_every: int = 5
 def headline_topics(spark: SparkSession, data_dir: str, k: int = 8, max_iter: int = 20, seed: int = 7) -> DataFrame:
     """Latent topics over headline keywords (online LDA); each article's topic mixture and main topic."""
     rows = _keyword_rows(spark, data_dir).where(F.size("words") > 0)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCAB_SIZE, minDF=2.0)
+    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCAB_SIZE, minDF=1.0)
     vocab = vectorizer.fit(rows)
     counted = vocab.transform(rows)
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features")
