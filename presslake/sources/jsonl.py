@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from presslake import schemas
+from presslake.sources.tables import spread
 
 DEFAULT_RUN_TS = "2026-04-01T00:00:00"
 
@@ -141,7 +142,7 @@ def classify_bronze_lines(lines: DataFrame, run_ts: str = DEFAULT_RUN_TS, keep=(
                     out[name] = values
             yield out[names]
 
-    return lines.select(*keep, "line").mapInPandas(classify, schema)
+    return spread(lines.select(*keep, "line")).mapInPandas(classify, schema)
 
 
 def bronze_tolerant_scan(lines: DataFrame, run_ts: str = DEFAULT_RUN_TS, keep=("line_id",)) -> DataFrame:
@@ -189,7 +190,7 @@ def silver_scan(lines: DataFrame, keep=("line_id",)) -> DataFrame:
                 out[name] = [r[i] for r in rows]
             yield out[names]
 
-    return lines.where(F.col("line").isNotNull() & ~blank).select(*keep, "line").mapInPandas(scan, schema)
+    return spread(lines.where(F.col("line").isNotNull() & ~blank).select(*keep, "line")).mapInPandas(scan, schema)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
