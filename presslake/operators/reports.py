@@ -279,3 +279,25 @@ def approx_title_length_quantiles(silver: DataFrame, qs=(0.5, 0.9, 0.99), accura
         .select("source", F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"),
                 F.col("value").cast("int").alias("value"))
     )
+
+
+def lost_articles(fields: DataFrame) -> DataFrame:
+    """URLs whose every Bronze record failed extraction, so they never reach Silver.
+
+    One row per such URL: captures, the source labels seen, and the most
+    frequent reject reason (ties by reason name).
+    """
+    per_reason = fields.groupBy("article_url", "reject_reason").agg(_rows().alias("n"))
+    summary = per_reason.groupBy("article_url").agg(
+        F.sum("n").alias("captures"),
+        F.count_if(F.col("reject_reason").isNull()).alias("valid_groups"),
+        F.min(F.when(F.col("reject_reason").isNotNull(),
+                     F.struct((-F.col("n")).alias("neg_n"), F.col("reject_reason")))).alias("top"),
+    )
+    sources = fields.groupBy("article_url").agg(F.array_sort(F.collect_set("source")).alias("sources"))
+    return (
+        summary.where(F.col("valid_groups") == 0)
+        .join(sources, "article_url")
+        .select("article_url", F.col("captures").cast("bigint").alias("captures"), "sources",
+                F.col("top.reject_reason").alias("main_reason"))
+    )

@@ -219,6 +219,11 @@ def headline_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.headline_revisions(article_fields(spark, data_dir), D.arrival_key())
 
 
+def lost_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """URLs with Bronze records but no valid one: articles lost to extraction."""
+    return R.lost_articles(article_fields(spark, data_dir))
+
+
 def late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.late_batches(I.bronze_cards(spark, data_dir))
 

@@ -174,3 +174,19 @@ def test_gold_stage_equals_top_keywords(spark, sf001):
                                   "headline_revisions", "reject_rates", "silver_diff", "silver_from_all_bronze"])
 def test_reports_run_on_odd_rows(spark, odd, name):
     assert getattr(jobs, name)(spark, odd).count() >= 0
+
+
+def test_lost_articles_equal_a_python_recount(spark, sf001):
+    from collections import Counter, defaultdict
+
+    per_url = defaultdict(list)
+    for r in jobs.article_fields(spark, sf001).collect():
+        per_url[r["article_url"]].append(r)
+    want = {}
+    for url, rows in per_url.items():
+        if all(r["reject_reason"] is not None for r in rows):
+            reasons = Counter(r["reject_reason"] for r in rows)
+            top = min(reasons.items(), key=lambda kv: (-kv[1], kv[0]))[0]
+            want[url] = (len(rows), sorted({r["source"] for r in rows}), top)
+    got = {r["article_url"]: (r["captures"], r["sources"], r["main_reason"]) for r in jobs.lost_articles(spark, sf001).collect()}
+    assert got == want
