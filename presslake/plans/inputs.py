@@ -6,17 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presslake import rules as R
 from presslake.sources import jsonl
-from presslake.sources.tables import read_table
+from presslake.sources.tables import read_table, table_path
 
-PAGE_COLUMNS = ["page_seq", "target_id", "run_id", "source", "url", "fetched_at", "status", "html", "error"]
+_CONFIG_CACHE: dict = {}
+
+
+def _fingerprint(spark: SparkSession, path: str):
+    """Identity of a stored table: path, size, file count and newest modification time."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    newest = 0
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        newest = max(newest, files.next().getModificationTime())
+    return (str(fs.makeQualified(p)), summary.getLength(), summary.getFileCount(), newest)
+
+
+def _config(spark: SparkSession, data_dir: str, name: str, load):
+    """Read a small configuration table once per stored version of it."""
+    key = (name, _fingerprint(spark, table_path(data_dir, name)))
+    if key not in _CONFIG_CACHE:
+        _CONFIG_CACHE[key] = load(read_table(spark, data_dir, name))
+    return _CONFIG_CACHE[key]
 
 
 def publisher_rules(spark: SparkSession, data_dir: str) -> dict[str, R.PublisherRule]:
-    return R.load_rules(read_table(spark, data_dir, "publishers"))
+    return _config(spark, data_dir, "publishers", R.load_rules)
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    return R.load_stop_words(read_table(spark, data_dir, "stop_words"))
+    return _config(spark, data_dir, "stop_words", R.load_stop_words)
 
 
 def listing_pages(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:

@@ -109,8 +109,3 @@ def append_batch(df: DataFrame, table: str, fmt: str, **options) -> str:
     writer.save(target)
     return target
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that needs a plain local path."""
-    return path[5:] if path.startswith("file:") else path
-

@@ -27,7 +27,6 @@ DEFAULT_RUN_TS = "2026-04-01T00:00:00"
 
 BRONZE_REQUIRED = ("article_url", "raw_html", "source")
 BRONZE_ALLOWED = frozenset(BRONZE_REQUIRED + ("ingestion_timestamp", "page_seq", "card_pos"))
-TEXT_KEYS = ("article_url", "raw_html", "source", "ingestion_timestamp")
 
 _INT64 = (-(1 << 63), (1 << 63) - 1)
 _INT32 = (-(1 << 31), (1 << 31) - 1)
