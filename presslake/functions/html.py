@@ -16,7 +16,6 @@ Every walk is iterative, so deeply nested markup cannot overflow the stack.
 
 from __future__ import annotations
 
-import html as _html
 from html.parser import HTMLParser
 
 # HTML elements that never have content or an end tag.
@@ -92,6 +91,11 @@ class _TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self._append(Comment(data))
 
+    def unknown_decl(self, data):
+        # A CDATA section is text; other declarations are not.
+        if data.upper().startswith("CDATA["):
+            self.handle_data(data[len("CDATA["):])
+
 
 def parse(markup: str) -> Element:
     """Parse a page or fragment into a tree rooted at a synthetic document node."""
@@ -210,7 +214,3 @@ def to_html(el: Element, inner: bool = False) -> str:
             stack.extend(reversed(node.children))
     return "".join(out)
 
-
-def unescape(s: str) -> str:
-    """Decode character references, also named ones missing their semicolon."""
-    return _html.unescape(s)
