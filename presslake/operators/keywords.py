@@ -168,7 +168,7 @@ def keyword_bigrams(silver: DataFrame, stop_words) -> DataFrame:
 
 def distinct_keyword_sets(silver: DataFrame, stop_words) -> DataFrame:
     """``line_id`` and the sorted distinct keywords of its title."""
-    return silver.select("line_id", F.array_sort(F.array_distinct(keyword_array(F.col("title"), stop_words))).alias("words"))
+    return silver.select("line_id", F.sort_array(F.array_distinct(keyword_array(F.col("title"), stop_words))).alias("words"))
 
 
 def keyword_cooccurrence(silver: DataFrame, stop_words) -> DataFrame:

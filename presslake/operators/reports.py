@@ -65,7 +65,7 @@ def cross_publisher_urls(bronze: DataFrame) -> DataFrame:
     """
     return (
         bronze.groupBy("article_url")
-        .agg(F.array_sort(F.collect_set("source")).alias("sources"), _rows().alias("rows"))
+        .agg(F.sort_array(F.collect_set("source")).alias("sources"), _rows().alias("rows"))
         .where(F.size("sources") >= 2)
     )
 
@@ -83,7 +83,7 @@ def duplicate_page_captures(pages: DataFrame) -> DataFrame:
         .agg(
             F.min("page_seq").alias("kept_page"),
             _rows().alias("copies"),
-            F.array_sort(F.collect_list("page_seq")).alias("all_pages"),
+            F.sort_array(F.collect_list("page_seq")).alias("all_pages"),
         )
         .where(F.col("copies") >= 2)
         .select("url", "kept_page", "copies", F.slice("all_pages", 2, F.col("copies") - 1).alias("dropped"))
@@ -233,7 +233,7 @@ def url_variants(bronze: DataFrame) -> DataFrame:
         bronze.where(F.col("article_url") != "")
         .select("article_url").distinct()
         .groupBy(normalized_url(F.col("article_url")).alias("norm"))
-        .agg(F.array_sort(F.collect_list("article_url")).alias("variants"), _rows().alias("n"))
+        .agg(F.sort_array(F.collect_list("article_url")).alias("variants"), _rows().alias("n"))
         .where(F.col("n") >= 2)
     )
 
@@ -294,7 +294,7 @@ def lost_articles(fields: DataFrame) -> DataFrame:
         F.min(F.when(F.col("reject_reason").isNotNull(),
                      F.struct((-F.col("n")).alias("neg_n"), F.col("reject_reason")))).alias("top"),
     )
-    sources = fields.groupBy("article_url").agg(F.array_sort(F.collect_set("source")).alias("sources"))
+    sources = fields.groupBy("article_url").agg(F.sort_array(F.collect_set("source")).alias("sources"))
     return (
         summary.where(F.col("valid_groups") == 0)
         .join(sources, "article_url")

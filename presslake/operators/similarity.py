@@ -10,6 +10,12 @@ decides. This finds every qualifying pair, unlike a random LSH sketch.
 
 Identical keyword sets are collapsed first, so a headline repeated many
 times is compared once; its copies are expanded again only in the output.
+
+The keyword sets feed several branches that shuffle on different keys
+(keyword frequencies, prefixes, both sides of the verification join, the
+copies). They are checkpointed once into the session's checkpoint folder so
+the upstream scan and tokenisation run a single time, and a lost executor
+recomputes from the checkpoint rather than from the raw lines.
 """
 
 from __future__ import annotations
@@ -17,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presslake.plans.storage import work_dir
+
 DEFAULT_THRESHOLD = 0.8
 MIN_KEYWORDS = 3
 
@@ -26,6 +34,12 @@ def keyword_sets(sets: DataFrame, min_size: int = MIN_KEYWORDS) -> DataFrame:
     return sets.where(F.size("words") >= min_size)
 
 
+def _materialised_sets(sets: DataFrame) -> DataFrame:
+    """The qualifying sets, written once to the checkpoint folder."""
+    work_dir(sets.sparkSession)
+    return keyword_sets(sets).select("line_id", "words").checkpoint()
+
+
 def _distinct_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Collapse identical sets: ``(set_id, words, k)`` and members ``(set_id, line_id)``.
 
@@ -43,34 +57,36 @@ def _prefix_length(k, threshold: float):
 
 
 def similar_set_pairs(distinct: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Pairs ``(a, b)`` of distinct set ids with Jaccard >= threshold, and the exact value."""
+    """Pairs ``(a, b)`` of distinct set ids with Jaccard >= threshold, and the exact value.
+
+    Each prefix row carries its whole (small) keyword set, so the exact
+    Jaccard is computed right at the prefix join and only qualifying pairs
+    are shuffled again, to drop pairs found through more than one shared
+    prefix keyword.
+    """
     freq = distinct.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("f"))
     ranked = (
-        distinct.select("set_id", "k", F.explode("words").alias("word"))
+        distinct.select("set_id", "k", "words", F.explode("words").alias("word"))
         .join(freq, "word")
-        .groupBy("set_id", "k")
-        .agg(F.array_sort(F.collect_list(F.struct("f", "word"))).alias("ordered"))
+        .groupBy("set_id", "k", "words")
+        .agg(F.sort_array(F.collect_list(F.struct("f", "word"))).alias("ordered"))
     )
     prefix = ranked.select(
-        "set_id", "k",
+        "set_id", "k", "words",
         F.explode(F.slice("ordered", 1, _prefix_length(F.col("k"), threshold))).alias("p"),
-    ).select("set_id", "k", F.col("p.word").alias("token"))
-    a = prefix.select(F.col("set_id").alias("a"), F.col("k").alias("ka"), "token")
-    b = prefix.select(F.col("set_id").alias("b"), F.col("k").alias("kb"), "token")
+    ).select("set_id", "k", "words", F.col("p.word").alias("token"))
+    a = prefix.select(F.col("set_id").alias("a"), F.col("k").alias("ka"), F.col("words").alias("wa"), "token")
+    b = prefix.select(F.col("set_id").alias("b"), F.col("k").alias("kb"), F.col("words").alias("wb"), "token")
     size_ok = (F.least("ka", "kb") >= F.lit(threshold) * F.greatest("ka", "kb"))
-    candidates = a.join(b, "token").where((F.col("a") < F.col("b")) & size_ok).select("a", "b").distinct()
-    words_a = distinct.select(F.col("set_id").alias("a"), F.col("words").alias("wa"))
-    words_b = distinct.select(F.col("set_id").alias("b"), F.col("words").alias("wb"))
-    scored = candidates.join(words_a, "a").join(words_b, "b").select(
-        "a", "b",
-        (F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))).cast("double").alias("jaccard"),
-    )
-    return scored.where(F.col("jaccard") >= F.lit(threshold) - F.lit(1e-12))
+    shared = F.size(F.array_intersect("wa", "wb"))
+    scored = a.join(b, "token").where((F.col("a") < F.col("b")) & size_ok).select(
+        "a", "b", (shared / (F.col("ka") + F.col("kb") - shared)).cast("double").alias("jaccard"))
+    return scored.where(F.col("jaccard") >= F.lit(threshold) - F.lit(1e-12)).dropDuplicates(["a", "b"])
 
 
 def near_duplicate_pairs(sets: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """All row pairs ``line_id_a < line_id_b`` whose keyword sets have Jaccard >= threshold."""
-    distinct, members = _distinct_sets(keyword_sets(sets))
+    distinct, members = _distinct_sets(_materialised_sets(sets))
     between = similar_set_pairs(distinct, threshold)
     ma = members.select(F.col("set_id").alias("a"), F.col("line_id").alias("x"))
     mb = members.select(F.col("set_id").alias("b"), F.col("line_id").alias("y"))
@@ -86,6 +102,6 @@ def set_graph(sets: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> tuple[Da
 
     Copies of one set are linked through their set id, never pairwise.
     """
-    distinct, members = _distinct_sets(keyword_sets(sets))
+    distinct, members = _distinct_sets(_materialised_sets(sets))
     return similar_set_pairs(distinct, threshold).select("a", "b"), members
 
