@@ -43,7 +43,7 @@ def silver_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     state = S.join(out, "silver")
     _run_twice(lambda: INC.start_silver(
         spark, stream_table(spark, data_dir, "bronze_cards", schemas.BRONZE), rules, state, S.join(out, "checkpoint")))
-    current = INC.read_current(spark, state)
+    current = INC.read_silver(spark, state)
     if current is None:
         return spark.createDataFrame([], schemas.SILVER)
     return current.select(*schemas.SILVER_COLUMNS)
@@ -58,7 +58,7 @@ def stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     _run_twice(lambda: INC.start_silver(
         spark, stream_table(spark, data_dir, "bronze_cards", schemas.BRONZE), rules, S.join(out, "silver"), S.join(out, "checkpoint"),
         stop_words=stop, counts_table=counts))
-    current = INC.read_current(spark, counts)
+    current = INC.read_counts(spark, counts)
     if current is None:
         return spark.createDataFrame([], "word string, source string, n bigint")
     return current

@@ -8,12 +8,12 @@ batch take effect exactly once across stops, restarts and retried tasks.
 
 Silver keeps the first valid record per URL in arrival order even when a
 better-ordered record arrives in a later batch: the stored Silver state keeps
-each winner's arrival key and every batch merges its candidates with a
-``min`` over that key.
+each winner's arrival key, and a batch records only the winners it changes.
 """
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,19 +33,6 @@ def _batch_done(spark: SparkSession, folder: str) -> bool:
     return S.exists(spark, S.join(folder, "_SUCCESS"))
 
 
-def _version_path(table: str, n: int) -> str:
-    return S.join(table, f"v={n:06d}")
-
-
-def _latest_before(spark: SparkSession, table: str, n: int) -> str | None:
-    """Newest complete version numbered below ``n`` (the state a batch starts from)."""
-    best = None
-    for k, path, ok in S._versions(spark, table):
-        if ok and k < n:
-            best = path
-    return best
-
-
 # ---- Bronze ---------------------------------------------------------------------
 
 def start_bronze_ingest(spark: SparkSession, pages: DataFrame, rules: dict[str, PublisherRule],
@@ -86,64 +73,133 @@ def start_bronze_ingest(spark: SparkSession, pages: DataFrame, rules: dict[str,
 
 
 # ---- Silver and keyword counts -------------------------------------------------------
+#
+# A URL's winner can only be replaced by a record with a smaller arrival key,
+# so the current Silver is the per-URL minimum over every winner change ever
+# recorded. The state is therefore a log: batch ``n`` writes ``delta=n`` with
+# only the URLs whose winner it changed, and every ``compact_every`` batches a
+# ``base=n`` folder holds the whole state as of batch ``n``. A batch reads
+# just the log rows of its own URLs (a semi-join below the aggregation), so
+# its cost follows the batch and not the size of Silver. Keyword counts are
+# kept the same way, as signed per-batch changes summed on read.
+
+DEFAULT_COMPACT_EVERY = 16
+
+_PART = re.compile(r"^(base|delta)=(\d+)$")
+_WINNER = ("arrival", "title", "teaser", "source", "ingestion_timestamp")
+
+
+def _log_parts(spark: SparkSession, table: str, upto: int) -> list[str]:
+    """Complete folders that make up ``table`` as of batch ``upto``: newest base, then later deltas."""
+    fs, root = S._fs(spark, table)
+    if not fs.exists(root):
+        return []
+    parts = []
+    for status in fs.listStatus(root):
+        m = _PART.match(status.getPath().getName())
+        if status.isDirectory() and m and int(m.group(2)) <= upto:
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                parts.append((int(m.group(2)), m.group(1), S.join(table, status.getPath().getName())))
+    bases = [n for n, kind, _ in parts if kind == "base"]
+    since = max(bases) if bases else 0
+    return [path for n, kind, path in sorted(parts)
+            if (kind == "base" and n == since) or (kind == "delta" and n > since)]
+
+
+def _read_log(spark: SparkSession, table: str, upto: int) -> DataFrame | None:
+    paths = _log_parts(spark, table, upto)
+    return spark.read.parquet(*paths) if paths else None
 
-def merge_winners(old: DataFrame | None, candidates: DataFrame) -> DataFrame:
-    """Per URL, the record with the smallest arrival key among stored and new winners."""
-    both = candidates if old is None else old.unionByName(candidates)
-    best = both.groupBy("article_url").agg(
-        F.min(F.struct("arrival", "title", "teaser", "source", "ingestion_timestamp")).alias("w")
-    )
-    return best.select("article_url", "w.title", "w.teaser", "w.source", "w.ingestion_timestamp", "w.arrival")
+
+def _winners(log: DataFrame) -> DataFrame:
+    """Per URL, the record with the smallest arrival key in ``log``."""
+    best = log.groupBy("article_url").agg(F.min(F.struct(*_WINNER)).alias("w"))
+    return best.select("article_url", *[F.col(f"w.{c}").alias(c) for c in _WINNER[1:]], F.col("w.arrival").alias("arrival"))
+
+
+def _summed_counts(log: DataFrame) -> DataFrame:
+    return log.groupBy("word", "source").agg(F.sum("n").cast("bigint").alias("n")).where(F.col("n") != 0)
+
+
+def winner_changes(log: DataFrame | None, candidates: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``(changes, replaced)`` for one batch's per-URL candidates against the stored log.
+
+    ``changes`` are the candidates that beat the stored winner of their URL
+    (or whose URL is new); ``replaced`` are the stored winners they displace.
+    Only log rows of the batch's URLs are aggregated.
+    """
+    if log is None:
+        return candidates, None
+    touched = log.join(candidates.select("article_url"), "article_url", "left_semi")
+    old = _winners(touched).select("article_url", F.struct(*_WINNER).alias("old"))
+    new = candidates.select("article_url", F.struct(*_WINNER).alias("new"))
+    paired = new.join(old, "article_url", "left").where(F.col("old").isNull() | (F.col("new") < F.col("old")))
+    changes = paired.select("article_url", *[F.col(f"new.{c}").alias(c) for c in _WINNER])
+    replaced = paired.where(F.col("old").isNotNull()).select(
+        "article_url", *[F.col(f"old.{c}").alias(c) for c in _WINNER])
+    return changes.select("article_url", *_WINNER[1:], "arrival"), replaced.select("article_url", *_WINNER[1:], "arrival")
 
 
 def start_silver(spark: SparkSession, bronze: DataFrame, rules: dict[str, PublisherRule], state_table: str,
-                 checkpoint: str, stop_words=None, counts_table: str | None = None):
+                 checkpoint: str, stop_words=None, counts_table: str | None = None,
+                 compact_every: int = DEFAULT_COMPACT_EVERY):
     """Stream Bronze cards into Silver (and, with ``counts_table``, keyword counts).
 
-    ``state_table`` holds Silver versions with each winner's arrival key;
-    version ``n + 1`` is the result of batch ``n``. With ``counts_table``
-    every batch also adjusts keyword counts by the titles that enter and leave
-    Silver, so counts always describe the current winners.
+    ``state_table`` is the winner log described above; :func:`read_silver`
+    gives the current Silver at any time. With ``counts_table`` every batch
+    also records the keyword count changes of the titles that enter and leave
+    Silver; :func:`read_counts` sums them.
     """
 
+    def done(path):
+        return path is None or _batch_done(spark, path)
+
     def process(batch: DataFrame, batch_id: int):
         n = batch_id + 1
-        state_path = _version_path(state_table, n)
-        counts_path = _version_path(counts_table, n) if counts_table else None
-        if _batch_done(spark, state_path) and (counts_path is None or _batch_done(spark, counts_path)):
-            return
-        prev_path = _latest_before(spark, state_table, n)
-        old = spark.read.parquet(prev_path) if prev_path else None
-        fields = FL.article_fields(batch.select(*schemas.BRONZE_COLUMNS), rules)
-        candidates = D.first_valid(fields, order_col=True)
-        merged = merge_winners(old, candidates)
-        if not _batch_done(spark, state_path):
-            merged.write.mode("append").parquet(state_path)
-        if counts_path is None:
+        delta_path = S.join(state_table, f"delta={n:06d}")
+        counts_path = S.join(counts_table, f"delta={n:06d}") if counts_table else None
+        compact = n % compact_every == 0
+        base_path = S.join(state_table, f"base={n:06d}") if compact else None
+        counts_base = S.join(counts_table, f"base={n:06d}") if compact and counts_table else None
+        if all(done(p) for p in (delta_path, counts_path, base_path, counts_base)):
             return
-        new_state = spark.read.parquet(state_path)
-        if old is None:
-            entered, left = new_state, None
-        else:
-            key = ["article_url", "title", "source", "arrival"]
-            entered = new_state.join(old.select(*key), key, "left_anti")
-            left = old.join(new_state.select(*key), key, "left_anti")
-        delta = K.keyword_counts(entered, stop_words)
-        if left is not None:
-            delta = delta.unionByName(K.keyword_counts(left, stop_words).withColumn("n", -F.col("n")))
-        prev_counts = _latest_before(spark, counts_table, n)
-        if prev_counts:
-            delta = delta.unionByName(spark.read.parquet(prev_counts))
-        counts = delta.groupBy("word", "source").agg(F.sum("n").cast("bigint").alias("n")).where(F.col("n") != 0)
-        counts.write.mode("append").parquet(counts_path)
+        log = _read_log(spark, state_table, n - 1)
+        if not done(delta_path) or not done(counts_path):
+            fields = FL.article_fields(batch.select(*schemas.BRONZE_COLUMNS), rules)
+            # Kept for the batch: the candidates feed both sides of the comparison.
+            candidates = D.first_valid(fields, order_col=True).persist()
+            changes, _ = winner_changes(log, candidates)
+            if not done(delta_path):
+                changes.write.mode("overwrite").parquet(delta_path)
+            candidates.unpersist()
+            if not done(counts_path):
+                # The stored changes, not a recomputation, decide what enters and leaves.
+                stored = spark.read.parquet(delta_path)
+                entered, left = winner_changes(log, stored)
+                delta = K.keyword_counts(entered, stop_words)
+                if left is not None:
+                    delta = delta.unionByName(K.keyword_counts(left, stop_words).withColumn("n", -F.col("n")))
+                delta.groupBy("word", "source").agg(F.sum("n").cast("bigint").alias("n")).where(
+                    F.col("n") != 0).write.mode("overwrite").parquet(counts_path)
+        if not done(base_path):
+            _winners(_read_log(spark, state_table, n)).write.mode("overwrite").parquet(base_path)
+        if not done(counts_base):
+            _summed_counts(_read_log(spark, counts_table, n)).write.mode("overwrite").parquet(counts_base)
 
     stream = bronze.select(*schemas.BRONZE_COLUMNS)
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    path = S.latest_version(spark, table)
-    return spark.read.parquet(path) if path else None
+def read_silver(spark: SparkSession, table: str) -> DataFrame | None:
+    """Current Silver of a winner log (with each winner's ``arrival`` key), or None when empty."""
+    log = _read_log(spark, table, 2**62)
+    return None if log is None else _winners(log)
+
+
+def read_counts(spark: SparkSession, table: str) -> DataFrame | None:
+    """Current keyword counts of a count log, or None when empty."""
+    log = _read_log(spark, table, 2**62)
+    return None if log is None else _summed_counts(log)
 
 
 # ---- windowed counts ------------------------------------------------------------------

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from presslake import schemas
@@ -26,7 +28,8 @@ def _write_chunks(spark, rows_pdf, folder, chunks):
     return paths
 
 
-def test_streamed_silver_and_counts_equal_batch_with_late_rows(spark, sf001):
+@pytest.mark.parametrize("compact_every", [16, 2])
+def test_streamed_silver_and_counts_equal_batch_with_late_rows(spark, sf001, compact_every):
     scratch = tempfile.mkdtemp(prefix="stream-")
     incoming = os.path.join(scratch, "incoming")
     staged = os.path.join(scratch, "staged")
@@ -41,7 +44,8 @@ def test_streamed_silver_and_counts_equal_batch_with_late_rows(spark, sf001):
 
     def run():
         stream = spark.readStream.schema(schemas.BRONZE).option("maxFilesPerTrigger", 1).parquet(incoming)
-        q = INC.start_silver(spark, stream, rules, state, checkpoint, stop_words=stop, counts_table=counts)
+        q = INC.start_silver(spark, stream, rules, state, checkpoint, stop_words=stop, counts_table=counts,
+                             compact_every=compact_every)
         q.trigger(availableNow=True).start().awaitTermination()
 
     for p in paths[:2]:
@@ -51,11 +55,11 @@ def test_streamed_silver_and_counts_equal_batch_with_late_rows(spark, sf001):
     run()
     run()
 
-    silver = INC.read_current(spark, state).select(*schemas.SILVER_COLUMNS)
+    silver = INC.read_silver(spark, state).select(*schemas.SILVER_COLUMNS)
     batch = jobs.article_dedup(spark, sf001)
     assert silver.exceptAll(batch).count() == 0 and batch.exceptAll(silver).count() == 0
 
-    streamed_counts = INC.read_current(spark, counts)
+    streamed_counts = INC.read_counts(spark, counts)
     batch_counts = K.keyword_counts(batch, stop)
     assert streamed_counts.exceptAll(batch_counts).count() == 0
     assert batch_counts.exceptAll(streamed_counts).count() == 0
