@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from presslake import schemas
 from presslake.functions.timefmt import capture_day, read_timestamp
 from presslake.functions.urls import host_of, normalized_url
+from presslake.operators.ordered import max_before
 from presslake.rules import PublisherRule
 
 
@@ -135,7 +136,8 @@ def late_batches(bronze: DataFrame) -> DataFrame:
     """Ingestion batches whose time is older than that of a batch stored before them.
 
     Bronze rows are first reduced to one row per batch (ingestion run), so
-    the ordered scan for the running maximum sees one row per run, not per card.
+    the ordered scan for the running maximum sees one row per run, not per card,
+    and that scan is split into page ranges rather than run in one task.
     """
     batches = (
         bronze.where(F.col("page_seq").isNotNull() & F.col("ingestion_timestamp").isNotNull())
@@ -143,10 +145,9 @@ def late_batches(bronze: DataFrame) -> DataFrame:
         .agg(F.min("page_seq").alias("first_page"), _rows().alias("rows"))
         .withColumn("ts", read_timestamp(F.col("ingestion_timestamp")))
     )
-    earlier = Window.orderBy("first_page").rangeBetween(Window.unboundedPreceding, -1)
     seconds = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("ahead"))
     return (
-        batches.withColumn("ahead", F.max("ts").over(earlier))
+        max_before(batches, "first_page", "ts", "ahead")
         .where(F.col("ahead") > F.col("ts"))
         .select("ingestion_timestamp", "first_page", "rows", (seconds / 1e6).cast("double").alias("behind_by"))
     )
