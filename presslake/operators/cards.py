@@ -83,18 +83,21 @@ PAGE_STATS = T.StructType([
 ])
 
 
-def page_card_counts(pages: DataFrame, rules: dict[str, PublisherRule]) -> DataFrame:
+def page_card_counts(pages: DataFrame, rules: dict[str, PublisherRule], carry=()) -> DataFrame:
     """Per page: cards found, card-selector matches, and whether a rule read it.
 
     Every page gives exactly one row, failed and unsupported ones included,
-    in a single pass with no join back to the pages.
+    in a single pass with no join back to the pages. Columns named in
+    ``carry`` are passed through unchanged.
     """
+    carry = [c for c in carry if c not in PAGE_STATS.fieldNames()]
     cols = pages.select(
         "page_seq", "source",
         (F.col("run_id") if "run_id" in pages.columns else F.lit(None).cast("bigint")).alias("run_id"),
         (F.col("error") if "error" in pages.columns else F.lit(None).cast("string")).alias("error"),
-        "html",
+        "html", *carry,
     )
+    out_schema = T.StructType(PAGE_STATS.fields + [cols.schema[c] for c in carry])
 
     def count(batches):
         import pandas as pd
@@ -112,12 +115,15 @@ def page_card_counts(pages: DataFrame, rules: dict[str, PublisherRule]) -> DataF
                 readable.append(True)
                 n_cards.append(len(cards))
                 n_matched.append(matched)
-            yield pd.DataFrame({
+            out = pd.DataFrame({
                 "page_seq": pdf["page_seq"], "source": pdf["source"], "run_id": pdf["run_id"],
                 "error": pdf["error"], "html_missing": pdf["html"].isna(), "readable": readable, "cards": n_cards, "matched": n_matched,
             })
+            for c in carry:
+                out[c] = pdf[c]
+            yield out
 
-    return spread(cols).mapInPandas(count, PAGE_STATS)
+    return spread(cols).mapInPandas(count, out_schema)
 
 
 def cards_per_page(pages: DataFrame, rules: dict[str, PublisherRule]) -> DataFrame:

@@ -239,6 +239,32 @@ def url_variants(bronze: DataFrame) -> DataFrame:
     )
 
 
+def layout_drift(page_counts: DataFrame) -> DataFrame:
+    """Per publisher and capture day: how many card-selector matches lost their link.
+
+    ``page_counts`` is :func:`presslake.operators.cards.page_card_counts` with
+    ``fetched_at`` carried. A site redesign typically keeps the card element
+    but moves or renames the link, so cards are still matched while few or
+    none survive; this shows it on the first day rather than as a quiet
+    drop in Bronze volume. Only pages a rule could read are counted.
+    """
+    read = page_counts.where(F.col("readable"))
+    matched = F.sum("matched").cast("bigint")
+    kept = F.sum("cards").cast("bigint")
+    return (
+        read.groupBy("source", F.to_date("fetched_at").alias("day"))
+        .agg(
+            _rows().alias("pages"),
+            F.count_if(F.col("matched") > 0).alias("pages_matched"),
+            F.count_if((F.col("matched") > 0) & (F.col("cards") == 0)).alias("pages_all_unlinked"),
+            matched.alias("matched"),
+            kept.alias("cards"),
+        )
+        .withColumn("unlinked_share", F.when(F.col("matched") > 0,
+                                             ((F.col("matched") - F.col("cards")) / F.col("matched")).cast("double")))
+    )
+
+
 def run_summary(targets: DataFrame, page_counts: DataFrame) -> DataFrame:
     """Per crawl run: targets, pages captured and failed, cards found.
 

@@ -256,6 +256,17 @@ def url_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.url_variants(I.bronze_cards(spark, data_dir))
 
 
+def publisher_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher and capture day, the share of card-selector matches without a usable link.
+
+    A rising share means a publisher changed its page layout and the card
+    rule needs an update; pages and cards are counted in the same pass that
+    splits cards.
+    """
+    counts = C.page_card_counts(I.listing_pages(spark, data_dir), I.publisher_rules(spark, data_dir), carry=["fetched_at"])
+    return R.layout_drift(counts)
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = read_table(spark, data_dir, "fetch_targets")
     counts = C.page_card_counts(I.listing_pages(spark, data_dir), I.publisher_rules(spark, data_dir))

@@ -190,3 +190,50 @@ def test_lost_articles_equal_a_python_recount(spark, sf001):
             want[url] = (len(rows), sorted({r["source"] for r in rows}), top)
     got = {r["article_url"]: (r["captures"], r["sources"], r["main_reason"]) for r in jobs.lost_articles(spark, sf001).collect()}
     assert got == want
+
+
+def test_layout_drift_counts_unlinked_cards(spark, sf001):
+    from datetime import datetime, timezone
+
+    from presslake.operators import cards as C
+    from presslake.operators import reports as R
+    from presslake.plans import inputs as I
+
+    rules = {"NPR": I.publisher_rules(spark, sf001)["NPR"]}
+    # Made-up pages: one card keeps its link, two have lost it; one page failed to fetch.
+    linked = '<article class="item"><a href="/a">A</a></article>'
+    unlinked = '<article class="item"><span>B</span></article>'
+    day1, day2 = datetime(2026, 1, 1, 5, tzinfo=timezone.utc), datetime(2026, 1, 2, 5, tzinfo=timezone.utc)
+    pages = spark.createDataFrame(
+        [(1, "NPR", day1, linked + unlinked, None), (2, "NPR", day1, None, "timeout"),
+         (3, "NPR", day2, unlinked, None), (4, "Other", day2, linked, None)],
+        "page_seq long, source string, fetched_at timestamp, html string, error string")
+    got = {(r.source, str(r.day)): (r.pages, r.pages_matched, r.pages_all_unlinked, r.matched, r.cards, r.unlinked_share)
+           for r in R.layout_drift(C.page_card_counts(pages, rules, carry=["fetched_at"])).collect()}
+    assert got == {("NPR", "2026-01-01"): (1, 1, 0, 2, 1, 0.5), ("NPR", "2026-01-02"): (1, 1, 1, 1, 0, 1.0)}
+
+
+def test_layout_drift_equals_a_python_recount(spark, sf001):
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+
+    from presslake.operators.cards import cards_of_page
+    from presslake.plans import inputs as I
+
+    rules = I.publisher_rules(spark, sf001)
+    want = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for page in pq.read_table(f"{sf001}/listing_pages.parquet").to_pylist():
+        rule = rules.get(page["source"])
+        if page["html"] is None or rule is None:
+            continue
+        matched, cards = cards_of_page(page["html"], rule)
+        w = want[(page["source"], page["fetched_at"].date())]
+        w[0] += 1
+        w[1] += matched > 0
+        w[2] += matched > 0 and not cards
+        w[3] += matched
+        w[4] += len(cards)
+    got = {(r.source, r.day): [r.pages, r.pages_matched, r.pages_all_unlinked, r.matched, r.cards]
+           for r in jobs.publisher_layout_drift(spark, sf001).collect()}
+    assert got == dict(want)
