@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from presslake.operators import graph as G
 from presslake.operators import keywords as K
 from presslake.operators import similarity as SIM
 from presslake.plans import inputs as I
@@ -76,6 +77,25 @@ def test_story_groups_are_connected_components(spark, sf001):
     assert got == want
 
 
+def test_components_of_long_chains_settle_in_few_rounds(spark):
+    # A 300-vertex chain in id order, a 2000-vertex chain in shuffled id order,
+    # a star, a lone edge and a self-loop; label propagation would need
+    # hundreds of rounds.
+    rng = np.random.default_rng(7)
+    ordered = list(range(1, 301))
+    shuffled = [int(v) for v in rng.permutation(np.arange(1000, 3000))]
+    edges = [(a, b) for a, b in zip(ordered, ordered[1:])]
+    edges += [(a, b) for a, b in zip(shuffled, shuffled[1:])]
+    edges += [(5000, 5000 + k) for k in range(1, 40)] + [(9001, 9000), (9500, 9500), (1, 2)]
+    df = spark.createDataFrame(edges, "a bigint, b bigint")
+    got = {r["v"]: r["component"] for r in G.connected_components(df, max_iterations=12).collect()}
+    want = {v: 1 for v in ordered}
+    want.update({v: 1000 for v in shuffled})
+    want.update({5000 + k: 5000 for k in range(40)})
+    want.update({9000: 9000, 9001: 9000, 9500: 9500})
+    assert got == want
+
+
 def test_keyword_centrality_equals_power_iteration(spark, sf001):
     pairs = jobs.keyword_cooccurrence(spark, sf001).collect()
     words = sorted({r["word_a"] for r in pairs} | {r["word_b"] for r in pairs})
