@@ -28,6 +28,14 @@ def test_max_before_matches_brute_force(spark, buckets):
     assert got == _brute(rows)
 
 
+def test_max_before_with_outlier_keys(spark):
+    # One key far from the rest and one key held by most rows.
+    rows = [(k, k * 3 % 17) for k in range(60)] + [(10**12, 1), (-(10**12), 50)] + [(7, 2)] * 200
+    df = spark.createDataFrame(rows, "k long, v long")
+    got = sorted(((r.k, r.v, r.m) for r in max_before(df, "k", "v", "m", buckets=8).collect()), key=repr)
+    assert got == _brute(rows)
+
+
 def test_max_before_on_empty_input(spark):
     df = spark.createDataFrame([], "k long, v long")
     assert max_before(df, "k", "v", "m").collect() == []
