@@ -92,12 +92,15 @@ def build_silver(spark: SparkSession, bronze: DataFrame, rules: dict[str, Publis
     record is valid.
     """
     fields_path = S.join(out_dir, "fields")
-    FL.article_fields(bronze, rules, keep=keep).write.mode("errorifexists").parquet(fields_path)
-    fields = spark.read.parquet(fields_path)
-    counts = fields.agg(
+    # Record and reject counts are metrics of the write itself, not another pass.
+    obs = Observation("fields_rows")
+    FL.article_fields(bronze, rules, keep=keep).observe(
+        obs,
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-    ).first()
+    ).write.mode("errorifexists").parquet(fields_path)
+    counts = obs.get
+    fields = spark.read.parquet(fields_path)
     rejects = fields.where(F.col("reject_reason").isNotNull()).select(
         "article_url", "source", "ingestion_timestamp", "page_seq", "card_pos", "reject_reason"
     )
@@ -134,12 +137,14 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, silver: DataFrame, stop_words, gold_dir: str,
-               limit: int = K.DEFAULT_LIMIT, sources=K.DEFAULT_SOURCES, show: bool = True) -> DataFrame | None:
+               limit: int = K.DEFAULT_LIMIT, sources=K.DEFAULT_SOURCES, show: bool = True,
+               silver_rows: int | None = None) -> DataFrame | None:
     """Gold stage: store the top keywords as a new Parquet version and print it.
 
     With no Silver rows, Gold is skipped and the current version stays.
+    ``silver_rows``, when the caller already knows it, saves a scan of Silver.
     """
-    if silver.isEmpty():
+    if (silver.isEmpty() if silver_rows is None else silver_rows == 0):
         log.warning("gold: Silver is empty; keeping the current Gold table")
         return None
     top = K.top_keywords(silver, stop_words, limit, sources)
@@ -163,7 +168,7 @@ def run_pipeline(spark: SparkSession, pages: DataFrame, history: DataFrame, rule
     all_bronze = history.select(*schemas.BRONZE_COLUMNS).unionByName(read_bronze_batches(spark, bronze_dir))
     silver = build_silver(spark, all_bronze, rules, out_dir)
     gold = build_gold(spark, read_silver(spark, silver["silver_path"]), stop_words,
-                      S.join(out_dir, "gold"), limit, show=show)
+                      S.join(out_dir, "gold"), limit, show=show, silver_rows=silver["silver"])
     return {"bronze": bronze, "silver": silver, "gold": gold}
 
 
