@@ -238,3 +238,44 @@ def approx_top_keywords(silver: DataFrame, stop_words, limit: int = DEFAULT_LIMI
         F.col("e.item").alias("word"),
         F.col("e.count").cast("bigint").alias("total_est"),
     )
+
+
+def keyword_spikes(silver: DataFrame, stop_words, factor: float = 3.0, min_count: int = 3,
+                   trailing_hours: int = 24) -> DataFrame:
+    """Hours in which a keyword bursts: at least ``min_count`` uses and more than
+    ``factor`` times its mean hourly count over the ``trailing_hours`` before.
+
+    Hours without the keyword count as zero in the mean, so a word that was
+    silent for the whole trailing day spikes as soon as it reaches
+    ``min_count``. Hours that start less than ``trailing_hours`` after the
+    first capture hour are left out: their trailing window is not covered by
+    data. Counts are pre-aggregated per word and hour before the window, so a
+    frequent word brings one row per hour to its window partition, not one
+    row per use.
+    """
+    ts = read_timestamp(F.col("ingestion_timestamp"))
+    # Whole hours since 1970-01-01 of the zone-free capture time, and the
+    # hour's start; both are computed without a session time zone.
+    hour_index = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) * 24 + F.hour(ts)
+    hour_start = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    hourly = (
+        silver.where(ts.isNotNull())
+        .select(hour_index.alias("h"), hour_start.alias("hour"),
+                F.explode(keyword_array(F.col("title"), stop_words)).alias("word"))
+        .groupBy("word", "h", "hour")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
+    )
+    first_hour = hourly.agg(F.min("h")).first()[0]
+    if first_hour is None:
+        return silver.sparkSession.createDataFrame(
+            [], "word string, hour timestamp_ntz, n bigint, trailing_mean double")
+    trailing = Window.partitionBy("word").orderBy("h").rangeBetween(-int(trailing_hours), -1)
+    mean = F.coalesce(F.sum("n").over(trailing), F.lit(0)) / F.lit(float(trailing_hours))
+    return (
+        hourly.withColumn("trailing_mean", mean)
+        .where((F.col("h") >= F.lit(first_hour + int(trailing_hours)))
+               & (F.col("n") >= int(min_count))
+               & (F.col("n") > F.lit(float(factor)) * F.col("trailing_mean")))
+        .select("word", "hour", "n", "trailing_mean")
+    )

@@ -187,6 +187,10 @@ def keyword_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.keyword_first_seen(I.silver_rows(spark, data_dir), I.stop_words(spark, data_dir))
 
 
+def keyword_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.keyword_spikes(I.silver_rows(spark, data_dir), I.stop_words(spark, data_dir))
+
+
 # ---- reports over Bronze and the crawl -------------------------------------
 
 def article_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

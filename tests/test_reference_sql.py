@@ -20,7 +20,7 @@ def test_query_matches_reference_sql(spark, sf001, name):
     assert normalized(got) == normalized(want), diff(got, want)
 
 
-@pytest.mark.parametrize("name", ["keyword_pivot", "capture_repeats", "story_lifetime", "late_batches"])
+@pytest.mark.parametrize("name", ["keyword_pivot", "capture_repeats", "story_lifetime", "late_batches", "keyword_spikes"])
 def test_query_matches_reference_sql_on_odd_rows(spark, odd, name):
     sql = reference_sql()[name]
     got = getattr(jobs, name)(spark, odd).collect()
