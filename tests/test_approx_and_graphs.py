@@ -181,3 +181,24 @@ def test_topics_and_vectors_have_their_shapes(spark, sf001):
     assert topics and all(len(r["topics"]) == 4 and abs(sum(r["topics"]) - 1) < 1e-6 for r in topics)
     vectors = models.keyword_embeddings(spark, sf001, size=8).collect()
     assert vectors and all(len(r["vector"]) == 8 for r in vectors)
+
+
+def test_pagerank_without_broadcast_equals_power_iteration(spark, monkeypatch):
+    # A small weighted graph with a hub, a chain and a separate pair; the
+    # vertex bound is set to zero so ranks are joined, not broadcast.
+    edges = [("hub", "a", 3.0), ("hub", "b", 1.0), ("hub", "c", 2.0), ("a", "b", 1.0),
+             ("c", "d", 1.0), ("d", "e", 4.0), ("x", "y", 1.0)]
+    monkeypatch.setattr(G, "BROADCAST_MAX_VERTICES", 0)
+    got = {r["v"]: r["score"] for r in G.pagerank(spark.createDataFrame(edges, "a string, b string, w double")).collect()}
+    names = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
+    index = {v: i for i, v in enumerate(names)}
+    n = len(names)
+    w = np.zeros((n, n))
+    for a, b, x in edges:
+        w[index[a], index[b]] = w[index[b], index[a]] = x
+    transition = w / w.sum(axis=1, keepdims=True)
+    rank = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        rank = (1 - 0.85) / n + 0.85 * transition.T @ rank
+    assert set(got) == set(names)
+    assert max(abs(got[v] - rank[index[v]]) for v in names) < 1e-8
