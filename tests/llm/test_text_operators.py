@@ -166,7 +166,7 @@ def test_signatures_estimate_weighted_similarity():
 
 def test_repeated_passages_are_found_and_left_once(spark):
     shared, short = prose(60), prose(40)
-    texts = [*ODD, *((i, f"{prose(100)} {shared} {prose(80)}") for i in range(30)), *((50 + i, f"{prose(90)} {short} {prose(90)}") for i in range(5)), (80, prose(300))]
+    texts = [*ODD, *((i, f"{prose(99)} before{i} {shared} after{i} {prose(80)}") for i in range(30)), *((50 + i, f"{prose(90)} {short} {prose(90)}") for i in range(5)), (80, prose(300))]
     rows = repeated_passages.repeated_passages(table(spark, texts)).collect()
     for i in range(30):
         own = [r for r in rows if r.id == i]
