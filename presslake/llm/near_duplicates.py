@@ -5,9 +5,9 @@ weight and a component of the signature, all drawn from the shingle's hash and s
 sees the points below the weight that the shingle has in it, and each component keeps the earliest one. Two
 signatures agree in a component with the probability of the texts' weighted Jaccard similarity.
 
-Texts that agree in a band of components are compared exactly. In a bucket, texts are compared with a few leaders
-at a time, and only while they aren't yet linked with them: the number of leaders doubles from round to round, so
-that every possible link between groups is tried in the end without writing all pairs of a group of copies.
+Texts that agree in a band of components are compared exactly. First each bucket's texts are compared with one of
+them, which settles groups of copies. Where texts of a bucket are still apart, all of them are compared in blocks of
+bounded size; only links come out of a block, never its pairs.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from presslake.llm.files import stored
 from presslake.llm.texts import WORD, blocks, id_and_text, id_type, mixed, shingle_hashes, span_hashes, text_bytes, word_spans
@@ -24,8 +24,10 @@ from presslake.operators.graph import connected_components
 from presslake.sources.tables import read_table
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
-#: A pair at the threshold shares a band with a probability of 1 - (1 - 0.8**6)**32, over 0.9999.
-BANDS, ROWS = 32, 6
+#: A pair at the threshold shares a band with a probability of 1 - (1 - 0.8**6)**24, over 0.999.
+BANDS, ROWS = 24, 6
+#: Texts of a bucket that meet in one task at most, twice.
+BLOCK = 400
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -127,6 +129,56 @@ def _verified(pairs: DataFrame, features: DataFrame) -> DataFrame:
     return sides.select("a", "b", "ga", "gb").mapInArrow(compare, "a long, b long")
 
 
+def overlaps(texts: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each two of the sorted arrays share, repeats counted."""
+    text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    grams = np.concatenate(texts).astype(np.uint64)
+    first = np.flatnonzero((np.diff(grams, prepend=~grams[:1]) != 0) | (np.diff(text, prepend=-1) != 0))
+    again = np.arange(len(grams)) - np.repeat(first, np.diff(np.append(first, len(grams))))
+    # A multiset is the set of its hashes numbered by occurrence.
+    _, column, times = np.unique(grams << np.uint64(32) | again.astype(np.uint64), return_inverse=True, return_counts=True)
+    common = np.flatnonzero(times[column] > 1)
+    _, column = np.unique(column[common], return_inverse=True)
+    text, shared = text[common], np.zeros((len(texts), len(texts)), np.float32)
+    order = np.argsort(column, kind="stable")
+    column, text = column[order], text[order]
+    for low in range(0, int(column.max(initial=-1)) + 1, 4096):
+        at = slice(*np.searchsorted(column, [low, low + 4096]))
+        table = np.zeros((len(texts), 4096), np.float32)
+        table[text[at], column[at] - low] = 1
+        shared += table @ table.T
+    return shared
+
+
+def _compared(members: DataFrame, features: DataFrame) -> DataFrame:
+    """Links between texts of different groups in buckets cut into ``blocks``: each block meets every other once."""
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    met = members.withColumn("own", own).withColumn("other", other).select("band", "node", "group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        node, group = table["node"].to_numpy(), table["group"].to_numpy()
+        texts = [np.frombuffer(x, "<u4") for x in table["grams"].to_pylist()]
+        size, shared = np.array([len(t) for t in texts]), overlaps(texts)
+        a, b = np.nonzero(np.triu(shared >= SIMILARITY * (size[:, None] + size - shared), 1))
+        a, b = a[group[a] != group[b]], b[group[a] != group[b]]
+        low = node.copy()
+        while len(a):  # of each group of links, those to its smallest text are enough
+            before = low.copy()
+            np.minimum.at(low, a, low[b])
+            np.minimum.at(low, b, low[a])
+            if (low == before).all():
+                break
+        found = low != node
+        return pa.table({"a": low[found], "b": node[found]})
+
+    return met.join(features.select("node", "grams"), "node").groupBy("band", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+
+
+def _groups(links: DataFrame) -> DataFrame:
+    return stored(connected_components(links).select(F.col("v").alias("node"), F.col("component").alias("label")), "groups")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row's group of near-duplicate texts: ``id, group_id`` (smallest id of the group) and ``kept``.
 
@@ -137,26 +189,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     usable = features.filter("id is not null and grams is not null")
     # Copies are one node, named by the hash of its shingles.
     nodes = stored(usable.groupBy(F.col("whole").alias("node")).agg(F.first("bands").alias("bands"), F.first("grams").alias("grams")), "texts")
-    members = nodes.select("node", F.explode("bands").alias("band"), F.col("node").alias("group"))
-    links = labels = None
-    low, high = 0, 1  # ranks in each bucket of the texts that lead this round
-    while True:
-        if labels is not None:
-            members = members.drop("group").join(labels, "node", "left").withColumn("group", F.coalesce("label", "node")).drop("label")
-        untried = members.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count(F.lit(1)).alias("n")).filter((F.col("x") != F.col("y")) & (F.col("n") > low))
-        members = stored(members.join(untried.select("band"), "band"), "open-buckets")
-        if members.isEmpty():
-            break
-        order = Window.partitionBy("band").orderBy(F.xxhash64("node"), "node")
-        leaders = members.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= high).filter(F.col("rank") > low)
-        leaders = leaders.select("band", F.col("node").alias("lead"), F.col("group").alias("lead_group"))
-        pairs = members.join(leaders, "band").filter(F.col("group") != F.col("lead_group"))
-        new = stored(_verified(pairs.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct(), nodes), "links")
-        links = new if links is None else links.unionByName(new)
-        labels = stored(connected_components(links).select(F.col("v").alias("node"), F.col("component").alias("label")), "groups")
-        low, high = high, 3 * high
+    members = nodes.select("node", F.explode("bands").alias("band"))
+    leaders = members.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).filter("lead != last").drop("last")
+    members = stored(members.join(leaders, "band"), "shared-buckets")
+    links = stored(_verified(members.filter("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct(), nodes), "links")
+    labels = _groups(links)
+    apart = members.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("group"))
+    sizes = apart.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    rest = _compared(apart.join(sizes.filter("low != high").select("band", "blocks"), "band"), nodes)
+    labels = _groups(links.unionByName(stored(rest, "more-links")))
     grouped = usable.select("id", F.col("whole").alias("node"))
-    grouped = grouped.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")) if labels is not None else grouped.withColumn("label", F.col("node"))
+    grouped = grouped.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = grouped.groupBy("label").agg(F.min("id").alias("group_id"))
     alone = features.filter("id is null or grams is null").select("id", F.col("id").alias("group_id"))
     found = grouped.join(smallest, "label").select("id", "group_id").unionByName(alone)
