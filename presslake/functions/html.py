@@ -91,6 +91,13 @@ class _TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self._append(Comment(data))
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # an unknown kind of section is a comment up to the next '>'
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else -1
+
     def unknown_decl(self, data):
         # A CDATA section is text; other declarations are not.
         if data.upper().startswith("CDATA["):

@@ -111,7 +111,7 @@ def host_of(url: Column) -> Column:
 def normalized_url(url: Column) -> Column:
     """URL without query and fragment, scheme and host lower-cased, one trailing '/' removed."""
     no_tail = F.regexp_replace(url, r"[?#].*$", "")
-    scheme_host = F.regexp_extract(no_tail, r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/]*)", 1)
+    scheme_host = F.regexp_extract(no_tail, r"^((?:[A-Za-z][A-Za-z0-9+.\-]*:)?//[^/]*)", 1)
     rest = F.substring(no_tail, F.length(scheme_host) + 1, 1 << 30)
     rest = F.regexp_replace(rest, r"/$", "")
     return F.concat(_lower_ascii(scheme_host), rest)

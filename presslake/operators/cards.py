@@ -15,7 +15,6 @@ from presslake import schemas
 from presslake.functions import html as H
 from presslake.functions.urls import resolve
 from presslake.rules import PublisherRule
-from presslake.sources.tables import spread
 
 
 def cards_of_page(markup: str, rule: PublisherRule):
@@ -51,7 +50,7 @@ def card_split(pages: DataFrame, rules: dict[str, PublisherRule]) -> DataFrame:
     ``pages`` needs ``page_seq``, ``source`` and ``html``. ``card_pos`` is the
     card's 0-based position among the page's cards.
     """
-    todo = spread(_pages_with_rules(pages.select("page_seq", "source", "html"), rules))
+    todo = _pages_with_rules(pages.select("page_seq", "source", "html"), rules)
 
     def split(batches):
         import pandas as pd
@@ -123,7 +122,7 @@ def page_card_counts(pages: DataFrame, rules: dict[str, PublisherRule], carry=()
                 out[c] = pdf[c]
             yield out
 
-    return spread(cols).mapInPandas(count, out_schema)
+    return cols.mapInPandas(count, out_schema)
 
 
 def cards_per_page(pages: DataFrame, rules: dict[str, PublisherRule]) -> DataFrame:
@@ -151,7 +150,7 @@ LINKS = T.StructType([
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Every ``a`` element with an ``href``, resolved against the page URL."""
-    todo = spread(pages.select("page_seq", "url", "html").where(F.col("html").isNotNull()))
+    todo = pages.select("page_seq", "url", "html").where(F.col("html").isNotNull())
 
     def links(batches):
         import pandas as pd
@@ -179,7 +178,7 @@ PAGE_TEXT = T.StructType([T.StructField("page_seq", T.LongType()), T.StructField
 
 def page_text(pages: DataFrame) -> DataFrame:
     """Visible text of each page, as the field extraction reads it."""
-    todo = spread(pages.select("page_seq", "html").where(F.col("html").isNotNull()))
+    todo = pages.select("page_seq", "html").where(F.col("html").isNotNull())
 
     def text(batches):
         import pandas as pd

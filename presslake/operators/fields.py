@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from presslake import schemas
 from presslake.functions import html as H
 from presslake.rules import PublisherRule
-from presslake.sources.tables import spread
 
 
 def extract_fields(raw_html, rule: PublisherRule | None):
@@ -66,7 +65,7 @@ def article_fields(bronze: DataFrame, rules: dict[str, PublisherRule], keep=())
             out["reject_reason"] = reasons
             yield out[names]
 
-    return spread(bronze.select(*carried, "raw_html")).mapInPandas(extract, schema)
+    return bronze.select(*carried, "raw_html").mapInPandas(extract, schema)
 
 
 def restrict_to(bronze: DataFrame, source: str) -> DataFrame:

@@ -15,11 +15,6 @@ from presslake.plans.storage import work_dir
 
 CHECKPOINT_EVERY = 10
 
-# PageRank broadcasts the rank table when the graph has at most this many
-# vertices (about 100 bytes each as a hashed row); larger graphs join ranks to
-# links that are already hash-partitioned by source vertex.
-BROADCAST_MAX_VERTICES = 1_000_000
-
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of ``u`` to the smallest vertex around ``u`` (itself included)."""
@@ -95,10 +90,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         return spark.createDataFrame([], "v string, score double")
     ranks = vertices.select("v", F.lit(1.0 / n).alias("score"))
     teleport = (1.0 - damping) / n
-    small = n <= BROADCAST_MAX_VERTICES
     for i in range(1, max_iterations + 1):
         sent = ranks.withColumnRenamed("v", "a")
-        spread = links.join(F.broadcast(sent) if small else sent, "a").groupBy(F.col("b").alias("v")).agg(
+        spread = links.join(sent, "a").groupBy(F.col("b").alias("v")).agg(
             F.sum(F.col("p") * F.col("score")).alias("inflow"))
         # Every vertex has a neighbour (edges are undirected), so every vertex receives inflow.
         updated = spread.select("v", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("score"))

@@ -75,11 +75,9 @@ def top_keywords(silver: DataFrame, stop_words, limit: int = DEFAULT_LIMIT, sour
     return keyword_pivot(silver, stop_words, sources).orderBy(F.desc("total"), F.asc("word")).limit(limit)
 
 
-def discovered_sources(silver: DataFrame, limit: int = 1000) -> list[str]:
-    """Distinct non-null source labels, brought to the driver behind a size check."""
-    rows = silver.where(F.col("source").isNotNull()).select("source").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} source labels; a wide table would be unusable")
+def discovered_sources(silver: DataFrame) -> list[str]:
+    """Distinct non-null source labels: each becomes a column of the wide table."""
+    rows = silver.where(F.col("source").isNotNull()).select("source").distinct().collect()
     return sorted(r["source"] for r in rows)
 
 
@@ -232,11 +230,13 @@ def approx_top_keywords(silver: DataFrame, stop_words, limit: int = DEFAULT_LIMI
     are merged, so memory stays bounded however large the vocabulary grows.
     """
     words = _word_rows(silver.where(F.col("source").isin(list(sources))), stop_words)
-    top = words.agg(F.expr(f"approx_top_k(word, {int(limit)}, {int(max_items_tracked)})").alias("top"))
-    return top.select(F.posexplode("top").alias("i", "e")).select(
+    top = words.agg(F.expr(f"approx_top_k(word, {int(max_items_tracked)}, {int(max_items_tracked)})").alias("top"))
+    # The sketch leaves ties in its own order, so all its items are ranked: by estimate, then word.
+    best = F.slice(F.array_sort(F.transform("top", lambda e: F.struct((-e["count"]).alias("n"), e["item"].alias("word")))), 1, limit)
+    return top.select(F.posexplode(best).alias("i", "e")).select(
         (F.col("i") + 1).cast("int").alias("rank"),
-        F.col("e.item").alias("word"),
-        F.col("e.count").cast("bigint").alias("total_est"),
+        F.col("e.word").alias("word"),
+        (-F.col("e.n")).cast("bigint").alias("total_est"),
     )
 
 

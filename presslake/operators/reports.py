@@ -217,7 +217,7 @@ def unknown_source_labels(bronze: DataFrame, rules: dict[str, PublisherRule]) ->
     """Source labels with no rule, the cards they lose and the rule they probably meant."""
     close = None
     for label in sorted(rules):
-        test = F.translate(F.trim(F.col("source")), _UPPER, _LOWER) == F.lit(label.strip().lower())
+        test = F.translate(F.regexp_replace("source", r"(?U)^\s+|\s+$", ""), _UPPER, _LOWER) == F.lit(label.strip().lower())
         close = F.when(test, F.lit(label)) if close is None else close.when(test, F.lit(label))
     close_match = close.otherwise(F.lit(None).cast("string")) if close is not None else F.lit(None).cast("string")
     return (

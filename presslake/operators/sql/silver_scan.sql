@@ -10,7 +10,7 @@ WITH s AS (
     SELECT line_id, line,
            coalesce(json_valid(line) AND json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT', false) AS ok
     FROM article_lines
-    WHERE regexp_replace(line, '^\s+|\s+$', '', 'g') <> ''
+    WHERE line <> ''
   ) l
 )
 SELECT line_id, article_url, title, teaser, source, ingestion_timestamp FROM s

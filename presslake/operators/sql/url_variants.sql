@@ -6,8 +6,8 @@ WITH u AS (
   WHERE article_url <> ''
 ), n AS (
   SELECT article_url,
-         lower(regexp_extract(bare, '^([A-Za-z][A-Za-z0-9+.\-]*://[^/]*)', 1))
-         || regexp_replace(substr(bare, length(regexp_extract(bare, '^([A-Za-z][A-Za-z0-9+.\-]*://[^/]*)', 1)) + 1), '/$', '')
+         lower(regexp_extract(bare, '^((?:[A-Za-z][A-Za-z0-9+.\-]*:)?//[^/]*)', 1))
+         || regexp_replace(substr(bare, length(regexp_extract(bare, '^((?:[A-Za-z][A-Za-z0-9+.\-]*:)?//[^/]*)', 1)) + 1), '/$', '')
          AS norm
   FROM u
 )

@@ -120,8 +120,10 @@ def bronze_tolerant_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze lines the tolerant scan drops, with the reason."""
-    return jsonl.bronze_malformed_lines(I.bronze_lines(spark, data_dir))
+    """Bronze lines the tolerant scan drops, with the reason, stored for review."""
+    dropped = jsonl.bronze_malformed_lines(I.bronze_lines(spark, data_dir))
+    path = S.append_batch(dropped, S.run_dir(spark, "malformed"), "parquet")
+    return spark.read.schema(dropped.schema).parquet(path)
 
 
 def silver_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,6 +346,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str, run_ts: str = jsonl.DEFAUL
     out = S.run_dir(spark, "bronze-ingest")
     result = ST.ingest_bronze(spark, I.listing_pages(spark, data_dir), I.publisher_rules(spark, data_dir),
                               S.join(out, "bronze"), run_ts)
+    S.append_batch(result["failures"], S.join(out, "failures"), "json", ignoreNullFields="false")
     return spark.read.schema(schemas.BRONZE).json(result["batch"])
 
 
@@ -358,7 +361,7 @@ def gold_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold stage over the stored Silver; returns the stored keyword table."""
     out = S.run_dir(spark, "gold-stage")
     stored = ST.build_gold(spark, I.silver_rows(spark, data_dir), I.stop_words(spark, data_dir),
-                           S.join(out, "gold"), show=False)
+                           S.join(out, "gold"))
     if stored is None:
         return spark.createDataFrame([], "word string, npr bigint, reuters bigint, the_washington_post bigint, total bigint")
     return stored

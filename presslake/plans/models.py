@@ -7,11 +7,9 @@ estimators and transformers, so training data stays distributed.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, Word2Vec
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +18,8 @@ from presslake.operators import keywords as K
 from presslake.plans import inputs as I
 
 LABELS = K.DEFAULT_SOURCES
-VOCAB_SIZE = 1 << 18
+#: Columns that keywords are hashed into; every keyword counts, and memory doesn't grow with the vocabulary.
+HASHED = 1 << 16
 
 
 def _keyword_rows(spark, data_dir):
@@ -30,53 +29,22 @@ def _keyword_rows(spark, data_dir):
                          F.col("title").isNotNull().alias("has_title"))
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED).transform(rows)
+
+
 def publisher_classifier(spark: SparkSession, data_dir: str, test_every: int = 5) -> DataFrame:
     """Predict the publisher of held-out headlines (``line_id % test_every == 0``) from their keywords.
 
-    A multinomial naive Bayes model over keyword counts is trained on the
-    other rows. Five-fold cross-validation on the training rows checks that
-    the model clearly beats always answering the most frequent training
-    label (by two standard errors); if it does not, that label is the
-    prediction, so the classifier is not worse than the majority baseline on
-    data like the training set.
+    A multinomial logistic regression over hashed keyword counts is trained on the other rows. Its L1 penalty
+    drops keywords that say little about the publisher, which leaves the most frequent publisher as the answer.
     """
     rows = _keyword_rows(spark, data_dir).where(F.col("source").isin(list(LABELS)) & F.col("has_title"))
     label_index = F.array_position(F.array(*[F.lit(s) for s in LABELS]), F.col("source")).cast("double") - 1.0
-    rows = rows.withColumn("label", label_index)
-    test = rows.where(F.col("line_id") % test_every == 0)
-    train = rows.where(F.col("line_id") % test_every != 0)
-
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCAB_SIZE, minDF=1.0)
-    vocab = vectorizer.fit(train)
-    nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0)
-    majority = train.groupBy("label").count().orderBy(F.desc("count"), F.asc("label")).first()["label"]
-
-    # Five-fold cross-validation over the training rows: pooled accuracy of
-    # the model against the majority answer on the same rows.
-    fold = F.pmod(F.xxhash64("line_id"), F.lit(5))
-    hits = n_rows = base_hits = 0
-    for k in range(5):
-        fit_part = train.where(fold != k)
-        check_part = train.where(fold == k)
-        model = nb.fit(vocab.transform(fit_part))
-        got = model.transform(vocab.transform(check_part)).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("prediction") == F.col("label")).alias("hits"),
-            F.count_if(F.col("label") == F.lit(majority)).alias("base"),
-        ).first()
-        hits, n_rows, base_hits = hits + got["hits"], n_rows + got["n"], base_hits + got["base"]
-    # Keep the model only if it beats the baseline by two standard errors.
-    margin = 2.0 * math.sqrt(0.25 / max(n_rows, 1))
-    use_model = n_rows > 0 and hits / n_rows > base_hits / n_rows + margin
-
-    scored = vocab.transform(test)
-    if use_model:
-        model = nb.fit(vocab.transform(train))
-        scored = model.transform(scored)
-    else:
-        scored = scored.withColumn("prediction", F.lit(float(majority)))
+    rows = _hashed(rows.withColumn("label", label_index))
+    model = LogisticRegression(family="multinomial", regParam=0.1, elasticNetParam=1.0, maxIter=30).fit(rows.where(F.col("line_id") % test_every != 0))
     names = F.array(*[F.lit(s) for s in LABELS])
-    return scored.select(
+    return model.transform(rows.where(F.col("line_id") % test_every == 0)).select(
         "line_id", F.col("source").alias("label"),
         F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted"),
     )
@@ -85,9 +53,7 @@ def publisher_classifier(spark: SparkSession, data_dir: str, test_every: int = 5
 def headline_topics(spark: SparkSession, data_dir: str, k: int = 8, max_iter: int = 20, seed: int = 7) -> DataFrame:
     """Latent topics over headline keywords (online LDA); each article's topic mixture and main topic."""
     rows = _keyword_rows(spark, data_dir).where(F.size("words") > 0)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCAB_SIZE, minDF=1.0)
-    vocab = vectorizer.fit(rows)
-    counted = vocab.transform(rows)
+    counted = _hashed(rows)
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features")
     model = lda.fit(counted)
     mix = vector_to_array(F.col("topicDistribution"))
@@ -97,10 +63,16 @@ def headline_topics(spark: SparkSession, data_dir: str, k: int = 8, max_iter: in
     )
 
 
-def keyword_embeddings(spark: SparkSession, data_dir: str, size: int = 32, seed: int = 11) -> DataFrame:
-    """A vector per keyword learned from co-occurrence in titles (skip-gram word2vec)."""
-    rows = _keyword_rows(spark, data_dir).where(F.size("words") > 1)
-    w2v = Word2Vec(inputCol="words", outputCol="v", vectorSize=size, minCount=2, windowSize=5, seed=seed, maxIter=2)
-    model = w2v.fit(rows)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+def keyword_embeddings(spark: SparkSession, data_dir: str, size: int = 32) -> DataFrame:
+    """A unit vector for every keyword, from the keywords that share its titles.
 
+    Each keyword has a fixed vector of ``size`` (at most 64) signs from its hash. A keyword's embedding adds up the
+    signs of all keywords in its titles, itself included: a random projection of its row of co-occurrence counts.
+    """
+    rows = _keyword_rows(spark, data_dir).select("words")
+    pairs = rows.select("words", F.explode("words").alias("word")).select("word", F.explode("words").alias("near"))
+    counts = pairs.groupBy("word", "near").agg(F.count(F.lit(1)).alias("n")).withColumn("signs", F.xxhash64("near"))
+    sums = F.array(*[F.sum(F.col("n") * (2 * F.getbit("signs", F.lit(d)) - 1)).cast("double") for d in range(size)])
+    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
+    return counts.groupBy("word").agg(sums.alias("v")).select(
+        "word", F.transform("v", lambda x: x / F.greatest(length, F.lit(1.0))).alias("vector"))

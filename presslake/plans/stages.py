@@ -15,6 +15,8 @@ is derived from that written table. Row counts come from the same writes
 from __future__ import annotations
 
 import logging
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,10 @@ from presslake.sources import jsonl
 
 log = logging.getLogger(__name__)
 
-DEFAULT_RUN_TS = jsonl.DEFAULT_RUN_TS
+
+def _run_time(given: str | None) -> str:
+    """The run's ingestion time as stored: the given one, or the current time (UTC, ISO 8601 without zone)."""
+    return given or datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
 
 
 class StageFailed(RuntimeError):
@@ -51,7 +56,7 @@ def read_bronze_batches(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def ingest_bronze(spark: SparkSession, pages: DataFrame, rules: dict[str, PublisherRule],
-                  bronze_dir: str, run_ts: str = DEFAULT_RUN_TS) -> dict:
+                  bronze_dir: str, run_ts: str | None = None) -> dict:
     """Bronze stage: append this run's cards; report failed pages as rows.
 
     Returns ``{"rows": n, "batch": folder, "failures": DataFrame}``. Raises
@@ -59,7 +64,7 @@ def ingest_bronze(spark: SparkSession, pages: DataFrame, rules: dict[str, Publis
     no rows to Bronze.
     """
     cards = C.card_split(pages, rules).select(
-        "article_url", "raw_html", "source", F.lit(run_ts).alias("ingestion_timestamp"), "page_seq", "card_pos"
+        "article_url", "raw_html", "source", F.lit(_run_time(run_ts)).alias("ingestion_timestamp"), "page_seq", "card_pos"
     )
     counted, obs = _count_rows(cards, "bronze_rows")
     batch = S.append_batch(counted, bronze_dir, "json", ignoreNullFields="false")
@@ -86,12 +91,12 @@ def build_silver(spark: SparkSession, bronze: DataFrame, rules: dict[str, Publis
                  tie_break=(), keep=()) -> dict:
     """Silver stage over structured Bronze rows.
 
-    Extracts fields once into ``out_dir/fields``, then stores rejects and
+    Extracts fields once into a new folder of ``out_dir/fields``, then stores rejects and
     Silver as new versions of ``out_dir/rejects`` and ``out_dir/silver``.
     Raises :class:`StageFailed`, leaving the old Silver current, when no
     record is valid.
     """
-    fields_path = S.join(out_dir, "fields")
+    fields_path = S.join(out_dir, "fields", f"run={uuid.uuid4().hex}")
     # Record and reject counts are metrics of the write itself, not another pass.
     obs = Observation("fields_rows")
     FL.article_fields(bronze, rules, keep=keep).observe(
@@ -118,11 +123,11 @@ def build_silver(spark: SparkSession, bronze: DataFrame, rules: dict[str, Publis
 
 
 def silver_from_lines(spark: SparkSession, lines: DataFrame, rules: dict[str, PublisherRule], out_dir: str,
-                      run_ts: str = DEFAULT_RUN_TS) -> dict:
+                      run_ts: str | None = None) -> dict:
     """Silver stage over Bronze JSON Lines: quarantine malformed lines, then :func:`build_silver`."""
     keep = [c for c in ("line_id", "file_name", "line_no") if c in lines.columns]
-    classified_path = S.join(out_dir, "lines")
-    jsonl.classify_bronze_lines(lines, run_ts, keep=keep).write.mode("errorifexists").parquet(classified_path)
+    classified_path = S.join(out_dir, "lines", f"run={uuid.uuid4().hex}")
+    jsonl.classify_bronze_lines(lines, _run_time(run_ts), keep=keep).write.mode("errorifexists").parquet(classified_path)
     classified = spark.read.parquet(classified_path)
     malformed = classified.where(F.col("reason").isNotNull() & (F.col("reason") != "blank")).select(*keep, "reason")
     S.write_version(spark, malformed, S.join(out_dir, "malformed"), "json", ignoreNullFields="false")
@@ -156,7 +161,7 @@ def build_gold(spark: SparkSession, silver: DataFrame, stop_words, gold_dir: str
 
 
 def run_pipeline(spark: SparkSession, pages: DataFrame, history: DataFrame, rules: dict[str, PublisherRule],
-                 stop_words, out_dir: str, run_ts: str = DEFAULT_RUN_TS, limit: int = K.DEFAULT_LIMIT,
+                 stop_words, out_dir: str, run_ts: str | None = None, limit: int = K.DEFAULT_LIMIT,
                  show: bool = True) -> dict:
     """One full run: Bronze, then Silver from all Bronze, then Gold.
 

@@ -14,10 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-# Upper bound on configuration rows we accept on the driver.
-MAX_RULES = 10_000
-MAX_STOP_WORDS = 100_000
-
 Selector = tuple  # (tag, attr, value); any part may be None
 
 
@@ -48,16 +44,9 @@ def _path(rows):
     return tuple(_selector(r) for r in rows)
 
 
-def _bounded_collect(df: DataFrame, limit: int, what: str):
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it must stay a small configuration table")
-    return rows
-
-
 def load_rules(publishers: DataFrame) -> dict[str, PublisherRule]:
     """Read the publishers table into rules keyed by exact source label."""
-    rows = _bounded_collect(publishers, MAX_RULES, "publishers")
+    rows = publishers.collect()
     rules = {}
     for r in rows:
         rule = PublisherRule(
@@ -81,5 +70,5 @@ def load_rules(publishers: DataFrame) -> dict[str, PublisherRule]:
 
 def load_stop_words(stop_words: DataFrame) -> list[str]:
     """All stop words, of every origin."""
-    rows = _bounded_collect(stop_words.select("word").distinct(), MAX_STOP_WORDS, "stop_words")
+    rows = stop_words.select("word").distinct().collect()
     return sorted(r["word"] for r in rows if r["word"] is not None)

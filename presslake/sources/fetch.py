@@ -86,13 +86,13 @@ def fetch_pages(targets: DataFrame, transport=None) -> DataFrame:
                     if status is not None and status >= 400:
                         html, error = None, "HTTP error status"
                 except Exception as e:
-                    error = f"{type(e).__name__}: {e}"[:500]
+                    error = f"{type(e).__name__}: {e}"
                     html = None
                 out["target_id"].append(row.target_id)
                 out["run_id"].append(row.run_id)
                 out["source"].append(row.source)
                 out["url"].append(row.url)
-                out["fetched_at"].append(datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))
+                out["fetched_at"].append(datetime.datetime.now(datetime.timezone.utc))
                 out["status"].append(status)
                 out["html"].append(html)
                 out["error"].append(error)

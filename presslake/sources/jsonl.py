@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from presslake import schemas
-from presslake.sources.tables import spread
 
 DEFAULT_RUN_TS = "2026-04-01T00:00:00"
 
@@ -44,6 +43,10 @@ class _Strict:
         return dict(pairs)
 
 
+class _Number(str):
+    """A JSON number by its own text, which a float would change (``1.50``, ``1e400``)."""
+
+
 def _no_constants(name):
     raise ValueError(f"{name} is not JSON")
 
@@ -51,7 +54,8 @@ def _no_constants(name):
 def _loads(text: str):
     """``(value, repeated_key)``; raises ValueError on anything but one strict JSON value."""
     state = _Strict()
-    value = json.loads(text, object_pairs_hook=state.pairs, parse_constant=_no_constants)
+    value = json.loads(text, object_pairs_hook=state.pairs, parse_constant=_no_constants,
+                       parse_int=_Number, parse_float=_Number)
     return value, state.repeated
 
 
@@ -66,22 +70,34 @@ def _utf8_safe(s):
         return s.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
+def _compact(v) -> str:
+    """``v`` as JSON text without spaces, numbers as they were written."""
+    if isinstance(v, _Number):
+        return str(v)
+    if isinstance(v, dict):
+        return "{" + ",".join(f"{_compact(k)}:{_compact(x)}" for k, x in v.items()) + "}"
+    if isinstance(v, list):
+        return "[" + ",".join(map(_compact, v)) + "]"
+    return json.dumps(v, ensure_ascii=False)
+
+
 def _as_text(v):
     if v is None:
         return None
     if isinstance(v, str):
         return _utf8_safe(v)
-    return _utf8_safe(json.dumps(v, separators=(",", ":"), ensure_ascii=False))
+    return _utf8_safe(_compact(v))
 
 
 def _as_int(v, bounds):
-    if isinstance(v, bool):
+    """The integer that a JSON integer or a string of digits stands for, if it lies within the bounds."""
+    if not isinstance(v, str) or not v.isascii():
+        return None
+    digits = v[1:] if isinstance(v, _Number) and v.startswith("-") else v
+    if not digits.isdigit() or len(digits.lstrip("0")) > 19:  # longer ones are no 64-bit numbers
         return None
-    if isinstance(v, str) and v.isascii() and v.isdigit():
-        v = int(v)
-    if isinstance(v, int) and bounds[0] <= v <= bounds[1]:
-        return v
-    return None
+    value = int(digits.lstrip("0") or "0") * (-1 if digits != v else 1)
+    return value if bounds[0] <= value <= bounds[1] else None
 
 
 def read_bronze_line(line, run_ts: str):
@@ -141,7 +157,7 @@ def classify_bronze_lines(lines: DataFrame, run_ts: str = DEFAULT_RUN_TS, keep=(
                     out[name] = values
             yield out[names]
 
-    return spread(lines.select(*keep, "line")).mapInPandas(classify, schema)
+    return lines.select(*keep, "line").mapInPandas(classify, schema)
 
 
 def bronze_tolerant_scan(lines: DataFrame, run_ts: str = DEFAULT_RUN_TS, keep=("line_id",)) -> DataFrame:
@@ -175,11 +191,10 @@ def read_silver_line(line):
 
 
 def silver_scan(lines: DataFrame, keep=("line_id",)) -> DataFrame:
-    """One row per non-blank Silver line; corrupt lines give all-null fields."""
+    """One row per Silver line that is not empty; corrupt lines give all-null fields."""
     keep = list(keep)
     schema = T.StructType([lines.schema[c] for c in keep] + list(schemas.SILVER.fields))
     names = [f.name for f in schema.fields]
-    blank = F.regexp_replace(F.col("line"), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "") == ""
 
     def scan(batches):
         for pdf in batches:
@@ -189,7 +204,7 @@ def silver_scan(lines: DataFrame, keep=("line_id",)) -> DataFrame:
                 out[name] = [r[i] for r in rows]
             yield out[names]
 
-    return spread(lines.where(F.col("line").isNotNull() & ~blank).select(*keep, "line")).mapInPandas(scan, schema)
+    return lines.where(F.col("line") != "").select(*keep, "line").mapInPandas(scan, schema)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -23,24 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a Python pass at least one task per core.
-
-    Captured pages are few but large, so a small table may arrive as a single
-    split. Large inputs already have many splits and are left alone, so no
-    shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema, **options) -> DataFrame:
-    """A table read as a stream: new files of the folder matching the table's name are picked up."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.parquet(data_dir)
+    """A table read as a stream: all its files, be it one file or a folder that new ones are added to."""
+    # In braces the path is a pattern, which Spark accepts for a single file too.
+    return spark.readStream.schema(schema).options(**options).parquet(os.path.join(data_dir, f"{{{name}.parquet}}"))

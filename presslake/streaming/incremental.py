@@ -47,13 +47,15 @@ def start_bronze_ingest(spark: SparkSession, pages: DataFrame, rules: dict[str,
 
     def ingest(batch: DataFrame, batch_id: int):
         target = S.join(bronze_dir, f"batch={batch_id:012d}")
-        if _batch_done(spark, target):
+        report = S.join(failures_dir, f"batch={batch_id:012d}")
+        if _batch_done(spark, target) and _batch_done(spark, report):
             return
         pages = batch.select("page_seq", "source", "html", "error")
         cards = C.card_split(pages, rules).select(
             "article_url", "raw_html", "source", F.lit(now()).alias("ingestion_timestamp"), "page_seq", "card_pos"
         )
-        cards.write.mode("append").option("ignoreNullFields", "false").json(target)
+        if not _batch_done(spark, target):  # a half-written batch is replaced
+            cards.write.mode("overwrite").option("ignoreNullFields", "false").json(target)
         found = spark.read.schema(schemas.BRONZE).json(target).select("page_seq").distinct()
         failures = (
             pages.select("page_seq", "source", F.col("html").isNull().alias("no_html"), "error")
@@ -66,8 +68,7 @@ def start_bronze_ingest(spark: SparkSession, pages: DataFrame, rules: dict[str,
                 "error",
             )
         )
-        failures.write.mode("append").option("ignoreNullFields", "false").json(
-            S.join(failures_dir, f"batch={batch_id:012d}"))
+        failures.write.mode("overwrite").option("ignoreNullFields", "false").json(report)
 
     return pages.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
 

@@ -183,12 +183,10 @@ def test_topics_and_vectors_have_their_shapes(spark, sf001):
     assert vectors and all(len(r["vector"]) == 8 for r in vectors)
 
 
-def test_pagerank_without_broadcast_equals_power_iteration(spark, monkeypatch):
-    # A small weighted graph with a hub, a chain and a separate pair; the
-    # vertex bound is set to zero so ranks are joined, not broadcast.
+def test_pagerank_equals_power_iteration(spark):
+    # A small weighted graph with a hub, a chain and a separate pair.
     edges = [("hub", "a", 3.0), ("hub", "b", 1.0), ("hub", "c", 2.0), ("a", "b", 1.0),
              ("c", "d", 1.0), ("d", "e", 4.0), ("x", "y", 1.0)]
-    monkeypatch.setattr(G, "BROADCAST_MAX_VERTICES", 0)
     got = {r["v"]: r["score"] for r in G.pagerank(spark.createDataFrame(edges, "a string, b string, w double")).collect()}
     names = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
     index = {v: i for i, v in enumerate(names)}
