@@ -57,7 +57,10 @@ def occurrences(index: DataFrame, wanted: DataFrame, slop: int = 0) -> DataFrame
     rarest = ranked.groupBy("phrase").agg(
         F.min(F.struct("count", "offset", "term_id")).alias("first"), F.count(F.lit(1)).alias("words"), F.count("count").alias("known")
     ).filter("words = known").select("phrase", "words", "first.term_id", F.col("first.offset").alias("from"))
-    candidates = stored(index.join(stored(rarest, "rarest-terms"), "term_id").select("k1", "k2", "phrase", "words", (F.col("at") - F.col("from")).alias("start")).distinct(), "candidates")
+    rarest = stored(rarest, "rarest-terms")
+    # The terms alone are a much smaller table than their phrases, so most postings go before any shuffle.
+    anchors = index.join(stored(rarest.select("term_id").distinct(), "anchors"), "term_id")
+    candidates = stored(anchors.join(rarest, "term_id").select("k1", "k2", "phrase", "words", (F.col("at") - F.col("from")).alias("start")).distinct(), "candidates")
     near = index.join(stored(candidates.select("k1", "k2").distinct(), "candidate-texts"), ["k1", "k2"], "left_semi")
     expected = candidates.join(wanted, "phrase").withColumn("at", F.col("start") + F.col("offset"))
     if slop:
