@@ -5,7 +5,7 @@ then the card position, each ascending with nulls last, then source, title
 and teaser. Callers may append further tie-breaks (such as a line id).
 
 The winner is taken with one ``min`` over an ordering struct grouped by URL.
-That is a hash aggregate with a map-side partial step, so a URL that holds a
+That is an aggregate with a map-side partial step, so a URL that holds a
 large share of all rows (a live-updates page) collapses to one partial row
 per task before the shuffle instead of sorting all its copies in one task,
 as a window over the URL would.

@@ -7,7 +7,7 @@
 * Gold: count headline keywords and store the top-k table as Parquet.
 
 Each Python pass over HTML or JSON text runs once per stage: its narrow
-result (no HTML) is written to the run's folder and every output of the stage
+result is written to the run's folder and every output of the stage
 is derived from that written table. Row counts come from the same writes
 (``Observation``), not from extra jobs over the inputs.
 """
