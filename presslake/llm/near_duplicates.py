@@ -43,29 +43,35 @@ def signatures(shingles: np.ndarray, weights: np.ndarray, first: np.ndarray, siz
     # Expected to fill all components; rows with a gap go on with a later limit.
     limit = size * (np.log(size) + 2.0) / np.maximum(total, 1e-300)
     levels = 1 + int(np.ceil(np.log2(max(weights.max(initial=1), 1))))
-    live = []
+    processes = []
     for level in range(levels):
         low, width = (0.0, 1.0) if level == 0 else (2.0 ** (level - 1), 2.0 ** (level - 1))
         at = np.flatnonzero(weights > low)
-        live.append((mixed(shingles[at] + np.uint64(level * 0x51ED27)), row[at], weights[at], np.full(len(at), low), np.full(len(at), width), np.zeros(len(at))))
-    state, rows_of, w, low, width, time = (np.concatenate(x) for x in zip(*live))
-    waiting = np.zeros(len(state), bool)  # drawn, but later than the limit
-    while len(state):
-        draw = np.flatnonzero(~waiting)
-        state[draw] = mixed(state[draw] + np.uint64(0x9E3779B97F4A7C15))
-        time[draw] -= np.log(_uniform(state[draw])) / width[draw]
-        ready = time <= limit[rows_of]
-        at = np.flatnonzero(ready)
-        point = mixed(state[at] ^ np.uint64(0xA5A5A5A5A5A5A5A5))
-        seen = at[low[at] + width[at] * _uniform(point) < w[at]]
-        column = (mixed(state[seen] ^ np.uint64(0x5C5C5C5C5C5C5C5C)) % np.uint64(size)).astype(np.int64)
-        np.minimum.at(best.reshape(-1), rows_of[seen] * size + column, time[seen])
-        waiting = ~ready
-        if not ready.any():
-            worst = best.max(axis=1)
-            limit = np.where(np.isinf(worst), limit * 1.5, 0.0)
-            keep = limit[rows_of] > 0
-            state, rows_of, w, low, width, time, waiting = (x[keep] for x in (state, rows_of, w, low, width, time, waiting))
+        processes.append((mixed(shingles[at] + np.uint64(level * 0x51ED27)), row[at], (weights[at] - low) / width, np.full(len(at), width)))
+    state, row_of, share, width = (np.concatenate(x) for x in zip(*processes))
+    every = np.arange(len(state))
+
+    def step(of: np.ndarray, state: np.ndarray, time: np.ndarray | float) -> tuple[np.ndarray, ...]:
+        """The processes at their next point."""
+        state = mixed(state + np.uint64(0x9E3779B97F4A7C15))
+        return of, state, time - np.log(_uniform(state)) / width[of]
+
+    live = step(every, state, 0.0)
+    while len(live[0]):
+        late = []  # processes whose next point is after the limit
+        while len(live[0]):
+            ready = live[2] <= limit[row_of[live[0]]]
+            late.append([x[~ready] for x in live])
+            of, state, time = (x[ready] for x in live)
+            point = mixed(state ^ np.uint64(0xA5A5A5A5A5A5A5A5))
+            column = ((point >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
+            unseen = (point & np.uint64(0xFFFFFFFF)) / 2.0**32 >= share[of]  # above the shingle's weight
+            np.minimum.at(best.reshape(-1), row_of[of] * size + column, np.where(unseen, np.inf, time))
+            live = step(of, state, time)
+        gap = np.isinf(best.max(axis=1))
+        limit = limit * 1.5
+        live = [np.concatenate(x) for x in zip(*late)]
+        live = [x[gap[row_of[live[0]]]] for x in live]
     return best
 
 
@@ -200,7 +206,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     labels = _groups(links.unionByName(stored(rest, "more-links")))
     grouped = usable.select("id", F.col("whole").alias("node"))
     grouped = grouped.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    smallest = grouped.groupBy("label").agg(F.min("id").alias("group_id"))
+    # Stored, so that the join below can split a group that holds a large share of the texts.
+    smallest = stored(grouped.groupBy("label").agg(F.min("id").alias("group_id")), "smallest-ids")
     alone = features.filter("id is null or grams is null").select("id", F.col("id").alias("group_id"))
     found = grouped.join(smallest, "label").select("id", "group_id").unionByName(alone)
     return found.withColumn("kept", F.col("id").eqNullSafe(F.col("group_id")))
