@@ -166,7 +166,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     take no part; rows with equal id and text count once.
     """
     spans = stored(repeated_spans(keyed(docs, id_col, text_col).filter("id is not null and text is not null").distinct()), "repeated-spans")
-    owner = spans.groupBy("run").agg(F.min(F.struct("id", "k", "at")).alias("owner"))
+    # Stored, so that the join below can split a passage that very many texts share.
+    owner = stored(spans.groupBy("run").agg(F.min(F.struct("id", "k", "at")).alias("owner")), "passage-owners")
     known = spans.join(owner, "run").withColumn("first", F.struct("id", "k", "at") == F.col("owner"))
     text = Window.partitionBy("id", "k", "first").orderBy("start", "end")
     new = F.col("start") > F.coalesce(F.max("end").over(text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
