@@ -128,7 +128,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         def out() -> Iterator[pa.RecordBatch]:
             sizes = [len(x[0].column("id")) for x in held]
             word, context = (np.concatenate([x[k] for x in held]) for k in (1, 2))
-            text = np.concatenate([x[3] + at for x, at in zip(held, np.cumsum([0, *sizes]))])
+            text = np.concatenate([x[3] + 2 * at for x, at in zip(held, np.cumsum([0, *sizes]))])
             # A frequent word's own count is known to all, so its pairs may be dealt out one by one.
             spread = np.where(known.find(word) >= 0, context.astype(np.uint64), np.uint64(0))
             part = (mixed(word + spread * np.uint64(0x9E37)) % np.uint64(partitions)).astype(np.int32)

@@ -212,6 +212,17 @@ def test_language_model_counts_and_beats_single_words(spark):
     assert sum(r.score for r in held_out) > 0.6 * sum(r.base_score for r in held_out)
 
 
+def test_language_model_is_the_same_however_rows_are_batched(spark):
+    docs = table(spark, [*ODD[:6], *((i, prose(5 + i % 9)) for i in range(100))]).selectExpr("*", "coalesce(doc_id % 5 != 0, false) as train")
+    found, size = [], "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    for n in ("10000", "7"):
+        spark.conf.set(size, n)
+        found.append(sorted((str(r.id), r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6), round(r.score, 6)) for r in language_model.score_texts(docs).collect()))
+    spark.conf.set(size, before)
+    assert found[0] == found[1]
+
+
 def test_empty_tables(spark):
     none = table(spark, []).limit(0)
     assert near_duplicates.near_duplicate_groups(none).count() == 0
