@@ -36,9 +36,15 @@ def article_hosts(bronze: DataFrame) -> DataFrame:
 
 
 def capture_repeats(bronze: DataFrame) -> DataFrame:
-    """Bronze rows stored more than once, with the number of copies (nulls equal nulls)."""
+    """Bronze rows stored more than once, with the number of copies (nulls equal nulls).
+
+    Hashes that occur once are ruled out first, so whole HTML is compared only for rows that may have a copy.
+    """
+    hashed = bronze.select(*schemas.BRONZE_COLUMNS, F.xxhash64(*schemas.BRONZE_COLUMNS).alias("hash"))
+    repeated = hashed.groupBy("hash").agg(_rows().alias("rows")).where(F.col("rows") >= 2)
     return (
-        bronze.groupBy(*schemas.BRONZE_COLUMNS)
+        hashed.join(repeated, "hash", "left_semi")
+        .groupBy(*schemas.BRONZE_COLUMNS)
         .agg(_rows().alias("copies"))
         .where(F.col("copies") >= 2)
     )
@@ -314,17 +320,17 @@ def lost_articles(fields: DataFrame) -> DataFrame:
     One row per such URL: captures, the source labels seen, and the most
     frequent reject reason (ties by reason name).
     """
-    per_reason = fields.groupBy("article_url", "reject_reason").agg(_rows().alias("n"))
+    per_reason = fields.where(F.col("article_url").isNotNull()).groupBy("article_url", "reject_reason").agg(
+        _rows().alias("n"), F.collect_set("source").alias("labels"))
     summary = per_reason.groupBy("article_url").agg(
         F.sum("n").alias("captures"),
         F.count_if(F.col("reject_reason").isNull()).alias("valid_groups"),
         F.min(F.when(F.col("reject_reason").isNotNull(),
                      F.struct((-F.col("n")).alias("neg_n"), F.col("reject_reason")))).alias("top"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("labels")))).alias("sources"),
     )
-    sources = fields.groupBy("article_url").agg(F.sort_array(F.collect_set("source")).alias("sources"))
     return (
         summary.where(F.col("valid_groups") == 0)
-        .join(sources, "article_url")
         .select("article_url", F.col("captures").cast("bigint").alias("captures"), "sources",
                 F.col("top.reject_reason").alias("main_reason"))
     )

@@ -193,10 +193,15 @@ def merge_silver(spark: SparkSession, existing: DataFrame, candidates: DataFrame
     return read_silver(spark, path)
 
 
-def compact_bronze_by_day(spark: SparkSession, bronze: DataFrame, table: str) -> DataFrame:
-    """Rewrite Bronze partitioned by capture day as a new version; returns the new layout."""
+def compact_bronze_by_day(spark: SparkSession, bronze: DataFrame, table: str, files_per_day: int = 8) -> DataFrame:
+    """Rewrite Bronze partitioned by capture day as a new version; returns the new layout.
+
+    A day's rows are dealt over at most ``files_per_day`` files, written side by side.
+    """
     day = F.to_date(F.col("ingestion_timestamp").try_cast("timestamp_ntz"))
-    path = S.write_version(spark, bronze.withColumn("day", day), table, "parquet", partition_by=["day"])
+    share = F.pmod(F.xxhash64("article_url", "ingestion_timestamp", "page_seq", "card_pos"), F.lit(files_per_day))
+    dealt = bronze.withColumn("day", day).repartition(F.col("day"), share)
+    path = S.write_version(spark, dealt, table, "parquet", partition_by=["day"])
     schema = T.StructType(schemas.BRONZE.fields + [T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(path)
 

@@ -15,13 +15,17 @@ table of lines.
 from __future__ import annotations
 
 import json
+import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from presslake import schemas
 
+log = logging.getLogger(__name__)
+
 DEFAULT_RUN_TS = "2026-04-01T00:00:00"
 
 BRONZE_REQUIRED = ("article_url", "raw_html", "source")
@@ -210,13 +214,16 @@ def silver_scan(lines: DataFrame, keep=("line_id",)) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw JSON Lines files as ``(line_id, file_name, line)``.
 
-    ``line_id`` is unique but only ordered within a file split.
+    ``line_id`` is unique but only ordered within a file split. A missing path gives a warning and no rows.
     """
-    return (
-        spark.read.text(path)
-        .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"))
-        .withColumn("line_id", F.monotonically_increasing_id())
-    )
+    try:
+        lines = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log.warning("%s does not exist; nothing is read from it", path)
+        lines = spark.createDataFrame([], "line string, file_name string")
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
 def _json_line(values: dict) -> str:

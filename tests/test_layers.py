@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from presslake import schemas
@@ -170,10 +169,57 @@ def test_gold_stage_equals_top_keywords(spark, sf001):
     assert sorted(jobs.gold_stage(spark, sf001).collect()) == sorted(jobs.top_keywords(spark, sf001).collect())
 
 
-@pytest.mark.parametrize("name", ["page_failures", "cards_per_page", "run_summary", "page_text", "page_links",
-                                  "headline_revisions", "reject_rates", "silver_diff", "silver_from_all_bronze"])
-def test_reports_run_on_odd_rows(spark, odd, name):
-    assert getattr(jobs, name)(spark, odd).count() >= 0
+def test_page_reports_add_up_on_odd_rows(spark, odd):
+    pages = spark.read.parquet(f"{odd}/listing_pages.parquet")
+    per_page = jobs.cards_per_page(spark, odd).collect()
+    assert len(per_page) == pages.count()
+    assert sum(r["cards"] for r in per_page) == jobs.card_split(spark, odd).count() > 0
+    failures = jobs.page_failures(spark, odd).collect()
+    assert len(failures) == sum(r["cards"] == 0 for r in per_page)
+    assert sum(r["reason"] == "fetch_failed" for r in failures) == pages.where("html is null").count()
+    assert jobs.page_text(spark, odd).count() == pages.where("html is not null").count()
+    of_runs = {r["run_id"]: r["cards"] for r in jobs.run_summary(spark, odd).collect()}
+    for run, cards in of_runs.items():
+        if run is not None:
+            assert cards == sum(r["cards"] for r in per_page if r["run_id"] == run)
+
+
+def test_links_of_a_page_are_resolved(spark):
+    from presslake.operators import cards as C
+
+    pages = spark.createDataFrame([(1, "https://a.example.com/x/", '<a href="b">B</a><a>no</a><a href="/c">C</a>'), (2, "https://a.example.com/", None)],
+                                  "page_seq long, url string, html string")
+    assert [tuple(r) for r in C.page_links(pages).orderBy("link_pos").collect()] == [
+        (1, 0, "b", "https://a.example.com/x/b"), (1, 1, "/c", "https://a.example.com/c")]
+
+
+def test_silver_reports_equal_python_recounts_on_odd_rows(spark, odd):
+    from collections import defaultdict
+
+    fields = jobs.article_fields(spark, odd).collect()
+    rates = jobs.reject_rates(spark, odd).collect()
+    assert sum(r["cards"] for r in rates) == len(fields)
+    assert sum(r["rejected"] for r in rates) == sum(r["reject_reason"] is not None for r in fields)
+    titles = defaultdict(list)
+    for r in fields:
+        if r["reject_reason"] is None:
+            titles[r["article_url"]].append(r["title"])
+    got = {r["article_url"]: (r["n_titles"], r["captures"]) for r in jobs.headline_revisions(spark, odd).collect()}
+    assert got == {u: (len(set(t)), len(t)) for u, t in titles.items() if len(set(t)) > 1}
+
+    old = {r["article_url"]: (r["title"], r["teaser"]) for r in jobs._existing_silver(spark, odd).collect()}
+    new = {r["article_url"]: (r["title"], r["teaser"]) for r in jobs.article_dedup(spark, odd).collect()}
+    want = {u: "removed" if u not in new else "added" if u not in old else "changed" for u in old.keys() | new.keys() if old.get(u) != new.get(u)}
+    assert {r["article_url"]: r["change"] for r in jobs.silver_diff(spark, odd).collect()} == want
+    urls = [r["article_url"] for r in jobs.silver_from_all_bronze(spark, odd).select("article_url").collect()]
+    assert len(urls) == len(set(urls)) and set(new) <= set(urls)
+
+
+def test_lines_are_read_from_files_and_a_missing_path_gives_none(spark, tmp_path):
+    line = json.dumps({"article_url": "/a", "raw_html": "<p>x</p>", "source": "NPR"})
+    (tmp_path / "one.jsonl").write_text(f"{line}\n{{bad\n")
+    assert [r["article_url"] for r in jsonl.bronze_tolerant_scan(jsonl.read_lines(spark, str(tmp_path))).collect()] == ["/a"]
+    assert jsonl.read_lines(spark, str(tmp_path / "absent")).count() == 0
 
 
 def test_lost_articles_equal_a_python_recount(spark, sf001):
