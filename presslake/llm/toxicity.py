@@ -54,7 +54,7 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 6, rate: float = 0.2
     rng = np.random.default_rng(5)
     rows, buckets, weights = [], [], []
     done = 0
-    for part in blocks([pa.RecordBatch.from_arrays([texts], ["text"])]):
+    for part in blocks([pa.RecordBatch.from_arrays([texts], ["text"])], 1 << 19):  # small, as the driver trains
         index, first, words = _distinct_words(part.column("text"))
         bag, word = subwords(*words)
         share = 1.0 / np.bincount(word, minlength=len(words[1]))
