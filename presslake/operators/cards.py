@@ -44,20 +44,24 @@ def _pages_with_rules(pages: DataFrame, rules: dict[str, PublisherRule]) -> Data
     return pages.where(F.col("html").isNotNull() & F.col("source").isin(list(rules)))
 
 
-def card_split(pages: DataFrame, rules: dict[str, PublisherRule]) -> DataFrame:
+def card_split(pages: DataFrame, rules: dict[str, PublisherRule], carry=()) -> DataFrame:
     """One row per article card with a usable link.
 
     ``pages`` needs ``page_seq``, ``source`` and ``html``. ``card_pos`` is the
-    card's 0-based position among the page's cards.
+    card's 0-based position among the page's cards. Page columns named in
+    ``carry`` are added to each card.
     """
-    todo = _pages_with_rules(pages.select("page_seq", "source", "html"), rules)
+    carry = list(carry)
+    todo = _pages_with_rules(pages.select("page_seq", "source", "html", *carry), rules)
+    schema = T.StructType(schemas.CARDS.fields + [todo.schema[c] for c in carry])
 
     def split(batches):
         import pandas as pd
 
         for pdf in batches:
             out = {"page_seq": [], "card_pos": [], "source": [], "article_url": [], "raw_html": []}
-            for seq, source, markup in zip(pdf["page_seq"], pdf["source"], pdf["html"]):
+            page = []
+            for at, (seq, source, markup) in enumerate(zip(pdf["page_seq"], pdf["source"], pdf["html"])):
                 _, cards = cards_of_page(markup, rules[source])
                 for pos, (url, raw) in enumerate(cards):
                     out["page_seq"].append(seq)
@@ -65,9 +69,13 @@ def card_split(pages: DataFrame, rules: dict[str, PublisherRule]) -> DataFrame:
                     out["source"].append(source)
                     out["article_url"].append(url)
                     out["raw_html"].append(raw)
-            yield pd.DataFrame(out)
+                    page.append(at)
+            found = pd.DataFrame(out)
+            for c in carry:
+                found[c] = pdf[c].iloc[page].array
+            yield found
 
-    return todo.mapInPandas(split, schemas.CARDS)
+    return todo.mapInPandas(split, schema)
 
 
 PAGE_STATS = T.StructType([

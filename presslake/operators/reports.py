@@ -8,7 +8,7 @@ share of Bronze rows is pre-aggregated inside every task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslake import schemas
@@ -334,3 +334,36 @@ def lost_articles(fields: DataFrame) -> DataFrame:
         .select("article_url", F.col("captures").cast("bigint").alias("captures"), "sources",
                 F.col("top.reject_reason").alias("main_reason"))
     )
+
+
+def headline_history(fields: DataFrame, arrival: Column) -> DataFrame:
+    """Every headline an article has had, one row per version, with the time it was valid.
+
+    ``fields`` are extracted records and ``arrival`` their arrival order: of
+    several records of one time the first gives the headline. Copies collapse
+    before the window, which sees one row per article and time.
+    """
+    seen = fields.where(F.col("reject_reason").isNull()).withColumn("at", read_timestamp(F.col("ingestion_timestamp")).cast("timestamp"))
+    each = seen.where(F.col("at").isNotNull()).groupBy("article_url", "at").agg(
+        F.min(F.struct(arrival.alias("arrival"), "title")).alias("first")
+    ).select("article_url", "at", "first.title")
+    by_time = Window.partitionBy("article_url").orderBy("at")
+    changes = each.withColumn("before", F.lag("title").over(by_time)).where(~F.col("title").eqNullSafe(F.col("before")))
+    return changes.select(
+        "article_url", F.row_number().over(by_time).cast("bigint").alias("version"), "title",
+        F.col("at").alias("valid_from"), F.lead("at").over(by_time).alias("valid_to"))
+
+
+def front_page_digest(fields: DataFrame) -> DataFrame:
+    """The valid articles of each publisher's latest page that has any, in page order.
+
+    ``fields`` are the extracted cards of pages with their ``fetched_at``. Only
+    one page's cards are ever gathered in a row.
+    """
+    card = F.struct("card_pos", "article_url", "title", "teaser")
+    pages = fields.where(F.col("reject_reason").isNull()).groupBy("source", "fetched_at", "page_seq").agg(F.collect_list(card).alias("cards"))
+    latest = pages.groupBy("source").agg(F.max_by(F.struct("fetched_at", "cards"), F.struct("fetched_at", "page_seq")).alias("page"))
+    shown = latest.select("source", "page.fetched_at", F.inline("page.cards"))
+    once = shown.groupBy("source", "fetched_at", "article_url").agg(F.min(F.struct("card_pos", "title", "teaser")).alias("c"))
+    rank = F.row_number().over(Window.partitionBy("source").orderBy("c.card_pos", "article_url")).cast("bigint")
+    return once.select("source", rank.alias("rank"), "article_url", "c.title", "c.teaser", "fetched_at")

@@ -225,6 +225,18 @@ def headline_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.headline_revisions(article_fields(spark, data_dir), D.arrival_key())
 
 
+def headline_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every headline each article has had, as versions with the time each was valid."""
+    return R.headline_history(article_fields(spark, data_dir), D.arrival_key())
+
+
+def front_page_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each publisher's front page showed last: the valid articles of its latest readable page."""
+    rules = I.publisher_rules(spark, data_dir)
+    cards = C.card_split(I.listing_pages(spark, data_dir), rules, carry=["fetched_at"])
+    return R.front_page_digest(FL.article_fields(cards.withColumn("ingestion_timestamp", F.lit(None).cast("string")), rules, keep=["fetched_at"]))
+
+
 def lost_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """URLs with Bronze records but no valid one: articles lost to extraction."""
     return R.lost_articles(article_fields(spark, data_dir))

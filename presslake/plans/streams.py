@@ -9,7 +9,6 @@ result is read from what the stream stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from presslake import schemas
 from presslake.plans import inputs as I
@@ -72,6 +71,5 @@ def stream_windowed_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = S.join(out, "hourly")
     stream = stream_table(spark, data_dir, "bronze_cards", schemas.BRONZE)
     counts = INC.windowed_keyword_counts(stream, rules, stop)
-    _run_twice(lambda: counts.writeStream.format("parquet").outputMode("append")
-               .option("path", sink).option("checkpointLocation", S.join(out, "checkpoint")))
-    return spark.read.parquet(sink).orderBy(F.col("window_start"), F.col("source"), F.col("word"))
+    _run_twice(lambda: INC.start_windowed_counts(counts, sink, S.join(out, "checkpoint")))
+    return INC.read_windowed_counts(spark, sink, counts.schema)

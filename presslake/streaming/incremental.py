@@ -210,8 +210,7 @@ def windowed_keyword_counts(bronze_stream: DataFrame, rules: dict[str, Publisher
     """Keyword counts per publisher and hourly capture window over a Bronze stream.
 
     Cards whose capture time is older than the watermark (the latest capture
-    seen minus ``lateness``) are dropped; a window's counts are emitted once
-    the watermark passes its end.
+    seen minus ``lateness``) are dropped.
     """
     fields = FL.article_fields(bronze_stream.select(*schemas.BRONZE_COLUMNS), rules)
     valid = fields.where(F.col("reject_reason").isNull()).withColumn(
@@ -224,3 +223,20 @@ def windowed_keyword_counts(bronze_stream: DataFrame, rules: dict[str, Publisher
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "source", "word", "n")
     )
+
+
+def start_windowed_counts(counts: DataFrame, table: str, checkpoint: str):
+    """Writer that stores, per micro-batch, the new count of every window it changed, open windows included."""
+
+    def process(batch: DataFrame, batch_id: int):
+        batch.write.mode("overwrite").parquet(S.join(table, f"batch={batch_id:06d}"))
+
+    return counts.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
+
+
+def read_windowed_counts(spark: SparkSession, table: str, schema) -> DataFrame:
+    """Current count of each window, publisher and word: the largest stored one, as counts only grow."""
+    if not S.exists(spark, table):
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(schema).parquet(table)
+    return log.groupBy("window_start", "window_end", "source", "word").agg(F.max("n").alias("n"))

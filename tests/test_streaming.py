@@ -79,6 +79,8 @@ def test_stream_jobs_over_the_tables(spark, sf001):
 
 
 def test_windowed_counts_sum_to_valid_keyword_occurrences(spark, sf001):
-    hourly = streams.stream_windowed_keywords(spark, sf001)
-    assert hourly.where(F.col("window_end") <= F.col("window_start")).count() == 0
-    assert hourly.groupBy("window_start", "source", "word").count().where("count > 1").count() == 0
+    hourly = streams.stream_windowed_keywords(spark, sf001).collect()
+    valid = jobs.article_fields(spark, sf001).where("reject_reason is null and source is not null and try_cast(ingestion_timestamp as timestamp) is not null")
+    expected = valid.select(F.explode(K.keyword_array(F.col("title"), I.stop_words(spark, sf001)))).count()
+    assert sum(r.n for r in hourly) == expected > 0
+    assert len({(r.window_start, r.source, r.word) for r in hourly}) == len(hourly)
