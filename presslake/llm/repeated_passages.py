@@ -1,9 +1,9 @@
-"""Find and remove long passages that repeat across texts, with a distributed sparse suffix array.
+"""Find and remove long passages that repeat across texts, exactly.
 
-Of all suffixes only those at content-selected places are kept: where the hash of the next ten words is the
-smallest in some window (a minimiser). Any two copies of a passage of at least 50 words share such a place. The
-suffixes whose first words occur more than once are sorted over the cluster, and neighbours in that order are
-compared word by word to the right and to the left.
+A passage of at least 50 words repeats where each of its runs of 50 words does. To hash and shuffle few of those runs,
+each is known by the smallest hash of ten successive words in it (its minimiser): equal runs have the same one, so only
+runs whose minimiser occurs more than once are looked at. They are sorted by hash over the cluster, and the first text
+with a run owns it.
 """
 
 from __future__ import annotations
@@ -12,17 +12,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from presslake.llm.files import stored
-from presslake.llm.texts import VISIBLE, blocks, id_and_text, id_type, span_hashes, shingle_hashes, text_bytes, word_spans
+from presslake.llm.texts import VISIBLE, blocks, id_and_text, id_type, mixed, span_hashes, shingle_hashes, text_bytes, word_spans
 from presslake.sources.tables import read_table
 
 MIN_WORDS = 50
-#: Words hashed to choose a suffix, and words kept on both sides of it. Any match goes on at the next chosen suffix.
+#: Words hashed together to find a run's minimiser.
 SEED_WORDS = 10
-LEFT, RIGHT = MIN_WORDS - SEED_WORDS, MIN_WORDS + 14
+_BASE = np.uint64(0xD6E8FEB86659FD93)
+_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 
 
 def _extreme(values: np.ndarray, width: int, of: np.ufunc) -> np.ndarray:
@@ -35,121 +35,117 @@ def _extreme(values: np.ndarray, width: int, of: np.ufunc) -> np.ndarray:
     return values
 
 
-def minimisers(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word positions of the chosen suffixes of all texts, and the hashes of their first words."""
+def minimisers(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Stretches of successive windows of 50 words with the same minimiser.
+
+    Returns each stretch's text, the place of its first window there, its number of windows, the minimiser, and how
+    often that occurs in the stretch (1, or 2 for more).
+    """
     width = MIN_WORDS - SEED_WORDS + 1
+    if len(words) < MIN_WORDS:
+        return (*(np.empty(0, np.int64) for _ in range(3)), np.empty(0, np.uint64), np.empty(0, np.int64))
     seeds, at = shingle_hashes(words, first, SEED_WORDS)
     seeds = seeds | np.uint64(1)
-    if len(seeds) < width:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
     smallest = _extreme(seeds, width, np.minimum)
     text = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    smallest[text[:len(smallest)] != text[width - 1:]] = 0  # windows over two texts choose nothing
+    whole = text[:len(smallest)] == text[width - 1:]
+    smallest[~whole] = 0  # windows over two texts have none
+    begin = np.flatnonzero((np.diff(smallest, prepend=~smallest[:1]) != 0) | (np.diff(text[:len(smallest)], prepend=-1) != 0))
+    n = np.diff(np.append(begin, len(smallest)))
+    begin, n = begin[whole[begin]], n[whole[begin]]
     pad = np.zeros(width - 1, np.uint64)
     chosen = np.flatnonzero(_extreme(np.concatenate([pad, smallest, pad]), width, np.maximum) == seeds)
-    return chosen + (first[:-1] - at[:-1])[text[chosen]], seeds[chosen]
+    # Equal minimisers at most one window apart belong to one stretch; both are in the order of the text.
+    new = (np.diff(seeds[chosen], prepend=0) != 0) | (np.diff(chosen, prepend=-width - 1) > width) | (np.diff(text[chosen], prepend=-1) != 0)
+    times = np.diff(np.append(np.flatnonzero(new), len(chosen)))
+    return text[begin], begin - at[text[begin]], n, smallest[begin], np.minimum(times, 2)
+
+
+def window_hashes(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of the 50 words from each place on."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * np.cumprod(np.full(len(words), _BASE)))])
+    return mixed((sums[at + MIN_WORDS] - sums[at]) * np.cumprod(np.full(len(words), _BASE_INVERSE))[at])
 
 
-def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+def _ranges(begin: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """All numbers ``begin``, ``begin`` + 1, ... of each of the ranges of ``n`` numbers."""
+    return np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     data, starts = text_bytes(batch.column("text"))
     begin, end, first = word_spans(data, starts, VISIBLE)
-    return data, starts, begin, end, first
+    return span_hashes(data, begin, end), first
 
 
-def _suffixes(docs: DataFrame) -> DataFrame:
-    """The chosen suffixes whose first words occur more than once, with the words around them."""
+def _windows(docs: DataFrame) -> DataFrame:
+    """``window`` (hash), ``id, k, at`` of all runs of 50 words whose minimiser occurs more than once."""
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            data, _, begin, end, first = _words(batch)
-            at, seeds = minimisers(span_hashes(data, begin, end), first)
-            text = np.searchsorted(first, at, "right") - 1
-            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(text)) for c in ("id", "k")), pa.array((at - first[text]).astype(np.int32)), pa.array(seeds.view(np.int64))], ["id", "k", "at", "seed"])
+            text, at, n, seeds, times = minimisers(*_words(batch))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(text)) for c in ("id", "k")), *(pa.array(x.astype(np.int32)) for x in (at, n)), pa.array(seeds.view(np.int64)), pa.array(times.astype(np.int32))],
+                                             ["id", "k", "at", "n", "seed", "times"])
 
     kind = id_type(docs)
-    seeds = stored(docs.mapInArrow(choose, f"id {kind}, k long, at int, seed long"), "suffix-seeds")
-    repeated = seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("seed")
-    places = stored(seeds.join(repeated, "seed").groupBy("id", "k").agg(F.sort_array(F.collect_set("at")).alias("at")), "suffix-places")
+    seeds = stored(docs.mapInArrow(stretches, f"id {kind}, k long, at int, n int, seed long, times int"), "passage-seeds")
+    repeated = seeds.groupBy("seed").agg(F.sum("times").alias("all")).filter("all > 1").select("seed")
+    places = stored(seeds.join(repeated, "seed").groupBy("id", "k").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n")), "passage-places")
 
-    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, 1 << 20):
-            data, _, begin, end, first = _words(batch)
-            words = np.concatenate([(span_hashes(data, begin, end) >> np.uint64(32)) | np.uint64(1), np.zeros(1, np.uint64)]).astype(">u4")
-            places = batch.column("at")
-            text = np.repeat(np.arange(len(places)), np.diff(places.offsets.to_numpy()))
-            at = places.flatten().to_numpy() + first[text]
-
-            def around(steps: np.ndarray) -> pa.Array:
-                where = at[:, None] + steps
-                inside = (where >= first[text][:, None]) & (where < first[text + 1][:, None])
-                near = np.ascontiguousarray(np.where(inside, words[np.where(inside, where, -1)], 0).astype(">u4"))
-                return pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * len(steps)), len(at), [None, pa.py_buffer(near)]).cast(pa.binary())
+            words, first = _words(batch)
+            begin, n = (batch.column(c).flatten().to_numpy() for c in ("at", "n"))
+            text = np.repeat(np.arange(batch.num_rows), np.diff(batch.column("at").offsets.to_numpy()))
+            at, text = _ranges(begin.astype(np.int64), n.astype(np.int64)), np.repeat(text, n)
+            found = window_hashes(words, at + first[text])
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *(batch.column(c).take(pa.array(text)) for c in ("id", "k")), pa.array(at.astype(np.int32))], ["window", "id", "k", "at"])
 
-            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(text)) for c in ("id", "k")), pa.array((at - first[text]).astype(np.int32)), around(np.arange(RIGHT)), around(-1 - np.arange(LEFT))], ["id", "k", "at", "right", "left"])
+    return docs.join(places, ["id", "k"]).select("id", "k", "text", "at", "n").mapInArrow(windows, f"window long, id {kind}, k long, at int")
 
-    return docs.join(places, ["id", "k"]).select("id", "k", "text", "at").mapInArrow(surround, f"id {kind}, k long, at int, right binary, left binary")
 
-
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Words that the rows of two tables of words have in common from the start."""
-    return np.cumprod((a == b) & (a != 0), axis=1).sum(axis=1)
-
-
-def _table(column: pa.Array, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), ">u4").reshape(-1, width)
-
-
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Word spans ``id, k, start, end`` around the suffix at ``at`` that occur elsewhere, and the ``run`` of equal passages each belongs to."""
+def repeated_windows(docs: DataFrame) -> DataFrame:
+    """``id, k, at`` of every run of 50 words that occurs more than once, and ``owner``: the first place with it."""
     kind = id_type(docs)
-    order = ["right", "left", "id", "k", "at"]
+    order = ["window", "id", "k", "at"]
     # Sorted by content and then by text: a passage that very many texts share spreads over several tasks.
-    sorted_suffixes = _suffixes(docs).repartitionByRange(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
+    ordered = _windows(docs).repartitionByRange(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
+    names = ["id", "k", "at", "owner_id", "owner_k", "owner_at", "edge", "again"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, last = TaskContext.get().partitionId() << 40, None
+        """Rows of repeated windows. Those that the partition before or after may also have carry their hash in ``edge``."""
+        last, told, start = None, True, None  # the last window's owner, and whether it has a row already
 
-        def rows(batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray, runs: np.ndarray, edge: bool) -> pa.RecordBatch:
-            at = batch.column("at").to_numpy()
-            none = pa.nulls(len(at), pa.binary())
-            return pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("k"), batch.column("at"), pa.array((at - left).astype(np.int32)), pa.array((at + right).astype(np.int32)), pa.array(runs),
-                 *((batch.column("right"), batch.column("left")) if edge else (none, none))], ["id", "k", "at", "start", "end", "run", "right", "left"])
+        def rows(of: pa.RecordBatch, owners: pa.RecordBatch, edge: np.ndarray, again: bool = False) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([*(x.column(c) for x in (of, owners) for c in ("id", "k", "at")), pa.array(of.column("window").to_numpy(), mask=~edge), pa.array(np.full(len(edge), again))], names)
 
-        nothing = np.zeros(1, np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
-            if last is None:
-                yield rows(batch.slice(0, 1), nothing, nothing, np.array([run]), True)
-            else:
+            if last is not None:
                 batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-            right, left = _table(batch.column("right"), RIGHT), _table(batch.column("left"), LEFT)
-            r, l = _common(right[1:], right[:-1]), _common(left[1:], left[:-1])
-            same = l + r >= MIN_WORDS
-            runs = run + np.concatenate([[0], np.cumsum(~same)])
-            for side in (0, 1):
-                at = np.flatnonzero(same) + side
-                yield rows(batch.take(pa.array(at)), l[same], r[same], runs[at], False)
-            run, last = int(runs[-1]), batch.slice(batch.num_rows - 1)
+            window = batch.column("window").to_numpy()
+            start = window[0] if start is None else start
+            new = np.flatnonzero(np.concatenate([[True], window[1:] != window[:-1]]))
+            n = np.diff(np.append(new, len(window)))
+            keep = np.repeat(n > 1, n)
+            if last is not None and told:
+                keep[0] = False
+            elif window[0] == start and n[0] == 1 and len(n) > 1:
+                keep[0] = True  # alone here, but the partition before may end with it
+            at = np.flatnonzero(keep)
+            yield rows(batch.take(pa.array(at)), batch.take(pa.array(np.repeat(new, n)[at])), window[at] == start)
+            told = bool(n[-1] > 1)
+            last = batch.slice(int(new[-1]), 1)
         if last is not None:
-            yield rows(last, nothing, nothing, np.array([run]), True)
-
-    schema = f"id {kind}, k long, at int, start int, end int, run long, right binary, left binary"
-    found = stored(sorted_suffixes.mapInArrow(compare, schema), "suffix-matches")
-    # The first and last suffix of each partition also have a neighbour: two rows a partition, compared here.
-    edges = sorted(found.filter("right is not null").collect(), key=lambda x: x["run"])
-    extra, same_run = [], {}
-    for a, b in zip(edges, edges[1:]):
-        if a["run"] >> 40 != b["run"] >> 40:
-            r, l = (int(_common(*(np.frombuffer(x[c], ">u4")[None] for x in (a, b)))[0]) for c in ("right", "left"))
-            if l + r >= MIN_WORDS:
-                same_run[b["run"]] = same_run.get(a["run"], a["run"])
-                extra += [(x["id"], x["k"], x["at"], x["start"] - l, x["end"] + r, x["run"]) for x in (a, b)]
-    spark = docs.sparkSession
-    spans = found.filter("right is null").drop("right", "left").unionByName(spark.createDataFrame(extra, f"id {kind}, k long, at int, start int, end int, run long"))
-    joined = spark.createDataFrame(list(same_run.items()), "run long, whole long")
-    return spans.join(F.broadcast(joined), "run", "left").withColumn("run", F.coalesce("whole", "run")).drop("whole")
+            yield rows(last, last, np.array([True]), told)
+
+    schema = f"id {kind}, k long, at int, owner_id {kind}, owner_k long, owner_at int, edge long, again boolean"
+    found = stored(ordered.mapInArrow(compare, schema), "passage-windows")
+    # At most two windows per partition.
+    edges = found.filter("edge is not null").groupBy("edge").agg(F.min(F.struct("owner_id", "owner_k", "owner_at")).alias("whole"), F.count(F.lit(1)).alias("n"))
+    owner = F.coalesce("whole", F.struct("owner_id", "owner_k", "owner_at"))
+    return found.filter("not again").join(F.broadcast(edges), "edge", "left").filter("edge is null or n > 1").select("id", "k", "at", owner.alias("owner"))
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -162,22 +158,31 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Columns: ``id, k`` (hash of the text), ``start`` and ``end`` (word positions), ``first_id`` (smallest id with the
     passage) and ``first``: whether this is the occurrence to keep. Words are separated by white space and compared
-    without case. Spans of one text that overlap are one row if both are kept or both aren't. Rows without id or text
-    take no part; rows with equal id and text count once.
+    without case. Each row is a passage that ``first_id`` has in one piece; where a part of a longer passage also occurs
+    in an earlier text, that part has a row of its own, and goes from the longer passage's first text too. Of a passage
+    that repeats within itself, the first 50 words stay. Rows without id or text take no part; rows with equal id and
+    text count once.
     """
-    spans = stored(repeated_spans(keyed(docs, id_col, text_col).filter("id is not null and text is not null").distinct()), "repeated-spans")
-    # Stored, so that the join below can split a passage that very many texts share.
-    owner = stored(spans.groupBy("run").agg(F.min(F.struct("id", "k", "at")).alias("owner")), "passage-owners")
-    known = spans.join(owner, "run").withColumn("first", F.struct("id", "k", "at") == F.col("owner"))
-    text = Window.partitionBy("id", "k", "first").orderBy("start", "end")
-    new = F.col("start") > F.coalesce(F.max("end").over(text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
-    merged = known.withColumn("new", new.cast("int")).withColumn("part", F.sum("new").over(text.rowsBetween(Window.unboundedPreceding, 0))).groupBy("id", "k", "first", "part").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min("owner.id").alias("first_id"))
-    # Which suffixes are chosen near a passage's ends depends on the words around it, so later texts may form a run
-    # without the first: what another run says is kept elsewhere isn't kept here too.
-    every = merged.groupBy("id", "k").agg(F.collect_list(F.struct("first", "start", "end", "first_id")).alias("all"))
-    inside = lambda x: F.exists("all", lambda y: ~y["first"] & (y["start"] <= x["start"]) & (y["end"] >= x["end"]))
-    return every.select("id", "k", F.inline(F.filter("all", lambda x: ~x["first"] | ~inside(x))))
+    windows = repeated_windows(keyed(docs, id_col, text_col).filter("id is not null and text is not null").distinct())
+    kind = id_type(windows)
+    same_text = (F.col("id") == F.col("owner.owner_id")) & (F.col("k") == F.col("owner.owner_k"))
+    first = same_text & (F.col("at") == F.col("owner.owner_at"))
+    # Windows that lie equally far from their owner's join to one passage; those repeated within a text just join.
+    known = windows.select("id", "k", "at", F.col("owner.owner_id").alias("first_id"), F.col("owner.owner_k").alias("first_k"), first.alias("first"),
+                           F.when(~same_text, F.col("at") - F.col("owner.owner_at")).alias("shift"), F.when(same_text & ~first, F.col("owner.owner_at") + MIN_WORDS).otherwise(0).alias("free"))
+    lists = known.groupBy("id", "k", "first_id", "first_k", "first", "shift").agg(F.sort_array(F.collect_list(F.struct("at", "free"))).alias("all"))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = np.repeat(np.arange(batch.num_rows), np.diff(batch.column("at").offsets.to_numpy()))
+            at, free = (batch.column(c).flatten().to_numpy() for c in ("at", "free"))
+            new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(at, prepend=0) > MIN_WORDS))
+            end = at[np.append(new[1:], len(at)) - 1] + MIN_WORDS if len(at) else at
+            of = pa.array(row[new])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(of) for c in ("id", "k")), pa.array(np.maximum(at[new], free[new])), pa.array(end.astype(np.int32)), *(batch.column(c).take(of) for c in ("first_id", "first"))],
+                                             ["id", "k", "start", "end", "first_id", "first"])
+
+    return lists.select("id", "k", "first_id", "first", F.col("all.at").alias("at"), F.col("all.free").alias("free")).mapInArrow(join, f"id {kind}, k long, start int, end int, first_id {kind}, first boolean")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -179,6 +179,17 @@ def test_repeated_passages_are_found_and_left_once(spark):
     assert {(r.doc_id, r.text) for r in left if (r.doc_id or 0) >= 50 and r.doc_id != 905} == {(i, t) for i, t in texts if (i or 0) >= 50 and i != 905}
 
 
+def test_no_text_is_lost_around_a_passage_with_an_earlier_owner(spark):
+    passage, left, right = prose(60), prose(45), prose(45)
+    long = f"{left} {passage} {right}"
+    texts = [(1, f"{prose(30)} {passage} {prose(30)}"), (2, f"{prose(70)} {long} {prose(20)}"), (3, f"{prose(20)} {long} {prose(70)}")]
+    kept = {r.doc_id: r.text for r in repeated_passages.without_repeats(table(spark, texts)).collect()}
+    assert [i for i in kept if passage in kept[i]] == [1]
+    assert [i for i in kept if left in kept[i]] == [i for i in kept if right in kept[i]] == [2]
+    for r in repeated_passages.repeated_passages(table(spark, texts)).collect():
+        assert " ".join(dict(texts)[r.id].split()[r.start:r.end]) in dict(texts)[r.first_id]
+
+
 def test_toxicity_learns_and_generalises_to_misspellings(spark):
     bad = ["blorgish", "snarfle", "grumbus"]  # made-up insults
     texts = [(i, prose(30) + (f" {random.choice(bad)} " if i % 3 == 0 else " ") + prose(10)) for i in range(1500)]
