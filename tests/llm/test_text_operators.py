@@ -190,6 +190,25 @@ def test_no_text_is_lost_around_a_passage_with_an_earlier_owner(spark):
         assert " ".join(dict(texts)[r.id].split()[r.start:r.end]) in dict(texts)[r.first_id]
 
 
+def test_repeated_passages_match_all_runs_of_50_words(spark):
+    frequent, before = prose(30), prose(30)  # many texts share the first, few also the words before it
+    texts = [(i, f"{prose(60)} {before if i % 20 == 7 else prose(30)} {frequent} {prose(60)}") for i in range(200)]
+    texts += [(300, "same same " * 60), (301, f"{prose(9)} {' '.join([prose(7)] * 12)}"), (302, texts[5][1]), (303, texts[5][1])]
+    places = defaultdict(list)
+    for i, t in texts:
+        w = t.split()
+        for at in range(len(w) - 49):
+            places[tuple(w[at:at + 50])].append((i, at))
+    want = {(i, p) for found in places.values() if len(found) > 1 for i, at in found for p in range(at, at + 50)}
+    for partitions in ("8", "150"):
+        usual = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        rows = repeated_passages.repeated_passages(table(spark, texts)).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+        assert {(r.id, p) for r in rows for p in range(r.start, r.end)} == want
+        assert all(r.first_id == min(i for i, _ in places[tuple(dict(texts)[r.id].split()[r.start:r.start + 50])]) for r in rows if r.id < 300)
+
+
 def test_toxicity_learns_and_generalises_to_misspellings(spark):
     bad = ["blorgish", "snarfle", "grumbus"]  # made-up insults
     texts = [(i, prose(30) + (f" {random.choice(bad)} " if i % 3 == 0 else " ") + prose(10)) for i in range(1500)]
