@@ -4,8 +4,9 @@ The probability of a word mixes its maximum-likelihood estimates after its conte
 The weights depend on how frequent the context is, and are learned by expectation-maximisation on held-out counts:
 each training word is predicted from the counts without its own occurrence.
 
-Contexts are the most frequent words; all other words share one context, which has its own counts. So what a task
-must know about contexts is bounded, and all counts of a word meet in one partition: the corpus is shuffled once.
+Every word is a context with its own count. Those of the most frequent words are sent to all tasks, a bounded number;
+the others are joined to the partitions whose pairs need them. All counts of a pair meet in one partition, so the corpus
+is shuffled once.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from presslake.llm.files import stored
 from presslake.llm.texts import VISIBLE, blocks, id_type, mixed, span_hashes, text_bytes, word_spans
 from presslake.sources.tables import read_table
 
-#: Frequent words with counts of their own as contexts; 16 bytes each are sent to every task.
+#: Frequent words whose counts are sent to every task, 16 bytes each. Results don't depend on it.
 CONTEXTS = 1 << 16
 #: Words gathered before a task writes them out by partition.
 RUN_WORDS = 3_000_000
@@ -64,13 +65,12 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 class Contexts:
-    """Counts of the frequent words, and of every context: 0 is the start of a text, 1 all other words."""
+    """Counts of the frequent words, also as contexts: 0 is the start of a text, then the words follow in order."""
 
     def __init__(self, words: np.ndarray, n: np.ndarray, total: int, distinct: int) -> None:
         order = np.argsort(words)
         self.words, self.n, self.total, self.distinct = words[order], n[order], total, distinct
-        ends = int(n[words == END].sum())
-        self.size = np.concatenate([[ends, total - ends - int(n[words != END].sum())], np.where(self.words == END, 0, self.n)])
+        self.size = np.concatenate([[int(n[words == END].sum())], np.where(self.words == END, 0, self.n)])
 
     def find(self, words: np.ndarray) -> np.ndarray:
         """Place of each word among the frequent ones, or -1."""
@@ -85,9 +85,8 @@ def _level(size: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(np.maximum(size, 0) + 1)).astype(np.int64)
 
 
-def _estimates(pair: np.ndarray, context: np.ndarray, word: np.ndarray, known: Contexts, held: int = 0) -> np.ndarray:
-    """The three estimates for each pair of context and word, from counts without ``held`` occurrences."""
-    size = known.size[context]
+def _estimates(pair: np.ndarray, size: np.ndarray, word: np.ndarray, known: Contexts, held: int = 0) -> np.ndarray:
+    """The three estimates for each pair of a context, ``size`` times seen, and a word, from counts without ``held`` occurrences."""
     after = np.where(size > held, (pair - held) / np.maximum(size - held, 1), 0.0)
     return np.stack([after, (word - held) / max(known.total - held, 1), np.full(len(pair), 1 / (known.distinct + 1))], axis=1)
 
@@ -118,7 +117,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(train_col, F.lit(False)).alias("train"))
     counts = stored(word_counts(rows), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).head()
-    top = counts.orderBy(F.desc("n"), "word").limit(CONTEXTS).toArrow()
+    top = counts.orderBy(F.col("word") != int(END.astype(np.int64)), F.desc("n"), "word").limit(CONTEXTS).toArrow()
     shared = spark.sparkContext.broadcast(Contexts(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), total, distinct))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -130,7 +129,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             word, context = (np.concatenate([x[k] for x in held]) for k in (1, 2))
             text = np.concatenate([x[3] + 2 * at for x, at in zip(held, np.cumsum([0, *sizes]))])
             # A frequent word's own count is known to all, so its pairs may be dealt out one by one.
-            spread = np.where(known.find(word) >= 0, context.astype(np.uint64), np.uint64(0))
+            spread = np.where(known.find(word) >= 0, context, np.uint64(0))
             part = (mixed(word + spread * np.uint64(0x9E37)) % np.uint64(partitions)).astype(np.int32)
             order = np.lexsort([context, word, part])
             word, context, text, part = (x[order] for x in (word, context, text, part))
@@ -139,16 +138,20 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, table.schema) as stream:
                 stream.write_table(table)
-            found = [(-1 - run, run, zstandard.compress(sink.getvalue().to_pybytes()))]  # the texts' ids travel by themselves
+            found = [(-1 - run, run, zstandard.compress(sink.getvalue().to_pybytes()), None)]  # the texts' ids travel by themselves
             for k in np.flatnonzero(np.diff(at)).tolist():
                 w, c, t = (x[at[k]:at[k + 1]] for x in (word, context, text))
                 new = np.flatnonzero(np.diff(w, prepend=~w[:1]))
-                found.append((k, run, _packed(w[new], np.diff(np.append(new, len(w))).astype(np.int32), c.astype(np.int32), t.astype(np.int32))))
-            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary()))], ["part", "run", "data"])
+                rare = c >= len(known.size)
+                asked, place = np.unique(c[rare], return_inverse=True)
+                c[rare] = place + len(known.size)
+                found.append((k, run, _packed(w[new], np.diff(np.append(new, len(w))).astype(np.int32), c.astype(np.int32), t.astype(np.int32)), asked.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))], ["part", "run", "data", "asked"])
 
         for batch in blocks(batches):
             word, starts = tokens(batch.column("text"))
-            context = np.concatenate([[0], known.find(word[:-1]) + 2])
+            place = known.find(word)
+            context = np.concatenate([np.zeros(1, np.uint64), np.where(place >= 0, (place + 1).astype(np.uint64), word)[:-1]])  # other words stand for themselves
             context[starts[:-1]] = 0
             text = np.repeat(np.arange(batch.num_rows), np.diff(starts))
             text = text * 2 + np.repeat(batch.column("train").to_numpy(zero_copy_only=False), np.diff(starts))
@@ -162,12 +165,20 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def gather(key: tuple, table: pa.Table) -> pa.Table:
         """All words of a partition with their counts, and how often each rounded estimate of a held-out word occurs."""
-        none = pa.array([[]], pa.list_(pa.int64()))
-        if key[0].as_py() < 0:
-            return pa.table({"part": table["part"], "run": table["run"], "data": table["data"], "cells": none, "n": none})
-        known, runs = shared.value, [_unpacked(x) for x in table["data"].to_pylist()]
+        known, counted = shared.value, table.filter(pa.compute.is_null(table["data"]))
+        table = table.filter(pa.compute.is_valid(table["data"]))
+        runs = [_unpacked(x) for x in table["data"].to_pylist()]
+        counted = counted.sort_by("run")
+        rare, size = counted["run"].to_numpy(), np.concatenate([known.size, counted["n"].to_numpy(), [0]])  # the last is for words never trained on
         word = np.concatenate([np.repeat(x[0], x[1]) for x in runs])
-        context, text = (np.concatenate([x[k] for x in runs]) for k in (2, 3))
+        text = np.concatenate([x[3] for x in runs])
+        context = []
+        for x, asked in zip(runs, table["asked"].combine_chunks()):
+            asked = asked.values.to_numpy()
+            at = np.searchsorted(rare, asked)
+            at = np.where(np.append(rare, 0)[at] == asked, at, len(rare))
+            context.append(np.concatenate([np.arange(len(known.size)), at + len(known.size)])[x[2]])
+        context = np.concatenate(context)
         run = np.repeat(np.arange(len(runs), dtype=np.int32), [len(x[2]) for x in runs])
         order = np.lexsort([context, word])
         word, context, text, run = (x[order] for x in (word, context, text, run))
@@ -180,16 +191,19 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         own = np.bincount(np.cumsum(new_word) - 1, train).astype(np.int64)[(np.cumsum(new_word) - 1)[first]]
         n_word = np.where(at >= 0, known.n[at] if len(known.n) else 0, own)
         seen = n_pair > 0
-        p = _estimates(n_pair[seen], context[first][seen], n_word[seen], known, held=1)
+        size = size[context[first]]
+        p = _estimates(n_pair[seen], size[seen], n_word[seen], known, held=1)
         steps = np.where(p > 0, np.minimum(np.round(-np.log2(np.maximum(p, 1e-300)) * STEPS), RANGE - 1), RANGE).astype(np.int64)
-        cells, back = np.unique((_level(known.size[context[first][seen]]) << 24) | (steps[:, 0] << 16) | (steps[:, 1] << 8) | steps[:, 2], return_inverse=True)
-        data = _packed(n_pair, context[first], n_word, pair.astype(np.int32)[np.argsort(run, kind="stable")], np.sort(run), text[np.argsort(run, kind="stable")])
+        cells, back = np.unique((_level(size[seen]) << 24) | (steps[:, 0] << 16) | (steps[:, 1] << 8) | steps[:, 2], return_inverse=True)
+        data = _packed(n_pair, size, n_word, pair.astype(np.int32)[np.argsort(run, kind="stable")], np.sort(run), text[np.argsort(run, kind="stable")])
         names = np.array(table["run"].to_pylist(), np.int64)
         return pa.table({"part": [key[0].as_py()], "run": [0], "data": pa.array([_packed(names) + data], pa.binary()),
                          "cells": pa.array([cells], pa.list_(pa.int64())), "n": pa.array([np.bincount(back, n_pair[seen], len(cells)).astype(np.int64)], pa.list_(pa.int64()))})
 
-    dealt = rows.mapInArrow(deal, "part long, run long, data binary")
-    gathered = stored(dealt.groupBy("part").applyInArrow(gather, "part long, run long, data binary, cells array<long>, n array<long>"), "word-pairs")
+    dealt = stored(rows.mapInArrow(deal, "part long, run long, data binary, asked array<long>"), "dealt-words")
+    asked = dealt.filter("part >= 0").select("part", F.explode("asked").alias("word")).distinct()
+    sizes = asked.join(counts, "word").select("part", F.col("word").alias("run"), "n")
+    gathered = stored(dealt.filter("part >= 0").unionByName(sizes, allowMissingColumns=True).groupBy("part").applyInArrow(gather, "part long, run long, data binary, cells array<long>, n array<long>"), "word-pairs")
     held_out = gathered.select(F.explode(F.arrays_zip("cells", "n")).alias("x")).groupBy("x.cells").agg(F.sum("x.n").alias("n")).toArrow()  # bounded by the steps
     cell = held_out["cells"].to_numpy()
     weights = learn_weights(np.stack([cell >> 24, cell >> 16 & 255, cell >> 8 & 255, cell & 255], axis=1), held_out["n"].to_numpy())
@@ -199,8 +213,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         known = shared.value
         for batch in batches:
             for data in batch.column("data").to_pylist():
-                names, n_pair, context, n_word, pair, run, text = _unpacked(data)
-                mix = (_estimates(n_pair, context, n_word, known) * weights[_level(known.size[context])]).sum(axis=1)
+                names, n_pair, size, n_word, pair, run, text = _unpacked(data)
+                mix = (_estimates(n_pair, size, n_word, known) * weights[_level(size)]).sum(axis=1)
                 logs, base = np.log10(mix), np.log10((n_word + 1) / (known.total + known.distinct + 1))
                 edges = np.searchsorted(run, np.arange(len(names) + 1))
                 for k, name in enumerate(names.tolist()):
@@ -224,8 +238,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return pa.table([texts["id"], texts["train"], texts["n_tokens"], pa.array(np.round(sums[2]).astype(np.int64)), pa.array(np.full(texts.num_rows, total)), pa.array(sums[1]), pa.array(sums[0])],
                         ["id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    sums = gathered.filter("part >= 0").select("data").mapInArrow(score, "run long, data binary").withColumn("part", F.lit(0).cast("long"))
-    return gathered.filter("part < 0").select("part", "run", "data").unionByName(sums).groupBy("run").applyInArrow(add, columns)
+    sums = gathered.select("data").mapInArrow(score, "run long, data binary").withColumn("part", F.lit(0).cast("long"))
+    return dealt.filter("part < 0").select("part", "run", "data").unionByName(sums).groupBy("run").applyInArrow(add, columns)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -253,6 +253,15 @@ def test_language_model_is_the_same_however_rows_are_batched(spark):
     assert found[0] == found[1]
 
 
+def test_every_word_is_a_context_of_its_own(spark, monkeypatch):
+    docs = table(spark, [*ODD[:6], *((i, prose(60)) for i in range(150))]).selectExpr("*", "coalesce(doc_id % 5 != 0, false) as train")
+    found = []
+    for n in (1 << 16, 20):
+        monkeypatch.setattr(language_model, "CONTEXTS", n)
+        found.append(sorted((str(r.id), round(r.base_score, 6), round(r.score, 6)) for r in language_model.score_texts(docs).collect()))
+    assert found[0] == found[1]
+
+
 def test_empty_tables(spark):
     none = table(spark, []).limit(0)
     assert near_duplicates.near_duplicate_groups(none).count() == 0
