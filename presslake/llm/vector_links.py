@@ -1,8 +1,9 @@
 """Near-duplicate vectors with an inverted multi-index.
 
 Vectors are cut in halves with a codebook each; the pairs of centroids form a grid of cells. Every vector visits the
-cells nearest to it, in the order of the summed distances of both halves, as many as found the wanted share of true
-neighbours on a sample. Vectors met there are compared exactly.
+cells nearest to it, in the order of the summed distances of both halves, as many as find the wanted share of a vector's
+neighbours: of those that some vectors have in the whole table, and of ones made up at the least cosine that counts,
+since a table may hold few links or mostly tight ones. Vectors met there are compared exactly.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from presslake.operators.graph import connected_components
 from presslake.sources.tables import read_table
 
 COSINE, RECALL = 0.9, 0.995
-#: Vectors that the codebooks and the number of visits are fitted on, at most.
-SAMPLE, CENTROIDS = 8_000, 24
+#: Vectors that the codebooks are fitted on, and those compared with the whole table to set the number of visits, at most.
+SAMPLE, QUERIES, CENTROIDS = 8_000, 2_000, 24
 #: Vectors compared with each other at once; a fuller cell is split.
 BLOCK = 2_000
 
@@ -46,22 +47,31 @@ def cell_distances(vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray]) ->
     return (a[:, :, None] + b[:, None, :]).reshape(len(vectors), -1)
 
 
-def fit(sample: np.ndarray, recall: float = RECALL) -> tuple[tuple[np.ndarray, np.ndarray], int]:
-    """Codebooks, and how many of the nearest cells to visit for ``recall`` of the sample's links."""
+def fit(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codebooks of both halves."""
     cut = sample.shape[1] // 2
-    books = (codebook(sample[:, :cut], CENTROIDS), codebook(sample[:, cut:], CENTROIDS))
-    places = []
-    for at in range(0, len(sample), 500):
-        part = sample[at:at + 500]
-        a, b = np.nonzero(part @ sample.T >= COSINE)
-        a, b = a[a + at != b], b[a + at != b]
-        if len(a):
-            own = np.concatenate([np.argmin(cell_distances(sample[b[k:k + 500]], books), axis=1) for k in range(0, len(b), 500)])
-            rank = np.argsort(np.argsort(cell_distances(part, books), axis=1), axis=1)
-            places.append(rank[a, own])
-    # Without links in the sample there is nothing to measure: then a sixteenth of the grid.
-    cells = len(books[0]) * len(books[1])
-    return books, min(cells, int(np.quantile(np.concatenate(places), recall)) + 3 if places else max(8, cells // 16))
+    return codebook(sample[:, :cut], CENTROIDS), codebook(sample[:, cut:], CENTROIDS)
+
+
+def cell_places(vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The place of each grid cell in the order in which each vector visits them."""
+    return np.argsort(np.argsort(cell_distances(vectors, books), axis=1), axis=1).astype(np.int16)
+
+
+def loosest_neighbours(vectors: np.ndarray) -> np.ndarray:
+    """For each unit vector another one in a random direction, as far away as linked vectors can be."""
+    aside = np.random.default_rng(5).normal(size=vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    return COSINE * vectors + (1 - COSINE**2) ** 0.5 * aside / np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+
+
+def enough_visits(query: np.ndarray, place: np.ndarray, n: np.ndarray, recall: float = RECALL) -> int:
+    """How many cells to visit to find ``recall`` of a query's neighbours on average, ``n`` of them in the cell at ``place``."""
+    if not len(query):
+        return 1
+    share = n / np.bincount(query, n)[query] / len(np.unique(query))
+    found = np.cumsum(np.bincount(place, share))
+    return int(np.searchsorted(found, min(recall, found[-1]))) + 1
 
 
 def _labels(a: np.ndarray, b: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +110,28 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         return alone
     known = known.filter(F.octet_length("v") == sizes[0]["size"])
     nodes = stored(known.groupBy("v").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
-    books, visits = fit(_unit([bytes(x["v"]) for x in nodes.orderBy(F.xxhash64("v"), "node").limit(SAMPLE).select("v").collect()]))
+    drawn = nodes.orderBy(F.xxhash64("v"), "node").limit(SAMPLE).select("v", "node").collect()
+    sample = _unit([bytes(x["v"]) for x in drawn])
+    books, queries, names = fit(sample), sample[:QUERIES], np.array([x["node"] for x in drawn[:QUERIES]])
+    places = cell_places(queries, books)
+
+    def neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """In which of its cells each query has neighbours."""
+        for frame in frames:
+            for at in range(0, len(frame), 1000):
+                part = frame.iloc[at:at + 1000]
+                unit = _unit(part["v"].tolist())
+                a, b = np.nonzero(unit @ queries.T >= COSINE)
+                other = part["node"].to_numpy()[a] != names[b]
+                a, b = a[other], b[other]
+                if len(a):
+                    home = np.argmin(cell_distances(unit, books), axis=1)
+                    yield pd.DataFrame({"query": b, "place": places[b, home[a]]})
+
+    met = nodes.select("v", "node").mapInPandas(neighbours, "query int, place int").groupBy("query", "place").count().toPandas()  # at most one row per query and cell
+    loose = np.concatenate([np.argmin(cell_distances(loosest_neighbours(queries[k:k + 500]), books), axis=1) for k in range(0, len(queries), 500)])
+    every_query = np.arange(len(queries))
+    visits = max(enough_visits(*(met[c].to_numpy() for c in ("query", "place", "count"))), enough_visits(every_query, places[every_query, loose], np.ones(len(queries))))
 
     def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -28,6 +28,23 @@ def test_vector_links_match_all_pairs(spark):
     assert vector_links.vector_links(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_loose_pairs_are_found_beside_a_large_tight_group(spark):
+    rng = np.random.default_rng(2)
+    base = rng.normal(size=(600, 16))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    tight = base[0] + rng.normal(size=(1200, 16)) * 0.001
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([base, vector_links.COSINE * base + 0.43 * _aside(base, rng), tight]))]
+    found = {r.id: r.n_links for r in vector_links.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert sum(found[i] > 0 for i in range(1200)) >= 0.99 * 1200
+
+
+def _aside(unit, rng):
+    """Random unit vectors at right angles to the given ones."""
+    out = rng.normal(size=unit.shape)
+    out -= (out * unit).sum(axis=1, keepdims=True) * unit
+    return out / np.linalg.norm(out, axis=1, keepdims=True)
+
+
 def test_archives_and_index_return_every_page(spark):
     pages = [(i, f"http://www.site{i % 7}.example.com/p/{i % 40}?q=ü", random.choice(["<p>same</p>", "", None, f"<p>{i} é</p>" * 50])) for i in range(300)]
     pages += [(300, None, "x"), (301, "http://[broken", "y"), (302, "a\r\nb: c", "z")]
