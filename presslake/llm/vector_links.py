@@ -140,17 +140,20 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                 far = cell_distances(_unit(part["v"].tolist()), books)
                 near = np.argpartition(far, min(visits, far.shape[1] - 1), axis=1)[:, :visits]
                 home = np.argmin(far, axis=1)
-                out = part.loc[part.index.repeat(near.shape[1])].assign(cell=near.reshape(-1).astype(np.int32))
-                yield out.assign(home=out["cell"].to_numpy() == np.repeat(home, near.shape[1]))
+                seen = np.zeros(far.shape, bool)
+                np.put_along_axis(seen, near, True, axis=1)
+                seen = [x.tobytes() for x in np.packbits(seen, axis=1)]
+                out = part.assign(own=home.astype(np.int32), seen=seen).loc[part.index.repeat(near.shape[1])].assign(cell=near.reshape(-1).astype(np.int32))
+                yield out.assign(home=out["cell"] == out["own"])
 
-    visitors = nodes.mapInPandas(visit, f"v binary, node {kind}, copies long, cell int, home boolean")
+    visitors = nodes.mapInPandas(visit, f"v binary, node {kind}, copies long, own int, seen binary, cell int, home boolean")
     # At most one row per grid cell: how many blocks its residents and its visitors are cut into.
     cells = stored(visitors.groupBy("cell").agg(F.ceil(F.count_if("home") / BLOCK).cast("int").alias("inner"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("outer")).filter("inner > 0"), "cells")
     placed = visitors.join(F.broadcast(cells), "cell")
     pick = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    residents = placed.filter("home").withColumn("i", pick("inner")).withColumn("o", every("outer")).select("cell", "i", "o", "node", "copies", "v")
-    guests = placed.withColumn("o", pick("outer")).withColumn("i", every("inner")).select("cell", "i", "o", "node", "copies", "v").toDF("in_cell", "in_i", "in_o", "node", "copies", "v")
+    residents = placed.filter("home").withColumn("i", pick("inner")).withColumn("o", every("outer")).select("cell", "i", "o", "node", "copies", "v", "seen")
+    guests = placed.withColumn("o", pick("outer")).withColumn("i", every("inner")).select("cell", "i", "o", "node", "copies", "v", "own").toDF("in_cell", "in_i", "in_o", "node", "copies", "v", "own")
 
     def compare(near: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if near.empty or there.empty:
@@ -159,9 +162,13 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         x, y = near["node"].to_numpy(), there["node"].to_numpy()
         a, b = a[x[a] != y[b]], b[x[a] != y[b]]
         n = np.bincount(a, there["copies"].to_numpy()[b], len(x)).astype(np.int64)
+        # A resident that visits the guest's own cell counts the pair there, any other one here.
+        seen = np.unpackbits(np.array([np.frombuffer(s, np.uint8) for s in there["seen"]]), axis=1)
+        missed = seen[b, near["own"].to_numpy()[a]] == 0
+        back = np.bincount(b[missed], near["copies"].to_numpy()[a[missed]], len(y)).astype(np.int64)
         low_x, low_y = _labels(a, b, x, y)
         met = np.unique(b)
-        return pd.DataFrame({"node": np.concatenate([x[n > 0], y[met]]), "n": np.concatenate([n[n > 0], np.zeros(len(met), np.int64)]), "label": np.concatenate([low_x[n > 0], low_y[met]])})
+        return pd.DataFrame({"node": np.concatenate([x[n > 0], y[met]]), "n": np.concatenate([n[n > 0], back[met]]), "label": np.concatenate([low_x[n > 0], low_y[met]])})
 
     met = stored(guests.groupBy("in_cell", "in_i", "in_o").cogroup(residents.groupBy("cell", "i", "o")).applyInPandas(compare, f"node {kind}, n long, label {kind}"), "vector-links")
     counts = met.groupBy("node").agg(F.sum("n").alias("n"))

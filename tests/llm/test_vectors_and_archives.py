@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -45,6 +46,16 @@ def _aside(unit, rng):
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
+def test_a_found_link_counts_for_both_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "enough_visits", lambda *_: 2)  # so few that many pairs meet in one direction only
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(400, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([base, base + rng.normal(size=base.shape) * 0.3]))]
+    found = vector_links.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    size = Counter(r.component_id for r in found)
+    assert any(n > 1 for n in size.values()) and all((r.n_links > 0) == (size[r.component_id] > 1) for r in found)
+
+
 def test_archives_and_index_return_every_page(spark):
     pages = [(i, f"http://www.site{i % 7}.example.com/p/{i % 40}?q=ü", random.choice(["<p>same</p>", "", None, f"<p>{i} é</p>" * 50])) for i in range(300)]
     pages += [(300, None, "x"), (301, "http://[broken", "y"), (302, "a\r\nb: c", "z")]
