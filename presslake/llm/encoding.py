@@ -9,18 +9,25 @@ and only the unknown ones reach the tokenizer.
 from __future__ import annotations
 
 import os
+from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from presslake.llm.texts import text_bytes
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: Words remembered by one Python worker; the cache starts again when it is full.
 CACHE_WORDS = 1_500_000
 #: Text encoded at once; larger blocks repeat fewer words but take more memory.
 ENCODE_BYTES = 12 << 20
 
-_CACHES: dict[str, tuple] = {}
+_CACHES: dict[tuple[str, bool], tuple] = {}
+_EMPTY = {"words": pa.array([], pa.large_binary()), "ids": np.empty(0, np.uint32), "ends": np.zeros(1, np.int64)}
 
 _BYTES = np.arange(256)
 _ASCII_WORD = ((_BYTES >= 65) & (_BYTES <= 90)) | ((_BYTES >= 97) & (_BYTES <= 122))
@@ -50,41 +57,57 @@ def word_edges(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edge)
 
 
-def _tokenizer(path: str) -> tuple:
-    if path not in _CACHES:
+def _tokenizer(path: str, ordinary: bool) -> tuple[Tokenizer, dict]:
+    """The tokenizer of a file and its cache: known ``words``, and the ``ids`` of all of them, which ``ends`` divides."""
+    if (path, ordinary) not in _CACHES:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        _CACHES[path] = (tokenizer, {})
-    return _CACHES[path]
+        tokenizer.encode_special_tokens = ordinary
+        _CACHES[path, ordinary] = (tokenizer, dict(_EMPTY))
+    return _CACHES[path, ordinary]
+
+
+def _with_special(texts: pa.Array, tokenizer: Tokenizer) -> np.ndarray:
+    """Which texts hold the string of a special token."""
+    found = np.zeros(len(texts), bool)
+    for token in tokenizer.get_added_tokens_decoder().values():
+        found |= pc.match_substring(texts, token.content).fill_null(False).to_numpy(zero_copy_only=False)
+    return found
 
 
-def encode(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def encode(texts: pa.Array, path: str, end_id: int, ordinary: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in one array, each text's followed by ``end_id``, and where each text starts.
 
-    Null counts as empty: such a text is its end id alone.
+    Null counts as empty: such a text is its end id alone. The string of a special token, such as an end mark, gets that
+    token's id, as the tokenizer does by default; with ``ordinary`` it is text like any other.
     """
-    tokenizer, cache = _tokenizer(path)
+    tokenizer, cache = _tokenizer(path, ordinary)
     data, starts = text_bytes(texts)
     edges = word_edges(data, starts)
+    if not ordinary and (special := _with_special(texts, tokenizer)).any():  # such a text is encoded in one piece
+        text = np.searchsorted(starts, edges, "right") - 1
+        edges = edges[(edges == starts[text]) | ~np.append(special, False)[text]]
     pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
     words = pieces.dictionary_encode()
-    distinct = words.dictionary.to_pylist()
-    if len(cache) + len(distinct) > CACHE_WORDS:
-        cache.clear()
-    new = [w for w in distinct if w not in cache]
+    distinct = words.dictionary
+    if len(cache["words"]) + len(distinct) > CACHE_WORDS:
+        cache.update(_EMPTY)
+    word = pc.index_in(distinct, cache["words"]).fill_null(-1).to_numpy().copy()
+    unknown = np.flatnonzero(word < 0)
+    word[unknown] = len(cache["words"]) + np.arange(len(unknown))
+    new = distinct.take(pa.array(unknown))
+    ids, sizes = [cache["ids"]], []
     for at in range(0, len(new), 20_000):
-        part = new[at:at + 20_000]
-        for word, found in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-            cache[word] = np.array(found.ids, np.uint32).tobytes()
-    known = [cache[w] for w in distinct]
-    sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-    pool = np.frombuffer(b"".join(known), np.uint32)
-    index = words.indices.to_numpy(zero_copy_only=False)
-    n = sizes[index]
+        found = [x.ids for x in tokenizer.encode_batch_fast(new[at:at + 20_000].cast(pa.large_string()).to_pylist(), add_special_tokens=False)]
+        sizes += map(len, found)
+        ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+    if len(new):
+        cache.update(words=pa.concat_arrays([cache["words"], new]), ids=np.concatenate(ids), ends=np.append(cache["ends"], cache["ends"][-1] + np.cumsum(sizes)))
+    word = word[words.indices.to_numpy()]
+    n = np.diff(cache["ends"])[word]
     at = np.concatenate([[0], np.cumsum(n)])
-    flat = pool[np.repeat((np.cumsum(sizes) - sizes)[index] - at[:-1], n) + np.arange(at[-1])]
+    flat = cache["ids"][np.repeat(cache["ends"][word] - at[:-1], n) + np.arange(at[-1])]
     ends = at[np.searchsorted(edges, starts)]
     return np.insert(flat, ends[1:], np.uint32(end_id)), ends + np.arange(len(ends))

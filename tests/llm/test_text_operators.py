@@ -47,16 +47,17 @@ def test_sharding_is_even_gapless_and_moves_few_rows(spark):
     assert sharding.assign_shards(docs.limit(0), ["doc_id"], 4).count() == 0
 
 
+@pytest.mark.parametrize("ordinary", [False, True])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_words_encode_as_whole_texts_do(name):
+def test_words_encode_as_whole_texts_do(name, ordinary):
     from tokenizers import Tokenizer
 
     path = encoding.vocabulary(name)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = ordinary
     parts = ["a", "B", " ", "  ", "\n", "\t", "é", "́", " ", "　", "'s", "...", "1", "<|endoftext|>", "\x00", "\x1c", "Σ", "…", "word", "</w>", "#"]
     texts = ["".join(random.choices(parts, k=random.randint(0, 25))) for _ in range(3000)] + [None]
-    ids, starts = encoding.encode(pa.array(texts, pa.string()), path, 7)
+    ids, starts = encoding.encode(pa.array(texts, pa.string()), path, 7, ordinary)
     for k, text in enumerate(texts):
         assert ids[starts[k]:starts[k + 1]].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [7], repr(text)
 
