@@ -28,9 +28,9 @@ def create(uri: str) -> NativeFile:
     return store.open_output_stream(path, compression=None)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """``df`` written once as Parquet to the shared work folder and read back: it survives lost executors,
     and Spark knows its size when it plans joins."""
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
