@@ -23,6 +23,8 @@ from presslake.sources.tables import read_table
 
 #: Texts packed together, about.
 GROUP_TEXTS = 4096
+#: Cut parts that are sent to all tasks, at most (some 100 bytes each); more are joined with the stored ids by a shuffle.
+BROADCAST_PARTS = 200_000
 
 
 def token_chunks(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -118,7 +120,10 @@ def pack_chunks(chunks: DataFrame, capacity: int = 2048, group_texts: int = GROU
     schema = f"doc long, id {kind}, chunk_start long, chunk_length long, doc_tokens long, ids_crc32 long, begin long, length long, sequence_id long, offset long"
     parts = stored(places.groupBy("group").applyInPandas(pack, schema), "packed-parts")
     cut = F.col("length") < F.col("chunk_length")
-    again = parts.filter(cut).drop("ids_crc32").join(chunks.select("doc", "chunk_start", "ids"), ["doc", "chunk_start"])
+    cuts = parts.filter(cut).drop("ids_crc32")
+    if cuts.count() <= BROADCAST_PARTS:
+        cuts = F.broadcast(cuts)
+    again = chunks.select("doc", "chunk_start", "ids").join(cuts, ["doc", "chunk_start"])
     summed = again.withColumn("ids_crc32", F.crc32(_part_of("ids"))).select(*parts.columns)
     return parts.filter(~cut).unionByName(summed).select(
         "doc", "id", (F.col("chunk_start") + F.col("begin")).alias("start"), "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
