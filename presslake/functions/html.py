@@ -16,6 +16,7 @@ Every walk is iterative, so deeply nested markup cannot overflow the stack.
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 
 # HTML elements that never have content or an end tag.
@@ -54,6 +55,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {})
         self.stack = [self.root]
+        self.open = Counter()  # elements on the stack by tag, so that an end tag without one costs nothing
 
     def _append(self, node):
         self.stack[-1].children.append(node)
@@ -69,14 +71,16 @@ class _TreeBuilder(HTMLParser):
         self._append(el)
         if tag not in VOID_TAGS:
             self.stack.append(el)
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self._append(self._element(tag, attrs))
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
+        while self.open[tag]:
+            closed = self.stack.pop().tag
+            self.open[closed] -= 1
+            if closed == tag:
                 return
 
     def handle_data(self, data):

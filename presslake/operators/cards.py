@@ -70,6 +70,8 @@ def card_split(pages: DataFrame, rules: dict[str, PublisherRule], carry=()) -> D
                     out["article_url"].append(url)
                     out["raw_html"].append(raw)
                     page.append(at)
+            if not page:  # Spark can't read a frame without rows
+                continue
             found = pd.DataFrame(out)
             for c in carry:
                 found[c] = pdf[c].iloc[page].array
@@ -176,7 +178,8 @@ def page_links(pages: DataFrame) -> DataFrame:
                     out["href"].append(href)
                     out["url"].append(resolve(base, href))
                     pos += 1
-            yield pd.DataFrame(out)
+            if out["href"]:
+                yield pd.DataFrame(out)
 
     return todo.mapInPandas(links, LINKS)
 

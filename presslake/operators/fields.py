@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from presslake import schemas
 from presslake.functions import html as H
 from presslake.rules import PublisherRule
+from presslake.sources import jsonl
 
 
 def extract_fields(raw_html, rule: PublisherRule | None):
@@ -68,5 +69,36 @@ def article_fields(bronze: DataFrame, rules: dict[str, PublisherRule], keep=())
     return bronze.select(*carried, "raw_html").mapInPandas(extract, schema)
 
 
+def line_fields(lines: DataFrame, rules: dict[str, PublisherRule], run_ts: str, keep=("line_id",)) -> DataFrame:
+    """Bronze JSON Lines to article fields in one pass: each line is checked, read and extracted, its HTML never stored.
+
+    ``reason`` says why a line holds no record (``blank`` or malformed) and is null for records, whose other columns are
+    those of :func:`article_fields`.
+    """
+    keep = list(keep)
+    schema = T.StructType([lines.schema[c] for c in keep] + [T.StructField("reason", T.StringType())] + schemas.FIELDS.fields)
+    names = [f.name for f in schema.fields]
+
+    def read(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            rows = []
+            for line in pdf["line"]:
+                reason, record = jsonl.read_bronze_line(line, run_ts)
+                if reason is not None:
+                    rows.append((reason, *[None] * 8))
+                    continue
+                url, raw_html, source, stamp, page_seq, card_pos = record
+                rows.append((None, url, source, stamp, page_seq, card_pos, *extract_fields(raw_html, rules.get(source))))
+            found = pd.DataFrame(rows, columns=names[len(keep):], dtype=object)
+            found = found.astype({"page_seq": "Int64", "card_pos": "Int64"})
+            for c in keep:
+                found[c] = pdf[c].array
+            yield found[names]
+
+    return lines.select(*keep, "line").mapInPandas(read, schema)
+
+
 def restrict_to(bronze: DataFrame, source: str) -> DataFrame:
     return bronze.where(F.col("source") == F.lit(source))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslake.functions.text import DEFAULT_MIN_LENGTH, label_column_name, tokens
-from presslake.functions.timefmt import capture_day, read_timestamp
+from presslake.functions.timefmt import capture_day, read_timestamp, utc_instant
 
 DEFAULT_SOURCES = ("NPR", "Reuters", "The Washington Post")
 DEFAULT_LIMIT = 20
@@ -219,7 +219,7 @@ def keyword_first_seen(silver: DataFrame, stop_words) -> DataFrame:
     per_article = rows.groupBy("word", "line_id").agg(F.min(F.struct("ts", "source")).alias("f"))
     return per_article.groupBy("word").agg(
         F.min("f").alias("f"), F.count(F.lit(1)).alias("articles")
-    ).select("word", F.col("f.ts").alias("first_seen"), F.col("f.source").alias("first_source"), "articles")
+    ).select("word", utc_instant(F.col("f.ts")).alias("first_seen"), F.col("f.source").alias("first_source"), "articles")
 
 
 def approx_top_keywords(silver: DataFrame, stop_words, limit: int = DEFAULT_LIMIT,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslake import schemas
-from presslake.functions.timefmt import capture_day, read_timestamp
+from presslake.functions.timefmt import capture_day, read_timestamp, utc_instant
 from presslake.functions.urls import host_of, normalized_url
 from presslake.operators.ordered import max_before
 from presslake.rules import PublisherRule
@@ -200,7 +200,7 @@ def story_lifetime(bronze: DataFrame) -> DataFrame:
     return (
         bronze.groupBy("article_url")
         .agg(_rows().alias("captures"), F.count_distinct("ingestion_timestamp").alias("runs"),
-             F.min(ts).alias("first_seen"), F.max(ts).alias("last_seen"))
+             utc_instant(F.min(ts)).alias("first_seen"), utc_instant(F.max(ts)).alias("last_seen"))
         .withColumn("hours", hours.cast("double"))
     )
 
@@ -343,7 +343,7 @@ def headline_history(fields: DataFrame, arrival: Column) -> DataFrame:
     several records of one time the first gives the headline. Copies collapse
     before the window, which sees one row per article and time.
     """
-    seen = fields.where(F.col("reject_reason").isNull()).withColumn("at", read_timestamp(F.col("ingestion_timestamp")).cast("timestamp"))
+    seen = fields.where(F.col("reject_reason").isNull()).withColumn("at", utc_instant(read_timestamp(F.col("ingestion_timestamp"))))
     each = seen.where(F.col("at").isNotNull()).groupBy("article_url", "at").agg(
         F.min(F.struct(arrival.alias("arrival"), "title")).alias("first")
     ).select("article_url", "at", "first.title")

@@ -10,6 +10,15 @@ from presslake.sources.tables import read_table, table_path
 
 _CONFIG_CACHE: dict = {}
 
+#: Session setting: the number of tasks that parse HTML and JSON. Unset, each input split is parsed by one task, which is
+#: right for tables of many files; a table in one large row group needs it to use more than one core.
+PARSING_TASKS = "spark.presslake.parsingTasks"
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    tasks = rows.sparkSession.conf.get(PARSING_TASKS, None)
+    return rows.repartition(int(tasks)) if tasks else rows
+
 
 def _fingerprint(spark: SparkSession, path: str):
     """Identity of a stored table: path, size, file count and newest modification time."""
@@ -41,17 +50,17 @@ def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def listing_pages(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    return read_table(spark, data_dir, "listing_pages", columns)
+    return _dealt(read_table(spark, data_dir, "listing_pages", columns))
 
 
 def bronze_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bronze_cards")
+    return _dealt(read_table(spark, data_dir, "bronze_cards"))
 
 
 def bronze_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bronze_lines")
+    return _dealt(read_table(spark, data_dir, "bronze_lines"))
 
 
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as stored: the tolerant scan of the Silver JSON Lines table."""
-    return jsonl.silver_scan(read_table(spark, data_dir, "article_lines", ["line_id", "line"]))
+    return jsonl.silver_scan(_dealt(read_table(spark, data_dir, "article_lines", ["line_id", "line"])))

@@ -17,10 +17,11 @@ from presslake.operators import fields as FL
 from presslake import schemas
 from presslake.operators import keywords as K
 from presslake.operators import reports as R
+from presslake.plans import backfill, fetching, onboarding
 from presslake.plans import inputs as I
 from presslake.plans import stages as ST
 from presslake.plans import storage as S
-from presslake.sources import jsonl
+from presslake.sources import fetch, jsonl
 from presslake.sources.tables import read_table
 
 # Publisher labels of the three built-in rules.
@@ -28,6 +29,14 @@ REUTERS = "Reuters"
 NPR = "NPR"
 WAPO = "The Washington Post"
 
+#: Rule of a publisher whose pages are captured but not read yet.
+HARBOR_LEDGER = {
+    "source": "Harbor Ledger",
+    "card": {"tag": "div", "attr": "class", "value": "ledger-card"}, "card_html": "outer",
+    "link": {"tag": "a", "attr": "class", "value": "hl"}, "link_pick": "first", "keep_empty_href": False, "resolve_links": False,
+    "title_path": [{"tag": "a", "attr": "class", "value": "hl"}], "teaser_path": [{"tag": "p", "attr": None, "value": None}],
+}
+
 
 # ---- listing pages -------------------------------------------------------
 
@@ -358,7 +367,6 @@ def bronze_ingest(spark: SparkSession, data_dir: str, run_ts: str = jsonl.DEFAUL
     out = S.run_dir(spark, "bronze-ingest")
     result = ST.ingest_bronze(spark, I.listing_pages(spark, data_dir), I.publisher_rules(spark, data_dir),
                               S.join(out, "bronze"), run_ts)
-    S.append_batch(result["failures"], S.join(out, "failures"), "json", ignoreNullFields="false")
     return spark.read.schema(schemas.BRONZE).json(result["batch"])
 
 
@@ -392,8 +400,7 @@ def headline_etl_run(spark: SparkSession, data_dir: str, run_ts: str = jsonl.DEF
 def stage_counts(spark: SparkSession, data_dir: str, run_ts: str = jsonl.DEFAULT_RUN_TS) -> DataFrame:
     """Rows at each step of the Silver build over the Bronze JSON Lines."""
     rules = I.publisher_rules(spark, data_dir)
-    classified = jsonl.classify_bronze_lines(I.bronze_lines(spark, data_dir), run_ts)
-    fields = FL.article_fields(classified, rules, keep=["line_id", "reason"])
+    fields = FL.line_fields(I.bronze_lines(spark, data_dir), rules, run_ts)
     kept = F.col("reason").isNull()
     valid = kept & F.col("reject_reason").isNull()
     agg = fields.agg(
@@ -426,3 +433,34 @@ def bronze_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze cards appended as JSON Lines in the layer's record layout."""
     bronze_dir = S.join(S.run_dir(spark, "bronze-export"), "bronze")
     return ST.export_bronze_lines(spark, I.bronze_cards(spark, data_dir), bronze_dir)
+
+
+# ---- fetching, backfills and new publishers ------------------------------------------
+
+def page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every scheduled target over HTTP once; returns the stored pages, statuses and errors."""
+    fetch_log = S.join(S.run_dir(spark, "page-fetch"), "fetches")
+    fetching.fetch_once(spark, read_table(spark, data_dir, "fetch_targets"), fetch_log)
+    return fetching.read_log(spark, fetch_log)
+
+
+def fetch_to_bronze(spark: SparkSession, data_dir: str, run_ts: str = jsonl.DEFAULT_RUN_TS) -> DataFrame:
+    """Ingest every scheduled target from the pages captured for it; returns the cards appended to Bronze."""
+    cards = fetching.fetch_to_bronze(
+        spark, read_table(spark, data_dir, "fetch_targets"), I.publisher_rules(spark, data_dir), S.run_dir(spark, "fetch-to-bronze"),
+        run_ts, fetch.replay(I.listing_pages(spark, data_dir)))
+    return cards.select("target_id", "page_seq", "card_pos", "source", "article_url", "raw_html", "ingestion_timestamp")
+
+
+def monthly_backfill(spark: SparkSession, data_dir: str, limit: int = K.DEFAULT_LIMIT) -> DataFrame:
+    """Load the captured pages month by month, each as a scheduled run; returns the Gold table that each run left."""
+    return backfill.monthly_runs(spark, I.listing_pages(spark, data_dir), I.publisher_rules(spark, data_dir),
+                                 I.stop_words(spark, data_dir), S.run_dir(spark, "monthly"), limit=limit)
+
+
+def publisher_onboarding(spark: SparkSession, data_dir: str, rule: dict = HARBOR_LEDGER, run_ts: str = jsonl.DEFAULT_RUN_TS) -> DataFrame:
+    """Add a publisher by its rule to the Silver built so far; returns the articles this adds from earlier captures."""
+    out, bronze = S.run_dir(spark, "onboarding"), I.bronze_cards(spark, data_dir)
+    silver = ST.build_silver(spark, bronze, I.publisher_rules(spark, data_dir), out)["silver_path"]
+    return onboarding.onboard_publisher(spark, rule, read_table(spark, data_dir, "publishers"), I.listing_pages(spark, data_dir),
+                                        bronze, ST.read_silver(spark, silver), out, run_ts)

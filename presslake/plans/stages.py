@@ -56,10 +56,11 @@ def read_bronze_batches(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def ingest_bronze(spark: SparkSession, pages: DataFrame, rules: dict[str, PublisherRule],
-                  bronze_dir: str, run_ts: str | None = None) -> dict:
+                  bronze_dir: str, run_ts: str | None = None, batch_name: str | None = None) -> dict:
     """Bronze stage: append this run's cards; report failed pages as rows.
 
-    Returns ``{"rows": n, "batch": folder, "failures": DataFrame}``. Raises
+    Returns ``{"rows": n, "batch": folder, "failures": DataFrame}``. The report is
+    stored beside Bronze (:func:`failures_dir`) before anything else can fail. Raises
     :class:`StageFailed` when no page gave a card; the empty batch then adds
     no rows to Bronze.
     """
@@ -67,7 +68,7 @@ def ingest_bronze(spark: SparkSession, pages: DataFrame, rules: dict[str, Publis
         "article_url", "raw_html", "source", F.lit(_run_time(run_ts)).alias("ingestion_timestamp"), "page_seq", "card_pos"
     )
     counted, obs = _count_rows(cards, "bronze_rows")
-    batch = S.append_batch(counted, bronze_dir, "json", ignoreNullFields="false")
+    batch = S.append_batch(counted, bronze_dir, "json", batch_name, ignoreNullFields="false")
     written = obs.get["rows"]
     log.info("bronze: %d cards appended to %s", written, batch)
     found = spark.read.schema(schemas.BRONZE).json(batch).select("page_seq").distinct()
@@ -82,9 +83,15 @@ def ingest_bronze(spark: SparkSession, pages: DataFrame, rules: dict[str, Publis
             "error",
         )
     )
+    report = S.append_batch(failures, failures_dir(bronze_dir), "json", ignoreNullFields="false")
     if written == 0:
         raise StageFailed("bronze: no card was found on any page")
-    return {"rows": written, "batch": batch, "failures": failures}
+    return {"rows": written, "batch": batch, "failures": spark.read.schema(failures.schema).json(report)}
+
+
+def failures_dir(bronze_dir: str) -> str:
+    """Where the reports of pages without cards are kept."""
+    return f"{bronze_dir.rstrip('/')}-failures"
 
 
 def build_silver(spark: SparkSession, bronze: DataFrame, rules: dict[str, PublisherRule], out_dir: str,
@@ -96,16 +103,25 @@ def build_silver(spark: SparkSession, bronze: DataFrame, rules: dict[str, Publis
     Raises :class:`StageFailed`, leaving the old Silver current, when no
     record is valid.
     """
-    fields_path = S.join(out_dir, "fields", f"run={uuid.uuid4().hex}")
-    # Record and reject counts are metrics of the write itself, not another pass.
+    fields_path, counts = _store_fields(FL.article_fields(bronze, rules, keep=keep), out_dir)
+    return silver_from_fields(spark, spark.read.parquet(fields_path), counts, out_dir, tie_break) | {"fields_path": fields_path}
+
+
+def _store_fields(fields: DataFrame, out_dir: str) -> tuple[str, dict]:
+    """Write extracted fields to a new folder; record and reject counts are metrics of that write, not another pass."""
+    path = S.join(out_dir, "fields", f"run={uuid.uuid4().hex}")
     obs = Observation("fields_rows")
-    FL.article_fields(bronze, rules, keep=keep).observe(
+    record = F.col("reason").isNull() if "reason" in fields.columns else F.lit(True)
+    fields.observe(
         obs,
-        F.count(F.lit(1)).alias("records"),
+        F.count_if(record).alias("records"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-    ).write.mode("errorifexists").parquet(fields_path)
-    counts = obs.get
-    fields = spark.read.parquet(fields_path)
+    ).write.mode("errorifexists").parquet(path)
+    return path, obs.get
+
+
+def silver_from_fields(spark: SparkSession, fields: DataFrame, counts: dict, out_dir: str, tie_break=()) -> dict:
+    """Store rejects and Silver from extracted fields; ``counts`` has their ``records`` and ``rejected``."""
     rejects = fields.where(F.col("reject_reason").isNotNull()).select(
         "article_url", "source", "ingestion_timestamp", "page_seq", "card_pos", "reject_reason"
     )
@@ -119,22 +135,36 @@ def build_silver(spark: SparkSession, bronze: DataFrame, rules: dict[str, Publis
     written = obs.get["rows"]
     log.info("silver: %d records, %d rejected, %d written", counts["records"], counts["rejected"], written)
     return {"records": counts["records"], "rejected": counts["rejected"], "valid": valid,
-            "silver": written, "silver_path": silver_path, "fields_path": fields_path}
+            "silver": written, "silver_path": silver_path}
 
 
 def silver_from_lines(spark: SparkSession, lines: DataFrame, rules: dict[str, PublisherRule], out_dir: str,
                       run_ts: str | None = None) -> dict:
-    """Silver stage over Bronze JSON Lines: quarantine malformed lines, then :func:`build_silver`."""
+    """Silver stage over Bronze JSON Lines: quarantine malformed lines, and build Silver from the records.
+
+    One pass reads the lines and extracts their fields, so the cards' HTML is never stored again.
+    """
     keep = [c for c in ("line_id", "file_name", "line_no") if c in lines.columns]
-    classified_path = S.join(out_dir, "lines", f"run={uuid.uuid4().hex}")
-    jsonl.classify_bronze_lines(lines, _run_time(run_ts), keep=keep).write.mode("errorifexists").parquet(classified_path)
-    classified = spark.read.parquet(classified_path)
-    malformed = classified.where(F.col("reason").isNotNull() & (F.col("reason") != "blank")).select(*keep, "reason")
+    fields_path, counts = _store_fields(FL.line_fields(lines, rules, _run_time(run_ts), keep), out_dir)
+    read = spark.read.parquet(fields_path)
+    malformed = read.where(F.col("reason").isNotNull() & (F.col("reason") != "blank")).select(*keep, "reason")
     S.write_version(spark, malformed, S.join(out_dir, "malformed"), "json", ignoreNullFields="false")
-    records = classified.where(F.col("reason").isNull()).select("line_id", *schemas.BRONZE_COLUMNS)
-    result = build_silver(spark, records, rules, out_dir, tie_break=["line_id"], keep=["line_id"])
-    result["lines_path"] = classified_path
-    return result
+    return silver_from_fields(spark, read.where(F.col("reason").isNull()), counts, out_dir, ["line_id"]) | {"fields_path": fields_path}
+
+
+def import_bronze_files(spark: SparkSession, root: str, names: list[str], out_dir: str, run_ts: str | None = None) -> DataFrame:
+    """Append the records of Bronze JSON Lines files to ``out_dir/bronze``; returns them with their ``file_name``.
+
+    Files are named relative to ``root``. Missing files are warned about and skipped; dropped lines, but for blank ones,
+    are kept in ``out_dir/malformed`` with file and reason.
+    """
+    staged = S.join(out_dir, "lines", f"run={uuid.uuid4().hex}")
+    jsonl.classify_bronze_lines(jsonl.read_files(spark, root, names), _run_time(run_ts), keep=["file_name", "line_id"]).write.parquet(staged)
+    lines = spark.read.parquet(staged)
+    S.append_batch(lines.where(F.col("reason") != "blank").select("file_name", "line_id", "reason"), S.join(out_dir, "malformed"), "json")
+    records = lines.where(F.col("reason").isNull()).select("file_name", *schemas.BRONZE_COLUMNS)
+    S.append_batch(records.drop("file_name"), S.join(out_dir, "bronze"), "json", ignoreNullFields="false")
+    return records
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:

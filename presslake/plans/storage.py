@@ -100,9 +100,22 @@ def write_version(spark: SparkSession, df: DataFrame, table: str, fmt: str,
     return target
 
 
-def append_batch(df: DataFrame, table: str, fmt: str, **options) -> str:
-    """Append ``df`` as a new batch folder of an append-only table."""
-    target = join(table, f"batch={uuid.uuid4().hex}")
+def batches(spark: SparkSession, table: str) -> list[str]:
+    """Names of the complete batches of an append-only table."""
+    fs, p = _fs(spark, table)
+    if not fs.exists(p):
+        return []
+    found = [status.getPath() for status in fs.listStatus(p) if status.getPath().getName().startswith("batch=")]
+    return sorted(path.getName()[len("batch="):] for path in found if fs.exists(path.suffix("/_SUCCESS")))
+
+
+def batch_path(table: str, name: str) -> str:
+    return join(table, f"batch={name}")
+
+
+def append_batch(df: DataFrame, table: str, fmt: str, name: str | None = None, **options) -> str:
+    """Append ``df`` as a new batch folder of an append-only table; a ``name`` must be new there."""
+    target = batch_path(table, name or uuid.uuid4().hex)
     writer = df.write.format(fmt).mode("errorifexists")
     for k, v in options.items():
         writer = writer.option(k, v)

@@ -6,23 +6,22 @@ then fetches the listing page, each with a timeout. The result is one row
 per target with the HTML, the HTTP status and the error, if any; failures
 are rows, never task failures.
 
-Fetching is a side effect: write the result once (as captured pages) before
-anything else reads it, so task retries and repeated actions do not fetch
-again.
+Fetching is a side effect, so :func:`fetch_pages` alone would request every
+page again whenever its result is read. Jobs store it once: see
+:mod:`presslake.plans.fetching`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from presslake.sources.tables import read_table
-
 TIMEOUT_SECONDS = 10.0
 
 FETCHED = T.StructType([
     T.StructField("target_id", T.LongType()),
+    T.StructField("page_seq", T.LongType()),
     T.StructField("run_id", T.LongType()),
     T.StructField("source", T.StringType()),
     T.StructField("url", T.StringType()),
@@ -62,7 +61,7 @@ def fetch_pages(targets: DataFrame, transport=None) -> DataFrame:
 
     The home page (``base_url``) is requested first for cookies; its failure
     is not fatal. A listing page answered with status 400 or above is a
-    failure with no HTML.
+    failure with no HTML. ``targets`` are numbered by ``page_seq``.
     """
     open_session = transport or urllib_transport()
 
@@ -89,6 +88,7 @@ def fetch_pages(targets: DataFrame, transport=None) -> DataFrame:
                     error = f"{type(e).__name__}: {e}"
                     html = None
                 out["target_id"].append(row.target_id)
+                out["page_seq"].append(row.page_seq)
                 out["run_id"].append(row.run_id)
                 out["source"].append(row.source)
                 out["url"].append(row.url)
@@ -100,12 +100,25 @@ def fetch_pages(targets: DataFrame, transport=None) -> DataFrame:
             frame["status"] = pd.array(out["status"], dtype="Int32")
             yield frame
 
-    cols = targets.select("target_id", "run_id", "source", "base_url", "url")
+    cols = targets.select("target_id", "page_seq", "run_id", "source", "base_url", "url")
     # One task per publisher and crawl run: requests to one host share a session
     # and stay sequential, while different runs and hosts fetch in parallel.
     return cols.repartition(F.col("source"), F.col("run_id")).mapInPandas(fetch, FETCHED)
 
 
-def page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every scheduled target of the fetch-targets table."""
-    return fetch_pages(read_table(spark, data_dir, "fetch_targets"))
+def replay(pages: DataFrame):
+    """A stand-in for :func:`fetch_pages` that answers from captured ``pages`` instead of the network.
+
+    A target gets the first page captured for it, whatever its URL; one without a page timed out.
+    """
+    answer = F.struct("fetched_at", "status", "html", "error")
+    first = pages.where(F.col("target_id").isNotNull()).groupBy("target_id").agg(F.min_by(answer, "page_seq").alias("a"))
+
+    def fetch(targets: DataFrame) -> DataFrame:
+        failed = F.coalesce(F.col("a.status") >= 400, F.lit(False)) | F.col("a.html").isNull()
+        error = F.when(F.col("a").isNull(), F.lit("timed out")).when(failed, F.coalesce("a.error", F.lit("HTTP error status")))
+        return targets.join(first, "target_id", "left").select(
+            "target_id", "page_seq", "run_id", "source", "url", "a.fetched_at", "a.status",
+            F.when(~failed, F.col("a.html")).alias("html"), error.alias("error"))
+
+    return fetch

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from presslake import schemas
+from presslake.plans import storage
 
 log = logging.getLogger(__name__)
 
@@ -226,6 +228,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
+def read_files(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+    """Lines of the files ``names`` under the folder ``root``: ``file_name`` (as given), ``line_id, line``.
+
+    A line ends at a line feed, a carriage return or both. Each missing file gives a warning of its own and no rows.
+    """
+    there = []
+    for name in names:
+        path = storage.join(root, name)
+        if storage.exists(spark, path):
+            there.append(path)
+        else:
+            log.warning("%s does not exist; nothing is read from it", path)
+    if not there:
+        return spark.createDataFrame([], "file_name string, line_id long, line string")
+    lines = spark.read.text(there).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("at"))
+    # Spark gives the path as a URL, in which '+' stands for itself.
+    path = F.url_decode(F.replace("at", F.lit("+"), F.lit("%2B")))
+    folder = re.sub("^[a-z]+:/*", "/", root.rstrip("/")) + "/"
+    return lines.select(F.substring_index(path, folder, -1).alias("file_name"), F.monotonically_increasing_id().alias("line_id"), "line")
+
+
 def _json_line(values: dict) -> str:
     return json.dumps(values)
 

@@ -13,10 +13,11 @@ each winner's arrival key, and a batch records only the winners it changes.
 
 from __future__ import annotations
 
+import functools
 import re
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,13 +80,17 @@ def start_bronze_ingest(spark: SparkSession, pages: DataFrame, rules: dict[str,
 # so the current Silver is the per-URL minimum over every winner change ever
 # recorded. The state is therefore a log: batch ``n`` writes ``delta=n`` with
 # only the URLs whose winner it changed, and every ``compact_every`` batches a
-# ``base=n`` folder holds the whole state as of batch ``n``. A batch reads
-# just the log rows of its own URLs (a semi-join below the aggregation), so
+# ``base=n`` folder holds the whole state as of batch ``n``, split by a hash of
+# the URL. A batch reads only the parts of the base that its URLs fall into, and
+# aggregates only the rows of these URLs (a semi-join below the aggregation), so
 # its cost follows the batch and not the size of Silver. Keyword counts are
 # kept the same way, as signed per-batch changes summed on read.
 
 DEFAULT_COMPACT_EVERY = 16
 
+#: Parts of a base of the winner log; a batch of fewer URLs leaves most of them unread.
+URL_PARTS = 256
+
 _PART = re.compile(r"^(base|delta)=(\d+)$")
 _WINNER = ("arrival", "title", "teaser", "source", "ingestion_timestamp")
 
@@ -108,8 +113,20 @@ def _log_parts(spark: SparkSession, table: str, upto: int) -> list[str]:
 
 
 def _read_log(spark: SparkSession, table: str, upto: int) -> DataFrame | None:
-    paths = _log_parts(spark, table, upto)
-    return spark.read.parquet(*paths) if paths else None
+    parts = [spark.read.parquet(path) for path in _log_parts(spark, table, upto)]
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else None
+
+
+def _url_part() -> Column:
+    return F.pmod(F.xxhash64("article_url"), F.lit(URL_PARTS)).cast("int")
+
+
+def log_of_batch(log: DataFrame | None, candidates: DataFrame) -> DataFrame | None:
+    """The winner log without the parts of its base in which no candidate's URL can be."""
+    if log is None or "url_part" not in log.columns:
+        return log
+    touched = [r[0] for r in candidates.select(_url_part()).distinct().collect()]  # at most URL_PARTS numbers
+    return log.where(F.col("url_part").isNull() | F.col("url_part").isin(touched))
 
 
 def _winners(log: DataFrame) -> DataFrame:
@@ -169,6 +186,7 @@ def start_silver(spark: SparkSession, bronze: DataFrame, rules: dict[str, Publis
             fields = FL.article_fields(batch.select(*schemas.BRONZE_COLUMNS), rules)
             # Kept for the batch: the candidates feed both sides of the comparison.
             candidates = D.first_valid(fields, order_col=True).persist()
+            log = log_of_batch(log, candidates)
             changes, _ = winner_changes(log, candidates)
             if not done(delta_path):
                 changes.write.mode("overwrite").parquet(delta_path)
@@ -183,7 +201,8 @@ def start_silver(spark: SparkSession, bronze: DataFrame, rules: dict[str, Publis
                 delta.groupBy("word", "source").agg(F.sum("n").cast("bigint").alias("n")).where(
                     F.col("n") != 0).write.mode("overwrite").parquet(counts_path)
         if not done(base_path):
-            _winners(_read_log(spark, state_table, n)).write.mode("overwrite").parquet(base_path)
+            base = _winners(_read_log(spark, state_table, n)).withColumn("url_part", _url_part())
+            base.repartition("url_part").write.mode("overwrite").partitionBy("url_part").parquet(base_path)
         if not done(counts_base):
             _summed_counts(_read_log(spark, counts_table, n)).write.mode("overwrite").parquet(counts_base)
 

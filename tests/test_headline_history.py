@@ -25,6 +25,17 @@ def test_a_headline_that_comes_back_is_a_new_version(spark):
     assert [tuple(r) for r in found.where("article_url = 'b'").collect()] == [("b", 1, "Same", hour(5), None)]
 
 
+def test_times_are_utc_in_any_session(spark):
+    rows = [("a", "NPR", "2026-03-08T02:30:00.25", 1, 0, "One", "t", None)]  # an hour that clocks in New York skip
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    fields = spark.createDataFrame(rows, schemas.FIELDS)
+    times = [R.headline_history(fields, D.arrival_key()).select("valid_from"), R.story_lifetime(fields).select("first_seen")]
+    found = [df.selectExpr("unix_micros(*)").first()[0] for df in times]
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == [1_772_937_000_250_000] * 2
+
+
 def test_front_page_is_the_latest_page_with_a_valid_card(spark):
     day = lambda d: datetime(2026, 1, d)
     rows = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 
@@ -108,3 +109,9 @@ def test_relative_base_resolves_nothing():
 def test_rules_come_from_the_publishers_table(rules):
     assert set(rules) == {"Reuters", "NPR", "The Washington Post"}
     assert os.path.basename(rules["NPR"].site_root)
+
+
+def test_end_tags_without_an_open_element_cost_nothing():
+    started = time.process_time()
+    root = H.parse("<b>" * 20_000 + "x" + "</i>" * 20_000 + "</b>y")
+    assert time.process_time() - started < 2 and H.text_of(root) == "xy"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -63,6 +64,11 @@ def test_streamed_silver_and_counts_equal_batch_with_late_rows(spark, sf001, com
     batch_counts = K.keyword_counts(batch, stop)
     assert streamed_counts.exceptAll(batch_counts).count() == 0
     assert batch_counts.exceptAll(streamed_counts).count() == 0
+    if compact_every == 2:  # a base was written, of which a batch of one article reads one part
+        log = INC._read_log(spark, state, 2)
+        one = INC.log_of_batch(log, log.limit(1).select("article_url"))
+        filters = re.findall(r"PartitionFilters: \[(.*?)\]", one._jdf.queryExecution().executedPlan().toString())
+        assert len(re.findall(r"url_part#\d+ = \d+|url_part#\d+ IN \((\d+)\)", filters[0])) == 1, filters
 
 
 def test_stream_jobs_over_the_tables(spark, sf001):
