@@ -324,8 +324,12 @@ def _existing_silver(spark, data_dir):
 
 
 def article_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each Silver article independently with probability ``fraction`` (Bernoulli sampling)."""
-    return article_dedup(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each Silver article independently with probability ``fraction``.
+
+    A hash of its URL decides, so the cards of all other articles are dropped before any HTML is read.
+    """
+    chosen = F.pmod(F.xxhash64("article_url", F.lit(seed)), F.lit(1_000_000)) < round(fraction * 1_000_000)
+    return D.first_valid(FL.article_fields(I.bronze_cards(spark, data_dir).where(chosen), I.publisher_rules(spark, data_dir)))
 
 
 def silver_diff(spark: SparkSession, data_dir: str) -> DataFrame:

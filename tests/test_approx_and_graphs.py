@@ -176,6 +176,14 @@ def test_classifier_beats_the_majority_bound(spark, sf001):
     assert all(r["line_id"] % 5 == 0 for r in scored)
 
 
+def test_classifier_learns_from_keywords_that_tell_publishers_apart(spark):
+    words = [["game", "score"], ["vote", "senate"], ["stock", "market"]]
+    rows = [(float(k % 3), [*words[k % 3][: 1 + k % 2], f"noise{k % 17}"]) for k in range(300)]
+    hashed = models._hashed(spark.createDataFrame(rows, "label double, words array<string>"))
+    found = models.fit_classifier(hashed).transform(hashed)
+    assert found.where("prediction = label").count() > 290
+
+
 def test_topics_and_vectors_have_their_shapes(spark, sf001):
     topics = models.headline_topics(spark, sf001, k=4, max_iter=5).collect()
     assert topics and all(len(r["topics"]) == 4 and abs(sum(r["topics"]) - 1) < 1e-6 for r in topics)
