@@ -26,8 +26,8 @@ from presslake.sources.tables import read_table
 
 #: Frequent words whose counts are sent to every task, 16 bytes each. Results don't depend on it.
 CONTEXTS = 1 << 16
-#: Words gathered before a task writes them out by partition.
-RUN_WORDS = 3_000_000
+#: Words gathered before a task writes them out by partition, and training words per partition.
+RUN_WORDS, PART_WORDS = 500_000, 1_000_000
 END = np.uint64(0x0E4D0E4D0E4D0E4D)
 #: Steps to which the logarithms of held-out estimates are rounded for learning the weights, and their range.
 STEPS, RANGE = 2, 128
@@ -119,7 +119,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).head()
     top = counts.orderBy(F.col("word") != int(END.astype(np.int64)), F.desc("n"), "word").limit(CONTEXTS).toArrow()
     shared = spark.sparkContext.broadcast(Contexts(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), total, distinct))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(total) // PART_WORDS + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, run, held = shared.value, TaskContext.get().partitionId() << 32, []
