@@ -4,9 +4,9 @@ The probability of a word mixes its maximum-likelihood estimates after its conte
 The weights depend on how frequent the context is, and are learned by expectation-maximisation on held-out counts:
 each training word is predicted from the counts without its own occurrence.
 
-Every word is a context with its own count. Those of the most frequent words are sent to all tasks, a bounded number;
-the others are joined to the partitions whose pairs need them. All counts of a pair meet in one partition, so the corpus
-is shuffled once.
+Each task counts the words and word pairs of its texts first, so that neither is shuffled more than once per task, however
+frequent it is. The totals return to the texts. A text with the counts of its words and pairs then has all that the
+model needs, so weights and scores are computed without another shuffle of words.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -24,26 +23,26 @@ from presslake.llm.files import stored
 from presslake.llm.texts import VISIBLE, blocks, id_type, mixed, span_hashes, text_bytes, word_spans
 from presslake.sources.tables import read_table
 
-#: Frequent words whose counts are sent to every task, 16 bytes each. Results don't depend on it.
-CONTEXTS = 1 << 16
-#: Words gathered before a task writes them out by partition, and training words per partition.
-RUN_WORDS, PART_WORDS = 500_000, 1_000_000
-END = np.uint64(0x0E4D0E4D0E4D0E4D)
+#: Words that a task counts together before it hands on their numbers.
+RUN_WORDS = 1_000_000
+#: Bytes of text whose words and pairs are summed up in one group.
+GROUP_BYTES = 16 << 20
+START, END = np.uint64(0x57A2757A2757A275), np.uint64(0x0E4D0E4D0E4D0E4D)
 #: Steps to which the logarithms of held-out estimates are rounded for learning the weights, and their range.
 STEPS, RANGE = 2, 128
 
 
-def _packed(*arrays: np.ndarray) -> bytes:
-    return b"".join(len(x := zstandard.compress(a.tobytes(), 1)).to_bytes(4, "little") + a.dtype.char.encode() + x for a in arrays)
+def _packed(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.astype(np.int32).tobytes(), 1)
 
 
-def _unpacked(data: bytes) -> list[np.ndarray]:
-    out, at = [], 0
-    while at < len(data):
-        n = int.from_bytes(data[at:at + 4], "little")
-        out.append(np.frombuffer(zstandard.decompress(data[at + 5:at + 5 + n]), chr(data[at + 4])))
-        at += 5 + n
-    return out
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.int32)
+
+
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(values))
+
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -53,50 +52,107 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(span_hashes(data, begin, end), first[1:], END), first + np.arange(len(first))
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` (hash) and ``n`` over all training texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
-            words, n = np.unique(tokens(batch.column("text"))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+def count_keys(word: np.ndarray, starts: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct words and pairs of a word and the one before it, as sorted hashes (those of words are odd).
 
-    return docs.filter("train").select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    Returns them, how often each occurs in training texts, the place of each token's pair among them, and for each key
+    that is a pair the place of its word.
+    """
+    words, at = np.unique(word, return_inverse=True)
+    before = np.concatenate([[0], at[:-1] + 1])
+    before[starts[:-1]] = 0
+    codes, pair = np.unique(before * len(words) + at, return_inverse=True)
+    context, own = np.divmod(codes, len(words))
+    hashes = mixed(np.concatenate([[START], words])[context] * np.uint64(3) + words[own])
+    keys = np.concatenate([hashes & ~np.uint64(1), mixed(words) | np.uint64(1)])
+    counted = np.repeat(train, np.diff(starts))
+    n = np.concatenate([np.bincount(pair, counted, len(codes)), np.bincount(at, counted, len(words))]).astype(np.int64)
+    order = np.argsort(keys)
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.arange(len(keys))
+    word_of = np.zeros(len(keys), np.int64)
+    word_of[place[:len(codes)]] = place[len(codes) + own]
+    return keys[order], n[order], place[pair], word_of
+
+
+def with_counts(rows: DataFrame) -> DataFrame:
+    """``id, train, pairs, words``: for each token of each text (``id, text, train``), how often the pair of the token
+    before and it, and the token itself, occur in all training texts."""
+    kind = id_type(rows)
+    groups = (rows.agg(F.sum(F.octet_length("text"))).head()[0] or 0) // GROUP_BYTES + 1
+    names = ["group", "run", "keys", "n", "ids", "train", "sizes", "pair", "word_of"]
+    schema = f"group long, run long, keys array<long>, n array<long>, ids array<{kind}>, train array<boolean>, sizes array<long>, pair binary, word_of binary"
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, held = TaskContext.get().partitionId() << 32, []
 
-class Contexts:
-    """Counts of the frequent words, also as contexts: 0 is the start of a text, then the words follow in order."""
+        def out() -> Iterator[pa.RecordBatch]:
+            texts = pa.Table.from_batches([x for x, _, _ in held]).combine_chunks()
+            sizes = np.concatenate([np.diff(starts) for _, _, starts in held])
+            train = texts["train"].to_numpy()
+            keys, n, pair, word_of = count_keys(np.concatenate([x for _, x, _ in held]), np.concatenate([[0], np.cumsum(sizes)]), train)
+            group = (keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+            starts = np.append(np.flatnonzero(np.diff(group, prepend=~group[:1])), len(keys))
+            m = len(starts) - 1
+            none = [pa.nulls(m, pa.list_(texts.schema.field("id").type)), pa.nulls(m, pa.list_(pa.bool_())), pa.nulls(m, pa.list_(pa.int64())), pa.nulls(m, pa.binary()), pa.nulls(m, pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(group[starts[:-1]].astype(np.int64)), pa.array(np.full(m, run)), _lists(keys.view(np.int64), starts), _lists(n, starts), *none], names)
+            whole = np.array([0, texts.num_rows])
+            own = [pa.ListArray.from_arrays(pa.array(whole, pa.int32()), texts[c].combine_chunks()) for c in ("id", "train")]
+            yield pa.RecordBatch.from_arrays([pa.array([-1 - run]), pa.array([run]), *(pa.nulls(1, pa.list_(pa.int64())) for _ in range(2)), *own, _lists(sizes, whole), pa.array([_packed(pair)]), pa.array([_packed(word_of)])], names)
 
-    def __init__(self, words: np.ndarray, n: np.ndarray, total: int, distinct: int) -> None:
-        order = np.argsort(words)
-        self.words, self.n, self.total, self.distinct = words[order], n[order], total, distinct
-        self.size = np.concatenate([[int(n[words == END].sum())], np.where(self.words == END, 0, self.n)])
+        for batch in blocks(batches):
+            held.append((batch.select(["id", "train"]), *tokens(batch.column("text"))))
+            if sum(len(x) for _, x, _ in held) >= RUN_WORDS:
+                yield from out()
+                run, held = run + 1, []
+        if held:
+            yield from out()
 
-    def find(self, words: np.ndarray) -> np.ndarray:
-        """Place of each word among the frequent ones, or -1."""
-        if not len(self.words):
-            return np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, -1)
+    def total(key: tuple, table: pa.Table) -> pa.Table:
+        """The same rows with the number of each key in all runs; a run's own row passes."""
+        if key[0].as_py() < 0:
+            return table
+        lists = table["keys"].combine_chunks()
+        _, at = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        n = np.bincount(at, table["n"].combine_chunks().flatten().to_numpy()).astype(np.int64)[at]
+        starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+        return table.set_column(2, "keys", pa.nulls(len(table), pa.list_(pa.int64()))).set_column(3, "n", _lists(n, starts))
+
+    def back(table: pa.Table) -> pa.Table:
+        """The texts of a run with the totals of its keys, which come in groups of ascending keys."""
+        table = table.sort_by("group")
+        own, n = table.slice(0, 1), table.slice(1)["n"].combine_chunks().flatten().to_numpy()
+        pair, word_of = (_unpacked(own[c][0].as_py()) for c in ("pair", "word_of"))
+        ids, train, sizes = (own[c].combine_chunks().flatten() for c in ("ids", "train", "sizes"))
+        starts = np.concatenate([[0], np.cumsum(sizes.to_numpy())])
+        return pa.table([ids, train, _lists(n[pair], starts), _lists(n[word_of[pair]], starts)], ["id", "train", "pairs", "words"])
+
+    counted = rows.select("id", "text", "train").mapInArrow(count, schema).groupBy("group").applyInArrow(total, schema)
+    return counted.groupBy("run").applyInArrow(back, f"id {kind}, train boolean, pairs array<long>, words array<long>")
 
 
 def _level(size: np.ndarray) -> np.ndarray:
     """Bucket of a context by its frequency: its number of binary digits."""
-    return np.ceil(np.log2(np.maximum(size, 0) + 1)).astype(np.int64)
+    return np.ceil(np.log2(size + 1)).astype(np.int64)
 
 
-def _estimates(pair: np.ndarray, size: np.ndarray, word: np.ndarray, known: Contexts, held: int = 0) -> np.ndarray:
-    """The three estimates for each pair of a context, ``size`` times seen, and a word, from counts without ``held`` occurrences."""
-    after = np.where(size > held, (pair - held) / np.maximum(size - held, 1), 0.0)
-    return np.stack([after, (word - held) / max(known.total - held, 1), np.full(len(pair), 1 / (known.distinct + 1))], axis=1)
+def _counts(batch: pa.RecordBatch, train_texts: int) -> tuple[np.ndarray, ...]:
+    """Of each token its pair's, its context's and its own count, and where each text starts."""
+    pair, word = (batch.column(c).flatten().to_numpy() for c in ("pairs", "words"))
+    starts = np.concatenate([[0], np.cumsum(batch.column("words").value_lengths().to_numpy())])
+    context = np.concatenate([[0], word[:-1]])[:len(word)]
+    context[starts[:-1]] = train_texts
+    return pair, context, word, starts
 
 
-def learn_weights(cells: np.ndarray, n: np.ndarray, rounds: int = 60) -> np.ndarray:
-    """Weights of the three estimates for each frequency bucket, by expectation-maximisation.
+def _estimates(pair: np.ndarray, context: np.ndarray, word: np.ndarray, total: int, distinct: int, held: int = 0) -> np.ndarray:
+    """The three estimates of each token, from counts without ``held`` of its occurrences."""
+    after = np.where(context > held, (pair - held) / np.maximum(context - held, 1), 0.0)
+    return np.stack([after, (word - held) / max(total - held, 1), np.full(len(pair), 1 / (distinct + 1))], axis=1)
 
-    ``cells`` has the bucket and the rounded logarithms (base 2, times ``STEPS``, negated) of the held-out estimates.
-    """
-    level, p = cells[:, 0], np.where(cells[:, 1:] >= RANGE, 0.0, 2.0 ** (-cells[:, 1:] / STEPS))
+
+def learn_weights(level: np.ndarray, p: np.ndarray, n: np.ndarray, rounds: int = 60) -> np.ndarray:
+    """Weights of the three estimates for each frequency bucket, by expectation-maximisation over ``n`` words each."""
     weights = np.full((64, 3), 1 / 3)
     for _ in range(rounds):
         share = weights[level] * p
@@ -111,135 +167,41 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     The model learns from the rows whose ``train_col`` is true. Words are separated by white space, without the case
     of A-Z; every text has an end token. ``base_score`` uses single words with one added to each count. Null texts
-    count as empty, repeated rows each have a row. ``docs`` should be a stored table, read in the same order each time.
+    count as empty, repeated rows each have a row, and an empty table gives none.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(train_col, F.lit(False)).alias("train"))
-    counts = stored(word_counts(rows), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).head()
-    top = counts.orderBy(F.col("word") != int(END.astype(np.int64)), F.desc("n"), "word").limit(CONTEXTS).toArrow()
-    shared = spark.sparkContext.broadcast(Contexts(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy(), total, distinct))
-    partitions = int(total) // PART_WORDS + 1
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, run, held = shared.value, TaskContext.get().partitionId() << 32, []
-
-        def out() -> Iterator[pa.RecordBatch]:
-            sizes = [len(x[0].column("id")) for x in held]
-            word, context = (np.concatenate([x[k] for x in held]) for k in (1, 2))
-            text = np.concatenate([x[3] + 2 * at for x, at in zip(held, np.cumsum([0, *sizes]))])
-            # A frequent word's own count is known to all, so its pairs may be dealt out one by one.
-            spread = np.where(known.find(word) >= 0, context, np.uint64(0))
-            part = (mixed(word + spread * np.uint64(0x9E37)) % np.uint64(partitions)).astype(np.int32)
-            order = np.lexsort([context, word, part])
-            word, context, text, part = (x[order] for x in (word, context, text, part))
-            at = np.searchsorted(part, np.arange(partitions + 1))
-            table = pa.Table.from_batches([x[0] for x in held]).combine_chunks()
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, table.schema) as stream:
-                stream.write_table(table)
-            found = [(-1 - run, run, zstandard.compress(sink.getvalue().to_pybytes()), None)]  # the texts' ids travel by themselves
-            for k in np.flatnonzero(np.diff(at)).tolist():
-                w, c, t = (x[at[k]:at[k + 1]] for x in (word, context, text))
-                new = np.flatnonzero(np.diff(w, prepend=~w[:1]))
-                rare = c >= len(known.size)
-                asked, place = np.unique(c[rare], return_inverse=True)
-                c[rare] = place + len(known.size)
-                found.append((k, run, _packed(w[new], np.diff(np.append(new, len(w))).astype(np.int32), c.astype(np.int32), t.astype(np.int32)), asked.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))], ["part", "run", "data", "asked"])
-
-        for batch in blocks(batches):
-            word, starts = tokens(batch.column("text"))
-            place = known.find(word)
-            context = np.concatenate([np.zeros(1, np.uint64), np.where(place >= 0, (place + 1).astype(np.uint64), word)[:-1]])  # other words stand for themselves
-            context[starts[:-1]] = 0
-            text = np.repeat(np.arange(batch.num_rows), np.diff(starts))
-            text = text * 2 + np.repeat(batch.column("train").to_numpy(zero_copy_only=False), np.diff(starts))
-            ids = pa.RecordBatch.from_arrays([batch.column("id"), batch.column("train"), pa.array(np.diff(starts))], ["id", "train", "n_tokens"])
-            held.append((ids, word, context, text))
-            if sum(len(x[1]) for x in held) >= RUN_WORDS:
-                yield from out()
-                run, held = run + 1, []
-        if held:
-            yield from out()
-
-    def gather(key: tuple, table: pa.Table) -> pa.Table:
-        """All words of a partition with their counts, and how often each rounded estimate of a held-out word occurs."""
-        known, counted = shared.value, table.filter(pa.compute.is_null(table["data"]))
-        table = table.filter(pa.compute.is_valid(table["data"]))
-        runs = [_unpacked(x) for x in table["data"].to_pylist()]
-        counted = counted.sort_by("run")
-        rare, size = counted["run"].to_numpy(), np.concatenate([known.size, counted["n"].to_numpy(), [0]])  # the last is for words never trained on
-        word = np.concatenate([np.repeat(x[0], x[1]) for x in runs])
-        text = np.concatenate([x[3] for x in runs])
-        context = []
-        for x, asked in zip(runs, table["asked"].combine_chunks()):
-            asked = asked.values.to_numpy()
-            at = np.searchsorted(rare, asked)
-            at = np.where(np.append(rare, 0)[at] == asked, at, len(rare))
-            context.append(np.concatenate([np.arange(len(known.size)), at + len(known.size)])[x[2]])
-        context = np.concatenate(context)
-        run = np.repeat(np.arange(len(runs), dtype=np.int32), [len(x[2]) for x in runs])
-        order = np.lexsort([context, word])
-        word, context, text, run = (x[order] for x in (word, context, text, run))
-        train = text & 1
-        new_word = np.diff(word, prepend=~word[:1]) != 0
-        new = new_word | (np.diff(context, prepend=-1) != 0)
-        first, pair = np.flatnonzero(new), np.cumsum(new) - 1
-        n_pair = np.bincount(pair, train).astype(np.int64)
-        at = known.find(word[first])
-        own = np.bincount(np.cumsum(new_word) - 1, train).astype(np.int64)[(np.cumsum(new_word) - 1)[first]]
-        n_word = np.where(at >= 0, known.n[at] if len(known.n) else 0, own)
-        seen = n_pair > 0
-        size = size[context[first]]
-        p = _estimates(n_pair[seen], size[seen], n_word[seen], known, held=1)
-        steps = np.where(p > 0, np.minimum(np.round(-np.log2(np.maximum(p, 1e-300)) * STEPS), RANGE - 1), RANGE).astype(np.int64)
-        cells, back = np.unique((_level(size[seen]) << 24) | (steps[:, 0] << 16) | (steps[:, 1] << 8) | steps[:, 2], return_inverse=True)
-        data = _packed(n_pair, size, n_word, pair.astype(np.int32)[np.argsort(run, kind="stable")], np.sort(run), text[np.argsort(run, kind="stable")])
-        names = np.array(table["run"].to_pylist(), np.int64)
-        return pa.table({"part": [key[0].as_py()], "run": [0], "data": pa.array([_packed(names) + data], pa.binary()),
-                         "cells": pa.array([cells], pa.list_(pa.int64())), "n": pa.array([np.bincount(back, n_pair[seen], len(cells)).astype(np.int64)], pa.list_(pa.int64()))})
-
-    dealt = stored(rows.mapInArrow(deal, "part long, run long, data binary, asked array<long>"), "dealt-words")
-    asked = dealt.filter("part >= 0").select("part", F.explode("asked").alias("word")).distinct()
-    sizes = asked.join(counts, "word").select("part", F.col("word").alias("run"), "n")
-    gathered = stored(dealt.filter("part >= 0").unionByName(sizes, allowMissingColumns=True).groupBy("part").applyInArrow(gather, "part long, run long, data binary, cells array<long>, n array<long>"), "word-pairs")
-    held_out = gathered.select(F.explode(F.arrays_zip("cells", "n")).alias("x")).groupBy("x.cells").agg(F.sum("x.n").alias("n")).toArrow()  # bounded by the steps
-    cell = held_out["cells"].to_numpy()
-    weights = learn_weights(np.stack([cell >> 24, cell >> 16 & 255, cell >> 8 & 255, cell & 255], axis=1), held_out["n"].to_numpy())
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(train_col, F.lit(False)).alias("train"))
+    kind = id_type(rows)
+    counted = stored(with_counts(rows), "word-counts")
+    trained = counted.filter("train")
+    # A word seen n times has n tokens, so the tokens of all words seen n times are n times as many as these words.
+    total, distinct = trained.select(F.explode("words").alias("n")).groupBy("n").count().agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.sum(F.expr("count div n")), F.lit(0))).head()
+    train_texts = trained.count()
+
+    def held_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often each bucket and rounded pair of estimates occurs."""
+        for batch in batches:
+            pair, context, word, _ = _counts(batch, train_texts)
+            p = _estimates(pair, context, word, total, distinct, held=1)[:, :2]
+            steps = np.where(p > 0, np.minimum(np.round(-np.log2(np.maximum(p, 1e-300)) * STEPS), RANGE - 1), RANGE).astype(np.int64)
+            cells, n = np.unique(_level(context) << 16 | steps[:, 0] << 8 | steps[:, 1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
+
+    found = trained.select("pairs", "words").mapInArrow(held_out, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()  # bounded by the steps
+    cell = found["cell"].to_numpy()
+    steps = np.stack([cell >> 8 & 255, cell & 255], axis=1)
+    p = np.column_stack([np.where(steps >= RANGE, 0.0, 2.0 ** (-steps / STEPS)), np.full(len(cell), 1 / (distinct + 1))])
+    weights = learn_weights(cell >> 16, p, found["n"].to_numpy())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums for the texts of each run, from one partition's words."""
-        known = shared.value
         for batch in batches:
-            for data in batch.column("data").to_pylist():
-                names, n_pair, size, n_word, pair, run, text = _unpacked(data)
-                mix = (_estimates(n_pair, size, n_word, known) * weights[_level(size)]).sum(axis=1)
-                logs, base = np.log10(mix), np.log10((n_word + 1) / (known.total + known.distinct + 1))
-                edges = np.searchsorted(run, np.arange(len(names) + 1))
-                for k, name in enumerate(names.tolist()):
-                    p, t = pair[edges[k]:edges[k + 1]], text[edges[k]:edges[k + 1]] >> 1
-                    sums = [np.bincount(t, x[p]) for x in (logs, base, (n_word > 0).astype(np.float64))]
-                    own = np.flatnonzero(np.bincount(t))
-                    yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([_packed(own.astype(np.int32), *(x[own] for x in sums))], pa.binary())], ["run", "data"])
+            pair, context, word, starts = _counts(batch, train_texts)
+            mix = (_estimates(pair, context, word, total, distinct) * weights[_level(context)]).sum(axis=1)
+            text = np.repeat(np.arange(batch.num_rows), np.diff(starts))
+            known, base, own = (np.bincount(text, x, batch.num_rows) for x in (word > 0, np.log10((word + 1) / (total + distinct + 1)), np.log10(mix)))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("train"), pa.array(np.diff(starts)), pa.array(known.astype(np.int64)), pa.array(np.full(batch.num_rows, total)), pa.array(base), pa.array(own)],
+                                             ["id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    kind = id_type(rows)
-    columns = f"id {kind}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-
-    def add(table: pa.Table) -> pa.Table:
-        """The texts of a run with the sums from all partitions."""
-        texts = table.filter(pa.compute.less(table["part"], 0))
-        texts = pa.ipc.open_stream(zstandard.decompress(texts["data"][0].as_py())).read_all()
-        sums = np.zeros((3, texts.num_rows))
-        for data in table.filter(pa.compute.greater_equal(table["part"], 0))["data"].to_pylist():
-            own, *parts = _unpacked(data)
-            for k, x in enumerate(parts):
-                sums[k, own] += x
-        return pa.table([texts["id"], texts["train"], texts["n_tokens"], pa.array(np.round(sums[2]).astype(np.int64)), pa.array(np.full(texts.num_rows, total)), pa.array(sums[1]), pa.array(sums[0])],
-                        ["id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    sums = gathered.select("data").mapInArrow(score, "run long, data binary").withColumn("part", F.lit(0).cast("long"))
-    return dealt.filter("part < 0").select("part", "run", "data").unionByName(sums).groupBy("run").applyInArrow(add, columns)
+    return counted.mapInArrow(score, f"id {kind}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

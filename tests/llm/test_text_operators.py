@@ -254,13 +254,28 @@ def test_language_model_is_the_same_however_rows_are_batched(spark):
     assert found[0] == found[1]
 
 
-def test_every_word_is_a_context_of_its_own(spark, monkeypatch):
-    docs = table(spark, [*ODD[:6], *((i, prose(60)) for i in range(150))]).selectExpr("*", "coalesce(doc_id % 5 != 0, false) as train")
-    found = []
-    for n in (1 << 16, 20):
-        monkeypatch.setattr(language_model, "CONTEXTS", n)
-        found.append(sorted((str(r.id), round(r.base_score, 6), round(r.score, 6)) for r in language_model.score_texts(docs).collect()))
-    assert found[0] == found[1]
+def test_language_model_scores_match_a_plain_recount(spark, monkeypatch):
+    texts = [*ODD, *ODD[:2], *((i, prose(60)) for i in range(150))]
+    docs = table(spark, texts).selectExpr("*", "coalesce(doc_id % 5 != 0, false) as train")
+    learned = []
+    learn = language_model.learn_weights
+    monkeypatch.setattr(language_model, "learn_weights", lambda *x: learned.append(learn(*x)) or learned[-1])
+    monkeypatch.setattr(language_model, "RUN_WORDS", 700)  # several runs in a task
+    monkeypatch.setattr(language_model, "GROUP_BYTES", 9000)  # several groups of words
+    rows = language_model.score_texts(docs).collect()
+    words = lambda t: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None]
+    train = [words(t) for i, t in texts if i is not None and i % 5]
+    single, before, pairs = (Counter(x) for x in ((w for t in train for w in t), (c for t in train for c in ["", *t[:-1]]), (x for t in train for x in zip(["", *t], t))))
+    total = sum(single.values())
+
+    def score(t):
+        out = 0.0
+        for c, w in zip(["", *words(t)], words(t)):
+            after, overall, even = learned[0][before[c].bit_length()]
+            out += math.log10(after * pairs[c, w] / max(before[c], 1) + overall * single[w] / total + even / (len(single) + 1))
+        return out
+
+    assert sorted(round(r.score, 5) for r in rows) == sorted(round(score(t), 5) for _, t in texts)
 
 
 def test_empty_tables(spark):
