@@ -1,8 +1,8 @@
 """Find benchmark passages in training texts with a positional inverted index.
 
-The index has one posting (term, text, position) for each occurrence of a term that the benchmark uses. A phrase
-is looked up from its rarest term: each of that term's postings says where the phrase would have to start, and
-these candidates are intersected with the postings of the other terms, shifted by their offsets in the phrase.
+The index has one row for each text and term, with all places of the term there. It holds the two rarest terms of each
+phrase: the rarest says where the phrase would have to start, and the second, shifted by its offset in the phrase, rules
+out most of these places. Only around those left are the other words looked at, in the texts that have them.
 Everything runs on DataFrame functions. Joins with benchmark-sized tables are left to Spark, which broadcasts
 them only if their stored size is small.
 """
@@ -42,32 +42,46 @@ def phrases(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
 
 def postings(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """The positional index of keyed texts, for the given terms (``term, term_id``): ``term_id, k1, k2, at``."""
-    return texts.select("k1", "k2", F.posexplode(words("text")).alias("at", "term")).join(terms, "term").select("term_id", "k1", "k2", "at")
+    """The positional index of keyed texts for the given ``term`` rows: ``term, k1, k2`` and ``places``, an array."""
+    each = texts.select("k1", "k2", F.posexplode(words("text")).alias("at", "term")).join(terms, "term")
+    return each.groupBy("k1", "k2", "term").agg(F.collect_set("at").alias("places"))
 
 
-def occurrences(index: DataFrame, wanted: DataFrame, slop: int = 0) -> DataFrame:
-    """Where phrases (``phrase, offset, term_id``: one row per word) occur: ``k1, k2, phrase, start, words``.
+def occurrences(texts: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+    """Where phrases (``phrase, terms``) occur in keyed texts: ``k1, k2, phrase, start, words``.
 
     With ``slop`` 0 the words must follow each other exactly. Otherwise each word may lie up to ``slop`` places
     from where it would stand in the exact phrase, as seen from the phrase's rarest word.
     """
-    counts = index.groupBy("term_id").count()
-    ranked = stored(wanted.join(counts, "term_id", "left"), "phrase-terms")
-    rarest = ranked.groupBy("phrase").agg(
-        F.min(F.struct("count", "offset", "term_id")).alias("first"), F.count(F.lit(1)).alias("words"), F.count("count").alias("known")
-    ).filter("words = known").select("phrase", "words", "first.term_id", F.col("first.offset").alias("from"))
-    rarest = stored(rarest, "rarest-terms")
-    # The terms alone are a much smaller table than their phrases, so most postings go before any shuffle.
-    anchors = index.join(stored(rarest.select("term_id").distinct(), "anchors"), "term_id")
-    candidates = stored(anchors.join(rarest, "term_id").select("k1", "k2", "phrase", "words", (F.col("at") - F.col("from")).alias("start")).distinct(), "candidates")
-    near = index.join(stored(candidates.select("k1", "k2").distinct(), "candidate-texts"), ["k1", "k2"], "left_semi")
-    expected = candidates.join(wanted, "phrase").withColumn("at", F.col("start") + F.col("offset"))
+    wanted = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))
+    counts = texts.select(F.explode(words("text")).alias("term")).join(stored(wanted.select("term").distinct(), "terms"), "term").groupBy("term").count()
+    ranked = wanted.join(stored(counts, "term-counts"), "term", "left").groupBy("phrase").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("count", "offset", "term"))), 1, 2).alias("rare"), F.count(F.lit(1)).alias("words"), F.count("count").alias("known"))
+    rare = stored(ranked.filter("words = known").select("phrase", "words", F.col("rare")[0].alias("first"), F.element_at("rare", -1).alias("second")), "rare-terms")
+    anchors = rare.select(F.explode(F.array("first.term", "second.term")).alias("term")).distinct()
+    index = stored(postings(texts, stored(anchors, "anchors")), "postings")
+
+    from_first = F.transform("places", lambda at: at - F.col("first.offset"))
+    begun = index.join(rare.withColumn("term", F.col("first.term")), "term").select("k1", "k2", "phrase", "words", "second", from_first.alias("starts"), F.col("second.term").alias("term"))
+    from_second = F.transform("places", lambda at: at - F.col("second.offset"))
     if slop:
-        found = expected.withColumnRenamed("at", "due").join(near, ["k1", "k2", "term_id"]).filter(F.abs(F.col("at") - F.col("due")) <= slop)
+        near = F.array_distinct(F.flatten(F.transform(from_second, lambda at: F.sequence(at - slop, at + slop))))
     else:
-        found = expected.join(near, ["k1", "k2", "at", "term_id"])
-    return found.groupBy("k1", "k2", "phrase", "start", "words").agg(F.count_distinct("offset").alias("met")).filter("met = words").drop("met")
+        near = from_second
+    met = begun.join(index, ["k1", "k2", "term"]).select("k1", "k2", "phrase", "words", F.array_intersect("starts", near).alias("starts")).filter(F.size("starts") > 0)
+    candidates = stored(met, "candidates").join(phrases.select("phrase", "terms"), "phrase")
+    by_text = stored(candidates.groupBy("k1", "k2").agg(F.collect_list(F.struct("phrase", "words", "starts", "terms")).alias("found")), "candidate-texts")
+
+    split = texts.join(by_text, ["k1", "k2"]).select("k1", "k2", words("text").alias("text_words"), "found")
+    places = split.select("k1", "k2", "text_words", F.explode("found").alias("f")).select("k1", "k2", "text_words", "f.*").withColumn("start", F.explode("starts"))
+
+    def stands(term, offset):
+        due = F.col("start") + offset
+        low = F.greatest(due - slop, F.lit(0))
+        return F.array_contains(F.slice("text_words", low + 1, F.greatest(due + slop - low + 1, F.lit(0))), term)
+
+    there = F.forall(F.transform("terms", lambda term, offset: stands(term, offset)), lambda ok: ok)
+    return places.filter(there).select("k1", "k2", "phrase", "start", "words").distinct()
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -79,10 +93,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, i
     """
     texts = _keyed(id_and_text(docs, id_col, text_col))
     found = stored(phrases(id_and_text(items, item_col, item_text_col).filter("id is not null"), size), "phrases")
-    wanted = found.dropDuplicates(["phrase"]).select("phrase", F.posexplode("terms").alias("offset", "term"))
-    terms = stored(wanted.select("term").distinct().withColumn("term_id", F.xxhash64("term")), "terms")
-    wanted = stored(wanted.withColumn("term_id", F.xxhash64("term")).drop("term"), "phrase-words")
-    hits = stored(occurrences(stored(postings(texts, terms), "postings"), wanted), "occurrences")
+    hits = stored(occurrences(texts, stored(found.select("phrase", "terms").dropDuplicates(["phrase"]), "distinct-phrases")), "occurrences")
 
     before = Window.partitionBy("k1", "k2").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     spans = hits.groupBy("k1", "k2", "start").agg(F.max(F.col("start") + F.col("words")).alias("end"))

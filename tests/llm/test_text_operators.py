@@ -124,11 +124,8 @@ def test_contamination_matches_a_direct_search(spark):
 
 def test_proximity_search_allows_moved_words(spark):
     texts = decontamination._keyed(spark.createDataFrame([(1, "alpha beta gamma"), (2, "alpha so beta gamma"), (3, "gamma beta")], "id long, text string"))
-    wanted = spark.createDataFrame([(1, 0, "alpha"), (1, 1, "beta"), (1, 2, "gamma")], "phrase long, offset int, term string")
-    terms = wanted.selectExpr("term", "xxhash64(term) as term_id")
-    wanted = wanted.selectExpr("phrase", "offset", "xxhash64(term) as term_id")
-    index = decontamination.postings(texts, terms)
-    find = lambda slop: {r.id for r in decontamination.occurrences(index, wanted, slop).join(texts, ["k1", "k2"]).collect()}
+    wanted = spark.createDataFrame([(1, ["alpha", "beta", "gamma"])], "phrase long, terms array<string>")
+    find = lambda slop: {r.id for r in decontamination.occurrences(texts, wanted, slop).join(texts, ["k1", "k2"]).collect()}
     assert find(0) == {1} and find(1) == {1, 2}
 
 
