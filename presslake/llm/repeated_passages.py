@@ -1,9 +1,11 @@
-"""Find and remove long passages that repeat across texts, exactly.
-
-A passage of at least 50 words repeats where each of its runs of 50 words does. To hash and shuffle few of those runs,
-each is known by the smallest hash of ten successive words in it (its minimiser): equal runs have the same one, so only
-runs whose minimiser occurs more than once are looked at. They are sorted by hash over the cluster, and the first text
-with a run owns it.
+"""Find and remove long passages that repeat across texts, exactly, with a sparse suffix array.
+
+A passage of at least 50 words repeats where each of its runs of 50 words does. Equal runs have the same smallest hash of
+ten successive words (their minimiser), so only the suffixes at minimisers are kept, one for all runs around it. Those whose
+minimiser occurs more than once are sorted over the cluster by the words that their runs cover and compared with their
+neighbours: equal ones repeat as a whole, and the first text with them owns them. Only where suffixes with one minimiser
+differ further left or right, one of each kind is looked at run by run. Matches are then joined to passages as long as
+they go on to the left and right.
 """
 
 from __future__ import annotations
@@ -61,10 +63,10 @@ def minimisers(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
     return text[begin], begin - at[text[begin]], n, smallest[begin], np.minimum(times, 2)
 
 
-def window_hashes(words: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """A hash of the 50 words from each place on."""
+def run_hashes(words: np.ndarray, at: np.ndarray, size: np.ndarray | int = MIN_WORDS) -> np.ndarray:
+    """A hash of the ``size`` words from each place on."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * np.cumprod(np.full(len(words), _BASE)))])
-    return mixed((sums[at + MIN_WORDS] - sums[at]) * np.cumprod(np.full(len(words), _BASE_INVERSE))[at])
+    return mixed((sums[at + size] - sums[at]) * np.cumprod(np.full(len(words), _BASE_INVERSE))[at])
 
 
 def _ranges(begin: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -78,74 +80,108 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(data, begin, end), first
 
 
-def _windows(docs: DataFrame) -> DataFrame:
-    """``window`` (hash), ``id, k, at`` of all runs of 50 words whose minimiser occurs more than once."""
+def suffixes(docs: DataFrame) -> DataFrame:
+    """The suffixes whose minimiser occurs more than once.
+
+    ``id, k, at, n``: the text, and its ``n`` runs from word ``at`` on that have the minimiser; ``key``: a hash of all words
+    of these runs; ``mixed``: whether other suffixes with the minimiser have other words, or it repeats within them.
+    """
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            text, at, n, seeds, times = minimisers(*_words(batch))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(text)) for c in ("id", "k")), *(pa.array(x.astype(np.int32)) for x in (at, n)), pa.array(seeds.view(np.int64)), pa.array(times.astype(np.int32))],
-                                             ["id", "k", "at", "n", "seed", "times"])
+            words, first = _words(batch)
+            text, at, n, seeds, times = minimisers(words, first)
+            key = run_hashes(words, at + first[text], n + MIN_WORDS - 1)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(text)) for c in ("id", "k")), *(pa.array(x.astype(np.int32)) for x in (at, n)), pa.array(seeds.view(np.int64)), pa.array(times > 1), pa.array(key.view(np.int64))],
+                                             ["id", "k", "at", "n", "seed", "again", "key"])
+
+    found = stored(docs.mapInArrow(chosen, f"id {id_type(docs)}, k long, at int, n int, seed long, again boolean, key long"), "suffixes")
+    seeds = found.groupBy("seed").agg(F.count(F.lit(1)).alias("times"), F.max("again").alias("within"), F.min("key").alias("low"), F.max("key").alias("high"))
+    repeated = seeds.filter("times > 1 or within").select("seed", F.expr("within or low != high").alias("mixed"))
+    return found.join(repeated, "seed").select("key", "id", "k", "at", "n", "mixed")
+
 
-    kind = id_type(docs)
-    seeds = stored(docs.mapInArrow(stretches, f"id {kind}, k long, at int, n int, seed long, times int"), "passage-seeds")
-    repeated = seeds.groupBy("seed").agg(F.sum("times").alias("all")).filter("all > 1").select("seed")
-    places = stored(seeds.join(repeated, "seed").groupBy("id", "k").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n")), "passage-places")
+def single_runs(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Each run of 50 words of the suffixes at ``places``, as a suffix of its own: ``key, id, k, at`` and ``of``, the suffix."""
+    lists = stored(places.groupBy("id", "k").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n")), "mixed-suffixes")
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, 1 << 20):
             words, first = _words(batch)
             begin, n = (batch.column(c).flatten().to_numpy() for c in ("at", "n"))
             text = np.repeat(np.arange(batch.num_rows), np.diff(batch.column("at").offsets.to_numpy()))
             at, text = _ranges(begin.astype(np.int64), n.astype(np.int64)), np.repeat(text, n)
-            found = window_hashes(words, at + first[text])
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *(batch.column(c).take(pa.array(text)) for c in ("id", "k")), pa.array(at.astype(np.int32))], ["window", "id", "k", "at"])
+            found = run_hashes(words, at + first[text])
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *(batch.column(c).take(pa.array(text)) for c in ("id", "k")), pa.array(at.astype(np.int32)), pa.array(np.repeat(begin, n))], ["key", "id", "k", "at", "of"])
 
-    return docs.join(places, ["id", "k"]).select("id", "k", "text", "at", "n").mapInArrow(windows, f"window long, id {kind}, k long, at int")
+    return docs.join(lists, ["id", "k"]).select("id", "k", "text", "at", "n").mapInArrow(runs, f"key long, id {id_type(docs)}, k long, at int, of int")
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """``id, k, at`` of every run of 50 words that occurs more than once, and ``owner``: the first place with it."""
-    kind = id_type(docs)
-    order = ["window", "id", "k", "at"]
+def with_owners(rows: DataFrame, name: str, alone: str = "false") -> DataFrame:
+    """``rows`` (``key, id, k, at`` and others) whose key repeats, or for which ``alone`` holds, with ``owner``, the first
+    place of the key, and ``copied``: whether it repeats."""
+    order, extra = ["key", "id", "k", "at"], [c for c in rows.columns if c not in ("key", "id", "k", "at")]
     # Sorted by content and then by text: a passage that very many texts share spreads over several tasks.
-    ordered = _windows(docs).repartitionByRange(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
-    names = ["id", "k", "at", "owner_id", "owner_k", "owner_at", "edge", "again"]
+    ordered = rows.withColumn("alone", F.expr(alone)).repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
+    kept = ["id", "k", "at", *extra, "alone"]
+    names = [*kept, "owner_id", "owner_k", "owner_at", "copied", "edge", "told"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of repeated windows. Those that the partition before or after may also have carry their hash in ``edge``."""
-        last, told, start = None, True, None  # the last window's owner, and whether it has a row already
+        """Neighbours with equal keys. Rows whose key the partition before or after may also have carry it in ``edge``."""
+        last, told, start = None, True, None  # the last key's owner, and whether it has a row already
 
-        def rows(of: pa.RecordBatch, owners: pa.RecordBatch, edge: np.ndarray, again: bool = False) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([*(x.column(c) for x in (of, owners) for c in ("id", "k", "at")), pa.array(of.column("window").to_numpy(), mask=~edge), pa.array(np.full(len(edge), again))], names)
+        def out(of: pa.RecordBatch, owners: pa.RecordBatch, copied: np.ndarray, edge: np.ndarray, told: bool = False) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([*(of.column(c) for c in kept), *(owners.column(c) for c in ("id", "k", "at")), pa.array(copied), pa.array(of.column("key").to_numpy(), mask=~edge), pa.array(np.full(len(edge), told))], names)
 
         for batch in batches:
             if not batch.num_rows:
                 continue
             if last is not None:
                 batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-            window = batch.column("window").to_numpy()
-            start = window[0] if start is None else start
-            new = np.flatnonzero(np.concatenate([[True], window[1:] != window[:-1]]))
-            n = np.diff(np.append(new, len(window)))
-            keep = np.repeat(n > 1, n)
+            key = batch.column("key").to_numpy()
+            start = key[0] if start is None else start
+            new = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            n = np.diff(np.append(new, len(key)))
+            copied = np.repeat(n > 1, n)
+            keep = copied | batch.column("alone").to_numpy(zero_copy_only=False)
             if last is not None and told:
                 keep[0] = False
-            elif window[0] == start and n[0] == 1 and len(n) > 1:
+            elif key[0] == start and n[0] == 1 and len(n) > 1:
                 keep[0] = True  # alone here, but the partition before may end with it
+            if n[-1] == 1:
+                keep[-1] = False  # the next batch or the end tells it
             at = np.flatnonzero(keep)
-            yield rows(batch.take(pa.array(at)), batch.take(pa.array(np.repeat(new, n)[at])), window[at] == start)
+            yield out(batch.take(pa.array(at)), batch.take(pa.array(np.repeat(new, n)[at])), copied[at], key[at] == start)
             told = bool(n[-1] > 1)
             last = batch.slice(int(new[-1]), 1)
         if last is not None:
-            yield rows(last, last, np.array([True]), told)
+            yield out(last, last, np.array([told]), np.array([True]), told)
 
-    schema = f"id {kind}, k long, at int, owner_id {kind}, owner_k long, owner_at int, edge long, again boolean"
-    found = stored(ordered.mapInArrow(compare, schema), "passage-windows")
-    # At most two windows per partition.
-    edges = found.filter("edge is not null").groupBy("edge").agg(F.min(F.struct("owner_id", "owner_k", "owner_at")).alias("whole"), F.count(F.lit(1)).alias("n"))
+    kinds = dict(rows.dtypes) | {"alone": "boolean"}
+    schema = ", ".join([*(f"{c} {kinds[c]}" for c in kept), f"owner_id {kinds['id']}, owner_k long, owner_at int, copied boolean, edge long, told boolean"])
+    found = stored(ordered.mapInArrow(compare, schema), name)
+    # At most two keys per partition.
+    edges = found.filter("edge is not null").groupBy("edge").agg(F.min(F.struct("owner_id", "owner_k", "owner_at")).alias("whole"), F.count_if(~F.col("told")).alias("rows"), F.max("copied").alias("any"))
     owner = F.coalesce("whole", F.struct("owner_id", "owner_k", "owner_at"))
-    return found.filter("not again").join(F.broadcast(edges), "edge", "left").filter("edge is null or n > 1").select("id", "k", "at", owner.alias("owner"))
+    copied = F.when(F.col("edge").isNull(), F.col("copied")).otherwise(F.col("any") | (F.col("rows") > 1))
+    joined = found.filter("not told").join(F.broadcast(edges), "edge", "left").withColumn("copied", copied)
+    return joined.filter("copied or alone").select("id", "k", "at", *extra, owner.alias("owner"), "copied")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """``id, k, at, n``: ``n`` successive runs of 50 words that occur more than once, and ``owner``, the first place with them."""
+    whole = stored(with_owners(suffixes(docs), "suffix-owners", "mixed"), "repeated-suffixes")
+    own = (F.col("id") == F.col("owner.owner_id")) & (F.col("k") == F.col("owner.owner_k")) & (F.col("at") == F.col("owner.owner_at"))
+    single = with_owners(single_runs(docs, whole.filter("mixed").filter(own)), "run-owners")
+    lists = single.groupBy("id", "k", "of").agg(F.collect_list(F.struct((F.col("at") - F.col("of")).alias("by"), "owner")).alias("runs")).toDF("o_id", "o_k", "o_at", "runs")
+    found = whole.filter("mixed").join(stored(lists, "runs-of-suffixes"), (F.col("owner.owner_id") == F.col("o_id")) & (F.col("owner.owner_k") == F.col("o_k")) & (F.col("owner.owner_at") == F.col("o_at")), "left")
+    elsewhere = found.filter("runs is not null").select("id", "k", "at", F.explode("runs").alias("r")).select("id", "k", (F.col("at") + F.col("r.by")).alias("at"), F.lit(1).alias("n"), "r.owner")
+    # What no other kind of suffix has repeats only if this kind does.
+    left = F.array_except(F.sequence(F.lit(0), F.col("n") - 1), F.col("runs.by"))
+    rest = found.filter("copied and runs is not null").select("id", "k", "at", "owner", F.explode(left).alias("by")).select(
+        "id", "k", (F.col("at") + F.col("by")).alias("at"), F.lit(1).alias("n"), F.struct("owner.owner_id", "owner.owner_k", (F.col("owner.owner_at") + F.col("by")).alias("owner_at")).alias("owner"))
+    plain = found.filter("copied and runs is null").select("id", "k", "at", "n", "owner")
+    return whole.filter("not mixed").select("id", "k", "at", "n", "owner").unionByName(plain).unionByName(elsewhere).unionByName(rest)
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -163,26 +199,27 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     that repeats within itself, the first 50 words stay. Rows without id or text take no part; rows with equal id and
     text count once.
     """
-    windows = repeated_windows(keyed(docs, id_col, text_col).filter("id is not null and text is not null").distinct())
-    kind = id_type(windows)
+    runs = repeated_runs(keyed(docs, id_col, text_col).filter("id is not null and text is not null").distinct())
+    kind = id_type(runs)
     same_text = (F.col("id") == F.col("owner.owner_id")) & (F.col("k") == F.col("owner.owner_k"))
     first = same_text & (F.col("at") == F.col("owner.owner_at"))
-    # Windows that lie equally far from their owner's join to one passage; those repeated within a text just join.
-    known = windows.select("id", "k", "at", F.col("owner.owner_id").alias("first_id"), F.col("owner.owner_k").alias("first_k"), first.alias("first"),
+    # Runs that lie equally far from their owner's join to one passage; those repeated within a text just join.
+    known = runs.select("id", "k", "at", "n", F.col("owner.owner_id").alias("first_id"), F.col("owner.owner_k").alias("first_k"), first.alias("first"),
                            F.when(~same_text, F.col("at") - F.col("owner.owner_at")).alias("shift"), F.when(same_text & ~first, F.col("owner.owner_at") + MIN_WORDS).otherwise(0).alias("free"))
-    lists = known.groupBy("id", "k", "first_id", "first_k", "first", "shift").agg(F.sort_array(F.collect_list(F.struct("at", "free"))).alias("all"))
+    lists = known.groupBy("id", "k", "first_id", "first_k", "first", "shift").agg(F.sort_array(F.collect_list(F.struct("at", "n", "free"))).alias("all"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = np.repeat(np.arange(batch.num_rows), np.diff(batch.column("at").offsets.to_numpy()))
-            at, free = (batch.column(c).flatten().to_numpy() for c in ("at", "free"))
-            new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(at, prepend=0) > MIN_WORDS))
-            end = at[np.append(new[1:], len(at)) - 1] + MIN_WORDS if len(at) else at
+            at, n, free = (batch.column(c).flatten().to_numpy() for c in ("at", "n", "free"))
+            last = at + n - 1
+            new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (at - np.append(0, last[:-1])[:len(at)] > MIN_WORDS))
+            end = last[np.append(new[1:], len(at)) - 1] + MIN_WORDS if len(at) else at
             of = pa.array(row[new])
             yield pa.RecordBatch.from_arrays([*(batch.column(c).take(of) for c in ("id", "k")), pa.array(np.maximum(at[new], free[new])), pa.array(end.astype(np.int32)), *(batch.column(c).take(of) for c in ("first_id", "first"))],
                                              ["id", "k", "start", "end", "first_id", "first"])
 
-    return lists.select("id", "k", "first_id", "first", F.col("all.at").alias("at"), F.col("all.free").alias("free")).mapInArrow(join, f"id {kind}, k long, start int, end int, first_id {kind}, first boolean")
+    return lists.select("id", "k", "first_id", "first", F.col("all.at").alias("at"), F.col("all.n").alias("n"), F.col("all.free").alias("free")).mapInArrow(join, f"id {kind}, k long, start int, end int, first_id {kind}, first boolean")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
