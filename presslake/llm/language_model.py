@@ -18,6 +18,8 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from presslake.llm.files import stored
 from presslake.llm.texts import VISIBLE, blocks, id_type, mixed, span_hashes, text_bytes, word_spans
@@ -32,12 +34,25 @@ START, END = np.uint64(0x57A2757A2757A275), np.uint64(0x0E4D0E4D0E4D0E4D)
 STEPS, RANGE = 2, 128
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    return zstandard.compress(numbers.astype(np.int32).tobytes(), 1)
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value comes first, in this order, and the number that it gives each value."""
+    _, first, at = np.unique(values, return_index=True, return_inverse=True)
+    order = np.argsort(first)
+    number = np.empty(len(first), np.int64)
+    number[order] = np.arange(len(first))
+    return first[order], number[at]
+
+
+def _packed(numbers: np.ndarray, first: np.ndarray) -> bytes:
+    """Numbers in the order of their first places; these are left out, as they only count up."""
+    again = numbers.astype(np.int32) + 1
+    again[first] = 0
+    return zstandard.compress(np.ascontiguousarray(again.view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.int32)
+    again = np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view(np.int32)[:, 0]
+    return np.where(again == 0, np.cumsum(again == 0), again) - 1
 
 
 def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -52,82 +67,80 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(span_hashes(data, begin, end), first[1:], END), first + np.arange(len(first))
 
 
-def count_keys(word: np.ndarray, starts: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct words and pairs of a word and the one before it, as sorted hashes (those of words are odd).
-
-    Returns them, how often each occurs in training texts, the place of each token's pair among them, and for each key
-    that is a pair the place of its word.
-    """
-    words, at = np.unique(word, return_inverse=True)
-    before = np.concatenate([[0], at[:-1] + 1])
-    before[starts[:-1]] = 0
-    codes, pair = np.unique(before * len(words) + at, return_inverse=True)
-    context, own = np.divmod(codes, len(words))
-    hashes = mixed(np.concatenate([[START], words])[context] * np.uint64(3) + words[own])
-    keys = np.concatenate([hashes & ~np.uint64(1), mixed(words) | np.uint64(1)])
-    counted = np.repeat(train, np.diff(starts))
-    n = np.concatenate([np.bincount(pair, counted, len(codes)), np.bincount(at, counted, len(words))]).astype(np.int64)
-    order = np.argsort(keys)
-    place = np.empty(len(keys), np.int64)
-    place[order] = np.arange(len(keys))
-    word_of = np.zeros(len(keys), np.int64)
-    word_of[place[:len(codes)]] = place[len(codes) + own]
-    return keys[order], n[order], place[pair], word_of
-
-
 def with_counts(rows: DataFrame) -> DataFrame:
     """``id, train, pairs, words``: for each token of each text (``id, text, train``), how often the pair of the token
     before and it, and the token itself, occur in all training texts."""
     kind = id_type(rows)
     groups = (rows.agg(F.sum(F.octet_length("text"))).head()[0] or 0) // GROUP_BYTES + 1
-    names = ["group", "run", "keys", "n", "ids", "train", "sizes", "pair", "word_of"]
-    schema = f"group long, run long, keys array<long>, n array<long>, ids array<{kind}>, train array<boolean>, sizes array<long>, pair binary, word_of binary"
+    # A run has one row per group with its distinct words and pairs there, and a row of its own that says where they stand.
+    names = ["group", "run", "keys", "n", "ids", "train", "sizes", "word", "pair", "groups"]
+    schema = f"group long, run long, keys array<long>, n array<int>, ids array<{kind}>, train array<boolean>, sizes array<int>, word binary, pair binary, groups binary"
+    like = to_arrow_schema(StructType.fromDDL(schema))
+
+    def split(keys: np.ndarray) -> np.ndarray:
+        return ((keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int32)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, held = TaskContext.get().partitionId() << 32, []
 
-        def out() -> Iterator[pa.RecordBatch]:
+        def out() -> Iterator[pa.Table]:
             texts = pa.Table.from_batches([x for x, _, _ in held]).combine_chunks()
             sizes = np.concatenate([np.diff(starts) for _, _, starts in held])
-            train = texts["train"].to_numpy()
-            keys, n, pair, word_of = count_keys(np.concatenate([x for _, x, _ in held]), np.concatenate([[0], np.cumsum(sizes)]), train)
-            group = (keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
-            starts = np.append(np.flatnonzero(np.diff(group, prepend=~group[:1])), len(keys))
-            m = len(starts) - 1
-            none = [pa.nulls(m, pa.list_(texts.schema.field("id").type)), pa.nulls(m, pa.list_(pa.bool_())), pa.nulls(m, pa.list_(pa.int64())), pa.nulls(m, pa.binary()), pa.nulls(m, pa.binary())]
-            yield pa.RecordBatch.from_arrays([pa.array(group[starts[:-1]].astype(np.int64)), pa.array(np.full(m, run)), _lists(keys.view(np.int64), starts), _lists(n, starts), *none], names)
+            starts = np.cumsum(sizes) - sizes
+            word = np.concatenate([x for _, x, _ in held])
+            before = np.concatenate([word[:1], word[:-1]])
+            before[starts] = START
+            counted = np.repeat(texts["train"].to_numpy(), sizes)
+            first_word, at = _numbered(word)
+            pairs = mixed(before * np.uint64(3) + word) & ~np.uint64(1)  # the hashes of words are odd
+            first_pair, pair = _numbered(pairs)
+            keys = np.concatenate([mixed(word[first_word]) | np.uint64(1), pairs[first_pair]])
+            n = np.concatenate([np.bincount(at, counted, len(first_word)), np.bincount(pair, counted, len(first_pair))]).astype(np.int32)
+            group = split(keys)
+            order = np.argsort(group, kind="stable")
+            begin = np.append(np.flatnonzero(np.diff(group[order], prepend=-1)), len(keys))
+            yield pa.table([pa.array(group[order][begin[:-1]].astype(np.int64)), pa.array(np.full(len(begin) - 1, run)), _lists(keys[order].view(np.int64), begin), _lists(n[order], begin)], names[:4])
             whole = np.array([0, texts.num_rows])
             own = [pa.ListArray.from_arrays(pa.array(whole, pa.int32()), texts[c].combine_chunks()) for c in ("id", "train")]
-            yield pa.RecordBatch.from_arrays([pa.array([-1 - run]), pa.array([run]), *(pa.nulls(1, pa.list_(pa.int64())) for _ in range(2)), *own, _lists(sizes, whole), pa.array([_packed(pair)]), pa.array([_packed(word_of)])], names)
+            places = [pa.array([x]) for x in (_packed(at, first_word), _packed(pair, first_pair), zstandard.compress(group.tobytes(), 1))]
+            yield pa.table([pa.array([-1 - run]), pa.array([run]), *own, _lists(sizes.astype(np.int32), whole), *places], [*names[:2], *names[4:]])
+
+        def full() -> Iterator[pa.RecordBatch]:
+            for table in out():
+                yield from pa.table([table[c].cast(like.field(c).type) if c in table.column_names else pa.nulls(len(table), like.field(c).type) for c in names], names).to_batches()
 
         for batch in blocks(batches):
             held.append((batch.select(["id", "train"]), *tokens(batch.column("text"))))
             if sum(len(x) for _, x, _ in held) >= RUN_WORDS:
-                yield from out()
+                yield from full()
                 run, held = run + 1, []
         if held:
-            yield from out()
+            yield from full()
 
     def total(key: tuple, table: pa.Table) -> pa.Table:
-        """The same rows with the number of each key in all runs; a run's own row passes."""
-        if key[0].as_py() < 0:
-            return table
-        lists = table["keys"].combine_chunks()
-        _, at = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        n = np.bincount(at, table["n"].combine_chunks().flatten().to_numpy()).astype(np.int64)[at]
-        starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-        return table.set_column(2, "keys", pa.nulls(len(table), pa.list_(pa.int64()))).set_column(3, "n", _lists(n, starts))
+        """The numbers of each run's keys in all runs; a run's own row passes."""
+        if key[0].as_py() >= 0:
+            lists = table["keys"].combine_chunks()
+            _, at = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+            n = np.bincount(at, table["n"].combine_chunks().flatten().to_numpy()).astype(np.int64)[at]
+            table = table.append_column("total", _lists(n, np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])))
+        else:
+            table = table.append_column("total", pa.nulls(len(table), pa.list_(pa.int64())))
+        return table.drop_columns(["keys", "n"])
 
     def back(table: pa.Table) -> pa.Table:
-        """The texts of a run with the totals of its keys, which come in groups of ascending keys."""
+        """The texts of a run with the totals of their words and pairs."""
         table = table.sort_by("group")
-        own, n = table.slice(0, 1), table.slice(1)["n"].combine_chunks().flatten().to_numpy()
-        pair, word_of = (_unpacked(own[c][0].as_py()) for c in ("pair", "word_of"))
+        own, found = table.slice(0, 1), table.slice(1)["total"].combine_chunks().flatten().to_numpy()
+        n = np.empty(len(found), np.int64)
+        n[np.argsort(np.frombuffer(zstandard.decompress(own["groups"][0].as_py()), np.int32), kind="stable")] = found
+        word, pair = (_unpacked(own[c][0].as_py()) for c in ("word", "pair"))
         ids, train, sizes = (own[c].combine_chunks().flatten() for c in ("ids", "train", "sizes"))
         starts = np.concatenate([[0], np.cumsum(sizes.to_numpy())])
-        return pa.table([ids, train, _lists(n[pair], starts), _lists(n[word_of[pair]], starts)], ["id", "train", "pairs", "words"])
+        return pa.table([ids, train, _lists(n[pair + word.max() + 1], starts), _lists(n[word], starts)], ["id", "train", "pairs", "words"])
 
-    counted = rows.select("id", "text", "train").mapInArrow(count, schema).groupBy("group").applyInArrow(total, schema)
+    summed = f"group long, run long, ids array<{kind}>, train array<boolean>, sizes array<int>, word binary, pair binary, groups binary, total array<long>"
+    counted = rows.select("id", "text", "train").mapInArrow(count, schema).groupBy("group").applyInArrow(total, summed)
     return counted.groupBy("run").applyInArrow(back, f"id {kind}, train boolean, pairs array<long>, words array<long>")
 
 
@@ -171,7 +184,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(train_col, F.lit(False)).alias("train"))
     kind = id_type(rows)
-    counted = stored(with_counts(rows), "word-counts")
+    counted = stored(with_counts(rows), "word-counts", compression="zstd")
     trained = counted.filter("train")
     # A word seen n times has n tokens, so the tokens of all words seen n times are n times as many as these words.
     total, distinct = trained.select(F.explode("words").alias("n")).groupBy("n").count().agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.sum(F.expr("count div n")), F.lit(0))).head()
