@@ -17,7 +17,7 @@ from presslake.llm.texts import WORD, blocks, span_hashes, text_bytes, word_span
 from presslake.sources.tables import read_table
 
 BUCKETS, DIMENSIONS = 1 << 17, 8
-GRAMS = (3, 4, 5, 6)
+GRAMS = (3, 4)
 #: Labelled texts that the model is fitted on, at most; chosen by a hash of their id.
 TRAINING_TEXTS = 12_000
 THRESHOLD = 0.3

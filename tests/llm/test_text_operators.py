@@ -208,6 +208,7 @@ def test_repeated_passages_match_all_runs_of_50_words(spark):
 
 
 def test_toxicity_learns_and_generalises_to_misspellings(spark):
+    random.seed(1)
     bad = ["blorgish", "snarfle", "grumbus"]  # made-up insults
     texts = [(i, prose(30) + (f" {random.choice(bad)} " if i % 3 == 0 else " ") + prose(10)) for i in range(1500)]
     model = toxicity.fit(table(spark, texts), spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in texts], "doc_id long, toxic int"))
