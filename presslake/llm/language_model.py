@@ -18,17 +18,18 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from presslake.llm.files import stored
+from presslake.llm.files import create, filesystem, new_file, stored
 from presslake.llm.texts import VISIBLE, blocks, id_type, mixed, span_hashes, text_bytes, word_spans
+from presslake.plans.storage import run_dir
 from presslake.sources.tables import read_table
 
 #: Words that a task counts together before it hands on their numbers.
 RUN_WORDS = 1_000_000
 #: Bytes of text whose words and pairs are summed up in one group.
 GROUP_BYTES = 16 << 20
+#: Low bytes of a hash that tell words and pairs of one group apart; its high bits choose the group.
+KEY_BYTES = 7
 START, END = np.uint64(0x57A2757A2757A275), np.uint64(0x0E4D0E4D0E4D0E4D)
 #: Steps to which the logarithms of held-out estimates are rounded for learning the weights, and their range.
 STEPS, RANGE = 2, 128
@@ -55,6 +56,10 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.where(again == 0, np.cumsum(again == 0), again) - 1
 
 
+def _short(keys: np.ndarray) -> np.ndarray:
+    return keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+
+
 def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(values))
 
@@ -72,10 +77,9 @@ def with_counts(rows: DataFrame) -> DataFrame:
     before and it, and the token itself, occur in all training texts."""
     kind = id_type(rows)
     groups = (rows.agg(F.sum(F.octet_length("text"))).head()[0] or 0) // GROUP_BYTES + 1
-    # A run has one row per group with its distinct words and pairs there, and a row of its own that says where they stand.
-    names = ["group", "run", "keys", "n", "ids", "train", "sizes", "word", "pair", "groups"]
-    schema = f"group long, run long, keys array<long>, n array<int>, ids array<{kind}>, train array<boolean>, sizes array<int>, word binary, pair binary, groups binary"
-    like = to_arrow_schema(StructType.fromDDL(schema))
+    folder = run_dir(rows.sparkSession, "word-places")
+    # A run has one row per group with its distinct words and pairs there, and one with the file that says where they stand.
+    names, schema = ["group", "run", "keys", "n", "file"], "group long, run long, keys binary, n binary, file string"
 
     def split(keys: np.ndarray) -> np.ndarray:
         return ((keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int32)
@@ -83,7 +87,7 @@ def with_counts(rows: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, held = TaskContext.get().partitionId() << 32, []
 
-        def out() -> Iterator[pa.Table]:
+        def out() -> pa.RecordBatch:
             texts = pa.Table.from_batches([x for x, _, _ in held]).combine_chunks()
             sizes = np.concatenate([np.diff(starts) for _, _, starts in held])
             starts = np.cumsum(sizes) - sizes
@@ -99,39 +103,45 @@ def with_counts(rows: DataFrame) -> DataFrame:
             group = split(keys)
             order = np.argsort(group, kind="stable")
             begin = np.append(np.flatnonzero(np.diff(group[order], prepend=-1)), len(keys))
-            yield pa.table([pa.array(group[order][begin[:-1]].astype(np.int64)), pa.array(np.full(len(begin) - 1, run)), _lists(keys[order].view(np.int64), begin), _lists(n[order], begin)], names[:4])
+            keys, n = _short(keys[order]), n[order]
             whole = np.array([0, texts.num_rows])
             own = [pa.ListArray.from_arrays(pa.array(whole, pa.int32()), texts[c].combine_chunks()) for c in ("id", "train")]
             places = [pa.array([x]) for x in (_packed(at, first_word), _packed(pair, first_pair), zstandard.compress(group.tobytes(), 1))]
-            yield pa.table([pa.array([-1 - run]), pa.array([run]), *own, _lists(sizes.astype(np.int32), whole), *places], [*names[:2], *names[4:]])
-
-        def full() -> Iterator[pa.RecordBatch]:
-            for table in out():
-                yield from pa.table([table[c].cast(like.field(c).type) if c in table.column_names else pa.nulls(len(table), like.field(c).type) for c in names], names).to_batches()
+            table = pa.table([*own, _lists(sizes.astype(np.int32), whole), *places], ["ids", "train", "sizes", "word", "pair", "groups"])
+            file = new_file(folder, ".arrow")
+            with create(file) as sink, pa.ipc.new_stream(sink, table.schema) as stream:
+                stream.write_table(table)
+            parts = [(int(group[order[i]]), run, keys[i:j].tobytes(), zstandard.compress(n[i:j].tobytes(), 1), None) for i, j in zip(begin[:-1], begin[1:])]
+            columns = zip(*parts, (-1 - run, run, None, None, file))
+            return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.string()))], names)
 
         for batch in blocks(batches):
             held.append((batch.select(["id", "train"]), *tokens(batch.column("text"))))
             if sum(len(x) for _, x, _ in held) >= RUN_WORDS:
-                yield from full()
+                yield out()
                 run, held = run + 1, []
         if held:
-            yield from full()
+            yield out()
 
     def total(key: tuple, table: pa.Table) -> pa.Table:
-        """The numbers of each run's keys in all runs; a run's own row passes."""
-        if key[0].as_py() >= 0:
-            lists = table["keys"].combine_chunks()
-            _, at = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-            n = np.bincount(at, table["n"].combine_chunks().flatten().to_numpy()).astype(np.int64)[at]
-            table = table.append_column("total", _lists(n, np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])))
-        else:
-            table = table.append_column("total", pa.nulls(len(table), pa.list_(pa.int64())))
-        return table.drop_columns(["keys", "n"])
+        """The numbers of each run's keys in all runs; the row with a run's file passes."""
+        if key[0].as_py() < 0:
+            return table.drop_columns(["keys"])
+        keys = [np.frombuffer(x, np.uint8).reshape(-1, KEY_BYTES) for x in table["keys"].to_pylist()]
+        long = np.zeros((sum(map(len, keys)), 8), np.uint8)
+        long[:, :KEY_BYTES] = np.concatenate(keys)
+        _, at = np.unique(long.view(np.uint64)[:, 0], return_inverse=True)
+        n = np.concatenate([np.frombuffer(zstandard.decompress(x), np.int32) for x in table["n"].to_pylist()])
+        n = np.split(np.bincount(at, n).astype(np.int64)[at], np.cumsum([len(x) for x in keys])[:-1])
+        return pa.table([table["group"], table["run"], pa.array([zstandard.compress(x.tobytes(), 1) for x in n], pa.binary()), table["file"]], ["group", "run", "n", "file"])
 
     def back(table: pa.Table) -> pa.Table:
         """The texts of a run with the totals of their words and pairs."""
         table = table.sort_by("group")
-        own, found = table.slice(0, 1), table.slice(1)["total"].combine_chunks().flatten().to_numpy()
+        store, path = filesystem(table["file"][0].as_py())
+        with store.open_input_stream(path) as source:
+            own = pa.ipc.open_stream(source).read_all()
+        found = np.concatenate([np.frombuffer(zstandard.decompress(x), np.int64) for x in table["n"].to_pylist()[1:]])
         n = np.empty(len(found), np.int64)
         n[np.argsort(np.frombuffer(zstandard.decompress(own["groups"][0].as_py()), np.int32), kind="stable")] = found
         word, pair = (_unpacked(own[c][0].as_py()) for c in ("word", "pair"))
@@ -139,8 +149,7 @@ def with_counts(rows: DataFrame) -> DataFrame:
         starts = np.concatenate([[0], np.cumsum(sizes.to_numpy())])
         return pa.table([ids, train, _lists(n[pair + word.max() + 1], starts), _lists(n[word], starts)], ["id", "train", "pairs", "words"])
 
-    summed = f"group long, run long, ids array<{kind}>, train array<boolean>, sizes array<int>, word binary, pair binary, groups binary, total array<long>"
-    counted = rows.select("id", "text", "train").mapInArrow(count, schema).groupBy("group").applyInArrow(total, summed)
+    counted = rows.select("id", "text", "train").mapInArrow(count, schema).groupBy("group").applyInArrow(total, "group long, run long, n binary, file string")
     return counted.groupBy("run").applyInArrow(back, f"id {kind}, train boolean, pairs array<long>, words array<long>")
 
 
