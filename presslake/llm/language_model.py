@@ -158,6 +158,16 @@ def _level(size: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(size + 1)).astype(np.int64)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same texts in pieces of about as many words as half a run, to bound memory."""
+    for batch in batches:
+        if batch.num_rows:
+            n = batch.column("words").value_lengths().to_numpy()
+            at = np.flatnonzero(np.diff((np.cumsum(n) - n) // (RUN_WORDS // 2), prepend=-1))
+            for begin, end in zip(at, [*at[1:], batch.num_rows]):
+                yield batch.slice(begin, end - begin)
+
+
 def _counts(batch: pa.RecordBatch, train_texts: int) -> tuple[np.ndarray, ...]:
     """Of each token its pair's, its context's and its own count, and where each text starts."""
     pair, word = (batch.column(c).flatten().to_numpy() for c in ("pairs", "words"))
@@ -201,7 +211,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def held_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How often each bucket and rounded pair of estimates occurs."""
-        for batch in batches:
+        for batch in _parts(batches):
             pair, context, word, _ = _counts(batch, train_texts)
             p = _estimates(pair, context, word, total, distinct, held=1)[:, :2]
             steps = np.where(p > 0, np.minimum(np.round(-np.log2(np.maximum(p, 1e-300)) * STEPS), RANGE - 1), RANGE).astype(np.int64)
@@ -215,7 +225,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     weights = learn_weights(cell >> 16, p, found["n"].to_numpy())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             pair, context, word, starts = _counts(batch, train_texts)
             mix = (_estimates(pair, context, word, total, distinct) * weights[_level(context)]).sum(axis=1)
             text = np.repeat(np.arange(batch.num_rows), np.diff(starts))
