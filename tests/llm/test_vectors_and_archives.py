@@ -8,12 +8,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from presslake.llm import archives, vector_links
 from presslake.plans.storage import run_dir
 
 
-def test_vector_links_match_all_pairs(spark):
+@pytest.mark.parametrize("cell_rows", [2, 200])
+def test_vector_links_match_all_pairs(spark, monkeypatch, cell_rows):
+    monkeypatch.setattr(vector_links, "CELL_ROWS", cell_rows)
     rng = np.random.default_rng(1)
     base = rng.normal(size=(150, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([base, base[:60] + rng.normal(size=(60, 16)) * 0.15, base[:5].repeat(6, 0)]))]
@@ -25,11 +28,31 @@ def test_vector_links_match_all_pairs(spark):
     true, got = near.sum(1) - 1, np.array([found[i].n_links for i, _ in rows])
     assert len(found) == len(rows) + len(odd) and (got <= true).all() and got.sum() >= 0.95 * true.sum()
     assert all(found[i].n_links == 0 and found[i].component_id == i for i, _ in odd)
-    assert all(found[i].component_id <= i for i, _ in rows)
+    if cell_rows == 200:  # a single cell, which misses nothing
+        lowest = np.arange(len(rows))
+        while (lowest != (lower := np.where(near, lowest, len(rows)).min(axis=1))).any():
+            lowest = lower
+        assert (got == true).all() and [found[i].component_id for i, _ in rows] == lowest.tolist()
     assert vector_links.vector_links(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
-def test_loose_pairs_are_found_beside_a_large_tight_group(spark):
+def test_visits_are_the_nearest_cells():
+    rng = np.random.default_rng(6)
+    halves = rng.random((50, 9)), rng.random((50, 7))
+    row, cell = vector_links.visited_cells(halves, 0.3)
+    summed = (halves[0][:, :, None] + halves[1][:, None, :]).reshape(50, -1)
+    wanted = np.nonzero(summed <= summed.min(axis=1, keepdims=True) + 0.3)
+    assert sorted(zip(row, cell)) == sorted(zip(*wanted)) and (np.diff(row) >= 0).all()
+
+
+def test_every_vector_length_has_links_and_a_repeated_id_keeps_its_rows(spark):
+    rows = [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.1]), (3, [1.0, 2.0]), (4, [1.0, 2.1]), (5, [1.0, 2.0, 3.0]), (6, [2.0]), (7, [4.0]), (7, None)]
+    found = vector_links.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 2, 1), (2, 2, 1), (3, 1, 3), (4, 1, 3), (5, 2, 1), (6, 1, 6), (7, 0, 7), (7, 1, 6)]
+
+
+def test_loose_pairs_are_found_beside_a_large_tight_group(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "CELL_ROWS", 5)
     rng = np.random.default_rng(2)
     base = rng.normal(size=(600, 16))
     base /= np.linalg.norm(base, axis=1, keepdims=True)
@@ -47,7 +70,8 @@ def _aside(unit, rng):
 
 
 def test_a_found_link_counts_for_both_vectors(spark, monkeypatch):
-    monkeypatch.setattr(vector_links, "enough_visits", lambda *_: 2)  # so few that many pairs meet in one direction only
+    monkeypatch.setattr(vector_links, "CELL_ROWS", 2)
+    monkeypatch.setattr(vector_links, "enough_steps", lambda *_: 2)  # so few that many pairs meet in one direction only
     rng = np.random.default_rng(3)
     base = rng.normal(size=(400, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([base, base + rng.normal(size=base.shape) * 0.3]))]
