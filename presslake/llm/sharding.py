@@ -4,8 +4,8 @@ Every shard owns many arcs of the ring, one behind each of its virtual nodes. A
 key's hash falls into. A shard takes rows up to its bound, and the rest continue clockwise to the next shard that
 has room, so loads are even for certain and a change of the number of shards moves few rows.
 
-The ring is cut into a fixed number of cells. Spark counts the rows of each cell, the walk around the ring places
-these counts (not rows), and each row finds its shard by its rank in its cell.
+The ring is cut into cells, several for each virtual node. Spark counts the rows of each cell, the walk around the ring
+places these counts (not rows), and each row finds its shard by its rank in its cell.
 """
 
 from __future__ import annotations
@@ -17,15 +17,22 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from presslake.llm.texts import mixed
 from presslake.sources.tables import read_table
 
-#: Cells of the ring: at most so many counts reach the driver, however many rows there are.
-CELLS = 1 << 14
+#: The ring has at least 2 to this power cells. Their number depends on the shards only, so the driver gets a bounded number of counts.
+CELL_BITS = 14
 VIRTUAL_NODES = 64
 
 
-def ring(shards: int, virtual_nodes: int = VIRTUAL_NODES, cells: int = CELLS) -> np.ndarray:
+def cell_bits(shards: int, virtual_nodes: int = VIRTUAL_NODES) -> int:
+    """The high bits of a hash that name its cell, so that there are at least four cells for each virtual node."""
+    return max(CELL_BITS, (4 * shards * virtual_nodes - 1).bit_length())
+
+
+def ring(shards: int, virtual_nodes: int = VIRTUAL_NODES) -> np.ndarray:
     """The shard that owns each cell: that of the first virtual node at or after it, clockwise."""
+    bits = cell_bits(shards, virtual_nodes)
+    cells = 1 << bits
     shard = np.repeat(np.arange(shards), virtual_nodes)
-    at = (mixed(np.arange(shards * virtual_nodes, dtype=np.uint64) + np.uint64(1)) % np.uint64(cells)).astype(np.int64)
+    at = (mixed(np.arange(shards * virtual_nodes, dtype=np.uint64) + np.uint64(1)) >> np.uint64(64 - bits)).astype(np.int64)
     order = np.lexsort([shard, at])
     at, shard = at[order], shard[order]
     return shard[np.searchsorted(at, np.arange(cells)) % len(at)]
@@ -35,7 +42,8 @@ def walk(counts: np.ndarray, owners: np.ndarray, shards: int, slack: float = 0.0
     """Where the rows of each cell go: ranks ``low`` up to ``high`` of ``cell`` fill ``shard`` from ``slot`` on.
 
     First each cell's rows go to its owner while that has room, in the order of the ring; then the rest of each
-    cell continue clockwise. Bounds are the mean load times 1 + ``slack``; without slack, loads differ by one at most.
+    cell continue clockwise, past full shards. A shard that owns no cell comes last on the ring. Bounds are the mean load
+    times 1 + ``slack``; without slack, loads differ by one at most.
     """
     total = int(counts.sum())
     even = total // shards + (np.arange(shards) < total % shards)
@@ -53,11 +61,22 @@ def walk(counts: np.ndarray, owners: np.ndarray, shards: int, slack: float = 0.0
     for cell in np.flatnonzero(counts):
         put(cell, owners[cell])
     new = np.flatnonzero(np.diff(owners, prepend=owners[-1] + 1))  # cells where another shard's arc begins
+    arcs = np.concatenate([owners[new], np.setdiff1d(np.arange(shards), owners)])
+    onward = (np.arange(len(arcs)) + 1) % len(arcs)  # from a full shard's arc to a later one that may have room
+
+    def with_room(arc: int) -> int:
+        passed = []
+        while load[arcs[arc]] >= room[arcs[arc]]:
+            passed.append(arc)
+            arc = onward[arc]
+        onward[passed] = arc
+        return arc
+
     for cell in np.flatnonzero(left):
-        k = np.searchsorted(new, cell, "right")
+        arc = np.searchsorted(new, cell, "right") % len(arcs)
         while left[cell]:
-            put(cell, owners[new[k % len(new)]])
-            k += 1
+            arc = with_room(arc)
+            put(cell, arcs[arc])
     return pd.DataFrame(out, columns=["cell", "low", "high", "shard", "first_slot"]).astype({"shard": "int32"})
 
 
@@ -69,8 +88,9 @@ def assign_shards(df: DataFrame, key: list[str], shards: int, slack: float = 0.0
     these two names are replaced. An empty table gives an empty table.
     """
     spark = df.sparkSession
-    df = df.drop("shard", "slot").withColumn("__at", F.xxhash64(*key)).withColumn("__cell", F.pmod(F.col("__at"), F.lit(CELLS)).cast("int"))
-    counts = np.zeros(CELLS, np.int64)
+    bits = cell_bits(shards, virtual_nodes)
+    df = df.drop("shard", "slot").withColumn("__at", F.xxhash64(*key)).withColumn("__cell", F.shiftrightunsigned("__at", 64 - bits).cast("int"))
+    counts = np.zeros(1 << bits, np.int64)
     for cell, n in df.groupBy("__cell").count().collect():
         counts[cell] = n
     moves = spark.createDataFrame(walk(counts, ring(shards, virtual_nodes), shards, slack), "__to int, low long, high long, shard int, first_slot long")

@@ -47,6 +47,18 @@ def test_sharding_is_even_gapless_and_moves_few_rows(spark):
     assert sharding.assign_shards(docs.limit(0), ["doc_id"], 4).count() == 0
 
 
+@pytest.mark.parametrize("shards, virtual_nodes", [(1, 64), (1000, 64), (3000, 1)])
+def test_any_number_of_shards_is_filled_evenly(shards, virtual_nodes):
+    owners = sharding.ring(shards, virtual_nodes)
+    counts = np.random.default_rng(4).poisson(0.5, len(owners))
+    counts[7] = 9_000  # a hot cell
+    moves = sharding.walk(counts, owners, shards)
+    moves["n"] = moves["high"] - moves["low"]
+    loads, cells = moves.groupby("shard")["n"].sum(), moves.groupby("cell")["n"].sum()
+    assert len(loads) == shards and loads.max() - loads.min() <= 1
+    assert (cells == counts[cells.index]).all() and cells.sum() == counts.sum()
+
+
 @pytest.mark.parametrize("ordinary", [False, True])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_encode_as_whole_texts_do(name, ordinary):
