@@ -208,10 +208,10 @@ def read_captures(captures: DataFrame) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, look every URL up in the capture index, and list the records read back."""
+    """Archive all pages, look every URL up in the capture index, and list the records read back; a null id stays null."""
     pages = read_table(spark, data_dir, "pages", ["page_id", "url", "html"])
     folder = run_dir(spark, "archives")
     index = write_index(write_archives(pages, folder), folder)
     kind = pages.schema["page_id"].dataType
     return read_captures(find_captures(index, pages.select("url"))).select(
-        F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind))
+        F.nullif("page_id", F.lit("")).cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind))

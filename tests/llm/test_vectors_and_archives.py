@@ -97,3 +97,13 @@ def test_archives_and_index_return_every_page(spark):
         assert bytes(rows[i].payload) == (body if first else b"")
     one = archives.find_captures(index, table.filter("page_id = 5").select("url")).collect()
     assert {int(r.page_id) for r in one} == {i for i, u, _ in pages if u == pages[5][1]}
+
+
+def test_odd_pages_are_archived(spark, tmp_path):
+    pages = [(None, "http://a.example/", "x"), (1, "http://a.example/", "x"), (2, None, None), (3, "http://b.example/", "long " * 400_000), (4, "http://b.example/", "x"), (4, "http://b.example/", "x")]
+    table = spark.createDataFrame([(*p, "clash") for p in pages], "page_id long, url string, html string, path string")
+    table.write.parquet(f"{tmp_path}/full/pages.parquet")
+    table.limit(0).write.parquet(f"{tmp_path}/empty/pages.parquet")
+    rows = archives.archive_pages(spark, f"{tmp_path}/full").select("page_id", "payload_bytes", "record_type", "refers_to").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([(None, 1, "response", None), (1, 1, "revisit", 4), (2, 0, "response", None), (3, 2_000_000, "response", None), *[(4, 1, "response", None)] * 2], key=str)
+    assert archives.archive_pages(spark, f"{tmp_path}/empty").count() == 0
