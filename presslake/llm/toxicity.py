@@ -20,6 +20,8 @@ BUCKETS, DIMENSIONS = 1 << 17, 8
 GRAMS = (3, 4)
 #: Labelled texts that the model is fitted on, at most; chosen by a hash of their id.
 TRAINING_TEXTS = 12_000
+#: Longer texts are scored but not learned from, so that the training texts fit into the driver's memory.
+TRAINING_TEXT_BYTES = 1 << 15
 THRESHOLD = 0.3
 
 
@@ -110,15 +112,19 @@ def held_out(id_col: str) -> F.Column:
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[np.ndarray, float]:
-    """Train on labelled rows that aren't held out, at most ``TRAINING_TEXTS`` of them."""
+    """Train on labelled rows that aren't held out, at most ``TRAINING_TEXTS`` of them, each of at most ``TRAINING_TEXT_BYTES``."""
     known = labels.filter("toxic is not null").select(F.col(id_col).alias("__id"), F.col("toxic").cast("double").alias("__toxic")).filter(~held_out("__id"))
     chosen = known.orderBy(F.xxhash64("__id"), "__id").limit(TRAINING_TEXTS)
-    rows = docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__text")).join(F.broadcast(chosen), "__id").toArrow().sort_by("__id")
+    short = docs.filter(F.coalesce(F.octet_length(text_col), F.lit(0)) <= TRAINING_TEXT_BYTES)
+    rows = short.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__text")).join(F.broadcast(chosen), "__id").toArrow().sort_by("__id")
     return train(rows["__text"].combine_chunks(), rows["__toxic"].to_numpy())
 
 
 def with_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """``docs`` with a toxicity score from 0 to 1 for each whole text; null texts count as empty."""
+    """``docs`` with a toxicity score from 0 to 1 for each whole text; null texts count as empty.
+
+    A column of the score's name is replaced. Repeated rows each have a score, and an empty table gives none.
+    """
     docs = docs.drop(score_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
