@@ -27,7 +27,9 @@ from presslake.sources.tables import read_table
 #: Words that a task counts together before it hands on their numbers.
 RUN_WORDS = 1_000_000
 #: Bytes of text whose words and pairs are summed up in one group.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
+#: Text whose words a task finds at once.
+READ_BYTES = 1 << 20
 #: Low bytes of a hash that tell words and pairs of one group apart; its high bits choose the group.
 KEY_BYTES = 7
 START, END = np.uint64(0x57A2757A2757A275), np.uint64(0x0E4D0E4D0E4D0E4D)
@@ -115,7 +117,7 @@ def with_counts(rows: DataFrame) -> DataFrame:
             columns = zip(*parts, (-1 - run, run, None, None, file))
             return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.string()))], names)
 
-        for batch in blocks(batches):
+        for batch in blocks(batches, READ_BYTES):
             held.append((batch.select(["id", "train"]), *tokens(batch.column("text"))))
             if sum(len(x) for _, x, _ in held) >= RUN_WORDS:
                 yield out()
