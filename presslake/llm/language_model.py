@@ -28,6 +28,8 @@ from presslake.sources.tables import read_table
 RUN_WORDS = 1_000_000
 #: Bytes of text whose words and pairs are summed up in one group.
 GROUP_BYTES = 8 << 20
+#: Words that are scored at once.
+PIECE_WORDS = 1 << 17
 #: Text whose words a task finds at once.
 READ_BYTES = 1 << 20
 #: Low bytes of a hash that tell words and pairs of one group apart; its high bits choose the group.
@@ -161,11 +163,14 @@ def _level(size: np.ndarray) -> np.ndarray:
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same texts in pieces of about as many words as half a run, to bound memory."""
+    """The same texts in pieces of about ``PIECE_WORDS`` words, to bound memory."""
     for batch in batches:
+        # A worker that earlier stages used still holds what they freed; executors count that as memory in use.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         if batch.num_rows:
             n = batch.column("words").value_lengths().to_numpy()
-            at = np.flatnonzero(np.diff((np.cumsum(n) - n) // (RUN_WORDS // 2), prepend=-1))
+            at = np.flatnonzero(np.diff((np.cumsum(n) - n) // PIECE_WORDS, prepend=-1))
             for begin, end in zip(at, [*at[1:], batch.num_rows]):
                 yield batch.slice(begin, end - begin)
 
