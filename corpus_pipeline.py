@@ -1,7 +1,8 @@
 """Clean a document table and pack it into training sequences.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on everything the stage before it kept. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``. Empty tables give empty tables, null texts are kept, and columns beyond those that a stage needs pass
+through. Ids should be unique: rows that share one are rejected together.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model accepts."""
     model = fit(docs, read_table(spark, data_dir, "labels"))
-    return with_toxicity(docs, model, score_col="toxicity").filter(F.col("toxicity") < REJECT_TOXIC).select(*docs.columns)
+    return with_toxicity(docs, model, score_col="__toxicity").filter(F.col("__toxicity") < REJECT_TOXIC).select(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, each repeated passage of at least 50 words left in one of them only."""
-    return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return without_repeats(docs).withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long")).select(*docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
