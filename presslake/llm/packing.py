@@ -22,6 +22,8 @@ from presslake.llm.files import stored
 from presslake.llm.texts import blocks, id_and_text, id_type
 from presslake.sources.tables import read_table
 
+#: Pieces that a partition packs on average: its few unfilled sequences are then a small share of it.
+PARTITION_PIECES = 8192
 #: Partitions that exchange pieces with each other in a round of repacking.
 EXCHANGE = 8
 
@@ -100,10 +102,11 @@ def _packed(rows: pd.DataFrame, bins: np.ndarray, capacity: int, base: int) -> p
 def pack(pieces: DataFrame, capacity: int = 2048, partitions: int | None = None, rounds: int = 2) -> DataFrame:
     """``pieces`` (``id, piece, length`` and more) with ``sequence_id`` and ``offset``.
 
-    ``partitions`` (by default Spark's number of shuffle partitions) should leave about a million pieces to each.
-    An empty table gives an empty table; ties are broken by id and piece.
+    ``partitions`` follows from the number of pieces unless given, so that no task packs more on a larger table;
+    ``pieces`` should be stored, as they are counted first. An empty table gives an empty table; ties are broken
+    by id and piece.
     """
-    n = partitions or int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(1, -(-pieces.count() // PARTITION_PIECES))
     new = {"part": "int", "sequence_id": "long", "offset": "long", "open": "boolean"}
     schema = pieces.withColumns({name: F.lit(None).cast(kind) for name, kind in new.items()}).schema
 
@@ -111,7 +114,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, partitions: int | None = None,
         rows = rows.sort_values(["id", "piece"], ignore_index=True)
         return _packed(rows, best_fit_decreasing(rows["length"].to_numpy(), capacity), capacity, int(rows["part"].iloc[0]) << 32)
 
-    packed = stored(pieces.withColumn("part", F.pmod(F.xxhash64("id", "piece"), F.lit(n)).cast("int")).groupBy("part").applyInPandas(first, schema), "packed")
+    packed = stored(pieces.withColumn("part", F.pmod(F.xxhash64(*pieces.columns), F.lit(n)).cast("int")).groupBy("part").applyInPandas(first, schema), "packed")
+
     def repack(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         def again(rows: pd.DataFrame) -> pd.DataFrame:
             rows = rows.sort_values(["id", "piece"], ignore_index=True)
