@@ -56,6 +56,31 @@ def test_prefix_filter_finds_pairs_in_built_sets(spark):
     assert got == want
 
 
+def test_short_and_long_sets_meet_all_their_near_copies(spark):
+    # Invented keyword sets of 3 to 30 words, most of them changed copies of others.
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(200):
+        words = {f"w{v}" for v in rng.integers(0, 60, rng.choice([3, 5, 9, 12, 14, 16, 20, 30]))}
+        if rows and rng.random() < 0.7:
+            words = set(rows[rng.integers(len(rows))][1]) ^ {f"w{v}" for v in rng.integers(0, 60, rng.integers(0, 4))}
+        rows.append((i, sorted(words)))
+    df = spark.createDataFrame(rows, "line_id long, words array<string>")
+    for threshold in (0.8, 0.5):
+        want = _brute_pairs({i: frozenset(w) for i, w in rows if len(w) >= 3}, threshold)
+        got = [tuple(r) for r in SIM.near_duplicate_pairs(df, threshold).collect()]
+        assert len(got) == len(want) and {(a, b): j for a, b, j in got} == want
+
+
+def test_a_story_of_many_versions_has_one_link_for_each(spark):
+    # Any two of these invented headlines are similar, which makes 44,850 pairs.
+    story = [f"s{i}" for i in range(8)]
+    df = spark.createDataFrame([(i, sorted([*story, f"own{i}"])) for i in range(300)], "line_id long, words array<string>")
+    edges, _ = SIM.set_graph(df)
+    links = {(r["a"], r["b"]) for r in edges.collect()}
+    assert links == {(0, i) for i in range(1, 300)}
+
+
 def test_story_groups_are_connected_components(spark, sf001):
     sets = _sets(spark, sf001)
     parent = {v: v for v in sets}
