@@ -18,9 +18,8 @@ def _keyword_sets(spark, data_dir):
 def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of Silver headlines whose keyword sets have Jaccard similarity of at least 0.8.
 
-    Candidates come from prefix filtering over rarest-first keyword order,
-    so no pair of headlines is compared unless it shares a rare keyword, and
-    unlike a MinHash sketch no qualifying pair is missed.
+    Headlines meet only if they share nearly all their keywords (long ones:
+    two rare keywords), and unlike a MinHash sketch no qualifying pair is missed.
     """
     return SIM.near_duplicate_pairs(_keyword_sets(spark, data_dir))
 
