@@ -16,6 +16,9 @@ from presslake.functions import html as H
 from presslake.functions.urls import resolve
 from presslake.rules import PublisherRule
 
+#: Characters of card markup that a task gathers before it hands them on, to bound its memory.
+MARKUP_AT_ONCE = 4 << 20
+
 
 def cards_of_page(markup: str, rule: PublisherRule):
     """Split one page by ``rule``.
@@ -44,6 +47,35 @@ def _pages_with_rules(pages: DataFrame, rules: dict[str, PublisherRule]) -> Data
     return pages.where(F.col("html").isNotNull() & F.col("source").isin(list(rules)))
 
 
+def split_batches(batches, rules: dict[str, PublisherRule], carry=()):
+    """The cards of Arrow batches of pages, handed on whenever ``MARKUP_AT_ONCE`` is reached.
+
+    One page at a time becomes Python objects, so memory doesn't grow with the number of pages in a batch.
+    """
+    import pyarrow as pa
+
+    def rows(pages, at, positions, urls, markup):
+        of_page = pages.take(pa.array(at, pa.int64()))
+        columns = {
+            "page_seq": of_page.column("page_seq"), "card_pos": pa.array(positions, pa.int32()), "source": of_page.column("source"),
+            "article_url": pa.array(urls, pa.string()), "raw_html": pa.array(markup, pa.string()),
+        }
+        return pa.RecordBatch.from_arrays([*columns.values(), *[of_page.column(c) for c in carry]], [*columns, *carry])
+
+    for batch in batches:
+        html, pages = batch.column("html"), batch.select(["page_seq", "source", *carry])
+        found, size = [], 0
+        for at, source in enumerate(pages.column("source").to_pylist()):
+            _, cards = cards_of_page(html[at].as_py(), rules[source])
+            found += [(at, pos, url, raw) for pos, (url, raw) in enumerate(cards)]
+            size += sum(len(raw) for _, raw in cards)
+            if size >= MARKUP_AT_ONCE:
+                yield rows(pages, *zip(*found))
+                found, size = [], 0
+        if found:
+            yield rows(pages, *zip(*found))
+
+
 def card_split(pages: DataFrame, rules: dict[str, PublisherRule], carry=()) -> DataFrame:
     """One row per article card with a usable link.
 
@@ -52,32 +84,10 @@ def card_split(pages: DataFrame, rules: dict[str, PublisherRule], carry=()) -> D
     ``carry`` are added to each card.
     """
     carry = list(carry)
-    todo = _pages_with_rules(pages.select("page_seq", "source", "html", *carry), rules)
+    todo = _pages_with_rules(pages.select(F.col("page_seq").cast("long"), "source", "html", *carry), rules)
     schema = T.StructType(schemas.CARDS.fields + [todo.schema[c] for c in carry])
 
-    def split(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            out = {"page_seq": [], "card_pos": [], "source": [], "article_url": [], "raw_html": []}
-            page = []
-            for at, (seq, source, markup) in enumerate(zip(pdf["page_seq"], pdf["source"], pdf["html"])):
-                _, cards = cards_of_page(markup, rules[source])
-                for pos, (url, raw) in enumerate(cards):
-                    out["page_seq"].append(seq)
-                    out["card_pos"].append(pos)
-                    out["source"].append(source)
-                    out["article_url"].append(url)
-                    out["raw_html"].append(raw)
-                    page.append(at)
-            if not page:  # Spark can't read a frame without rows
-                continue
-            found = pd.DataFrame(out)
-            for c in carry:
-                found[c] = pdf[c].iloc[page].array
-            yield found
-
-    return todo.mapInPandas(split, schema)
+    return todo.mapInArrow(lambda batches: split_batches(batches, rules, carry), schema)
 
 
 PAGE_STATS = T.StructType([

@@ -51,22 +51,17 @@ def article_fields(bronze: DataFrame, rules: dict[str, PublisherRule], keep=())
     names = [f.name for f in schema.fields]
 
     def extract(batches):
-        import pandas as pd
+        import pyarrow as pa
 
-        for pdf in batches:
-            titles, teasers, reasons = [], [], []
-            for source, raw in zip(pdf["source"], pdf["raw_html"]):
-                title, teaser, reason = extract_fields(raw, rules.get(source))
-                titles.append(title)
-                teasers.append(teaser)
-                reasons.append(reason)
-            out = pdf[carried].copy()
-            out["title"] = titles
-            out["teaser"] = teasers
-            out["reject_reason"] = reasons
-            yield out[names]
-
-    return bronze.select(*carried, "raw_html").mapInPandas(extract, schema)
+        for batch in batches:
+            # One card's markup at a time becomes a Python string, and the other columns pass through as they are.
+            read = [extract_fields(raw.as_py(), rules.get(source))
+                    for source, raw in zip(batch.column("source").to_pylist(), batch.column("raw_html"))]
+            new = {name: pa.array([r[i] for r in read], pa.string()) for i, name in enumerate(("title", "teaser", "reject_reason"))}
+            yield pa.RecordBatch.from_arrays([new[c] if c in new else batch.column(c) for c in names], names)
+
+    typed = [F.col(f.name).cast(f.dataType) for f in schema.fields if f.name in carried]
+    return bronze.select(*typed, "raw_html").mapInArrow(extract, schema)
 
 
 def line_fields(lines: DataFrame, rules: dict[str, PublisherRule], run_ts: str, keep=("line_id",)) -> DataFrame:

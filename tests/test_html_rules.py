@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import time
 
+import pyarrow as pa
 import pytest
 
 from presslake.functions import html as H
 from presslake.functions.urls import resolve
+from presslake.operators import cards as C
 from presslake.operators.cards import cards_of_page
 from presslake.operators.fields import extract_fields
 from presslake.rules import load_rules
@@ -115,3 +117,13 @@ def test_end_tags_without_an_open_element_cost_nothing():
     started = time.process_time()
     root = H.parse("<b>" * 20_000 + "x" + "</i>" * 20_000 + "</b>y")
     assert time.process_time() - started < 2 and H.text_of(root) == "xy"
+
+
+def test_cards_of_many_pages_are_handed_on_in_small_pieces(rules, monkeypatch):
+    monkeypatch.setattr(C, "MARKUP_AT_ONCE", 1000)
+    page = "".join(f'<article class="item"><a href="/{i}">{"x" * 100}</a></article>' for i in range(3))
+    pages = pa.RecordBatch.from_pydict({"page_seq": list(range(50)), "source": ["NPR"] * 50, "html": [page] * 50, "day": list("abcde" * 10)})
+    pieces = list(C.split_batches([pages], rules, ["day"]))
+    assert max(sum(map(len, p["raw_html"].to_pylist())) for p in pieces) < 1000 + len(page) * 2
+    rows = [(r["page_seq"], r["card_pos"], r["article_url"], r["day"]) for p in pieces for r in p.to_pylist()]
+    assert rows == [(n, i, f"/{i}", "abcde"[n % 5]) for n in range(50) for i in range(3)]
