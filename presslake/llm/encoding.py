@@ -23,6 +23,8 @@ if TYPE_CHECKING:
 
 #: Words remembered by one Python worker; the cache starts again when it is full.
 CACHE_WORDS = 1_500_000
+#: Remembered words compared at once: Arrow makes a hash table of them each time.
+LOOKUP_WORDS = 1 << 18
 #: Text encoded at once; larger blocks repeat fewer words but take more memory.
 ENCODE_BYTES = 12 << 20
 
@@ -94,7 +96,10 @@ def encode(texts: pa.Array, path: str, end_id: int, ordinary: bool = False) -> t
     distinct = words.dictionary
     if len(cache["words"]) + len(distinct) > CACHE_WORDS:
         cache.update(_EMPTY)
-    word = pc.index_in(distinct, cache["words"]).fill_null(-1).to_numpy().copy()
+    word = np.full(len(distinct), -1)
+    for k in range(0, len(cache["words"]), LOOKUP_WORDS):
+        found = pc.index_in(distinct, cache["words"].slice(k, LOOKUP_WORDS)).fill_null(-1).to_numpy()
+        word = np.where(found < 0, word, found + k)
     unknown = np.flatnonzero(word < 0)
     word[unknown] = len(cache["words"]) + np.arange(len(unknown))
     new = distinct.take(pa.array(unknown))
@@ -105,9 +110,13 @@ def encode(texts: pa.Array, path: str, end_id: int, ordinary: bool = False) -> t
         ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
     if len(new):
         cache.update(words=pa.concat_arrays([cache["words"], new]), ids=np.concatenate(ids), ends=np.append(cache["ends"], cache["ends"][-1] + np.cumsum(sizes)))
-    word = word[words.indices.to_numpy()]
-    n = np.diff(cache["ends"])[word]
-    at = np.concatenate([[0], np.cumsum(n)])
-    flat = cache["ids"][np.repeat(cache["ends"][word] - at[:-1], n) + np.arange(at[-1])]
+    word = word.astype(np.int32)[words.indices.to_numpy()]
+    del pieces, words, distinct, new, ids
+    at = np.zeros(len(word) + 1, np.int64)
+    np.cumsum(np.diff(cache["ends"])[word], out=at[1:])
+    flat = np.empty(at[-1], np.uint32)
+    for k in range(0, len(word), 1 << 16):  # in parts, as places take much more memory than ids
+        part = at[k:k + (1 << 16) + 1]
+        flat[part[0]:part[-1]] = cache["ids"][np.repeat(cache["ends"][word[k:k + (1 << 16)]] - part[:-1], np.diff(part)) + np.arange(part[0], part[-1])]
     ends = at[np.searchsorted(edges, starts)]
     return np.insert(flat, ends[1:], np.uint32(end_id)), ends + np.arange(len(ends))

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 
 from presslake.plans.storage import run_dir
 
+#: Spark's limit for the rows that it hands to Python at once, in bytes.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder or file and its path there, from a URI as Spark writes it."""
@@ -28,9 +31,20 @@ def create(uri: str) -> NativeFile:
     return store.open_output_stream(path, compression=None)
 
 
-def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+def stored(df: DataFrame, name: str, batch_bytes: int | None = None, **options: str) -> DataFrame:
     """``df`` written once as Parquet to the shared work folder and read back: it survives lost executors,
-    and Spark knows its size when it plans joins."""
-    path = run_dir(df.sparkSession, name)
-    df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    and Spark knows its size when it plans joins.
+
+    With ``batch_bytes``, Python functions in ``df`` get their rows in batches of about that size, unless the session has
+    a limit of its own. A batch of long texts lies in memory several times, in the executor and in its Python worker.
+    """
+    spark, path = df.sparkSession, run_dir(df.sparkSession, name)
+    limited = batch_bytes is not None and spark.conf.get(BATCH_SETTING, None) is None
+    if limited:
+        spark.conf.set(BATCH_SETTING, str(batch_bytes))
+    try:
+        df.write.options(**options).parquet(path)
+    finally:
+        if limited:
+            spark.conf.unset(BATCH_SETTING)
+    return spark.read.schema(df.schema).parquet(path)

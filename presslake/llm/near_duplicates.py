@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from presslake.llm.files import stored
-from presslake.llm.texts import WORD, blocks, id_and_text, id_type, mixed, shingle_hashes, span_hashes, text_bytes, word_spans
+from presslake.llm.texts import BLOCK_BYTES, WORD, blocks, id_and_text, id_type, mixed, shingle_hashes, span_hashes, text_bytes, word_spans
 from presslake.operators.graph import connected_components
 from presslake.sources.tables import read_table
 
@@ -191,7 +191,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Groups are chains of links of at least 0.8 between multisets of five-word shingles (a shorter text is one
     shingle). Only words count, without case. Texts without words and rows without id stay alone and are kept.
     """
-    features = stored(text_features(docs, id_col, text_col), "text-features")
+    features = stored(text_features(docs, id_col, text_col), "text-features", BLOCK_BYTES)
     usable = features.filter("id is not null and grams is not null")
     # Copies are one node, named by the hash of its shingles.
     nodes = stored(usable.groupBy(F.col("whole").alias("node")).agg(F.first("bands").alias("bands"), F.first("grams").alias("grams")), "texts")

@@ -135,7 +135,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, partitions: int | None = None,
 
 def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Training sequences of 2,048 tokens from whole documents, as rows of pieces with their place."""
-    pieces = stored(token_pieces(docs, tokenizer or vocabulary("word_bpe_49k.json")), "pieces")
+    pieces = stored(token_pieces(docs, tokenizer or vocabulary("word_bpe_49k.json")), "pieces", ENCODE_BYTES)
     return pack(pieces).withColumnRenamed("id", "doc_id")
 
 

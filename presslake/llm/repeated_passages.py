@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from presslake.llm.files import stored
-from presslake.llm.texts import VISIBLE, blocks, id_and_text, id_type, mixed, span_hashes, shingle_hashes, text_bytes, word_spans
+from presslake.llm.texts import BLOCK_BYTES, VISIBLE, blocks, id_and_text, id_type, mixed, span_hashes, shingle_hashes, text_bytes, word_spans
 from presslake.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -95,7 +95,7 @@ def suffixes(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(text)) for c in ("id", "k")), *(pa.array(x.astype(np.int32)) for x in (at, n)), pa.array(seeds.view(np.int64)), pa.array(times > 1), pa.array(key.view(np.int64))],
                                              ["id", "k", "at", "n", "seed", "again", "key"])
 
-    found = stored(docs.mapInArrow(chosen, f"id {id_type(docs)}, k long, at int, n int, seed long, again boolean, key long"), "suffixes")
+    found = stored(docs.mapInArrow(chosen, f"id {id_type(docs)}, k long, at int, n int, seed long, again boolean, key long"), "suffixes", BLOCK_BYTES)
     seeds = found.groupBy("seed").agg(F.count(F.lit(1)).alias("times"), F.max("again").alias("within"), F.min("key").alias("low"), F.max("key").alias("high"))
     repeated = seeds.filter("times > 1 or within").select("seed", F.expr("within or low != high").alias("mixed"))
     return found.join(repeated, "seed").select("key", "id", "k", "at", "n", "mixed")
@@ -159,7 +159,7 @@ def with_owners(rows: DataFrame, name: str, alone: str = "false") -> DataFrame:
 
     kinds = dict(rows.dtypes) | {"alone": "boolean"}
     schema = ", ".join([*(f"{c} {kinds[c]}" for c in kept), f"owner_id {kinds['id']}, owner_k long, owner_at int, copied boolean, edge long, told boolean"])
-    found = stored(ordered.mapInArrow(compare, schema), name)
+    found = stored(ordered.mapInArrow(compare, schema), name, BLOCK_BYTES)
     # At most two keys per partition.
     edges = found.filter("edge is not null").groupBy("edge").agg(F.min(F.struct("owner_id", "owner_k", "owner_at")).alias("whole"), F.count_if(~F.col("told")).alias("rows"), F.max("copied").alias("any"))
     owner = F.coalesce("whole", F.struct("owner_id", "owner_k", "owner_at"))
@@ -240,7 +240,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             out.append(t)
         return type(text)(out, dtype=object)
 
-    changed = F.when(F.col("__cut").isNotNull(), shorter(F.col(text_col), F.col("__cut"))).otherwise(F.col(text_col))
+    # Only texts with something to cut go to Python.
+    changed = F.when(F.col("__cut").isNotNull(), shorter(F.when(F.col("__cut").isNotNull(), F.col(text_col)), F.col("__cut"))).otherwise(F.col(text_col))
     return rows.withColumn(text_col, changed).select(*docs.columns)
 
 

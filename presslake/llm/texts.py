@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,6 +12,8 @@ from pyspark.sql import DataFrame, functions as F
 
 #: Text handled at once in a task; a longer text is handled alone.
 BLOCK_BYTES = 4 << 20
+#: After a batch with more text, freed memory goes back to the system.
+RELEASE_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 #: Letters, digits and everything outside ASCII belong to words.
@@ -19,8 +23,10 @@ VISIBLE = ~np.isin(_BYTES, [9, 10, 11, 12, 13, 32])
 
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)
 _CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+_BASE = 0x9E3779B97F4A7C15
+#: Bytes hashed at once: all that is needed for them but the sums stays small.
+_PART = 1 << 16
+_POWERS, _INVERSES = (np.cumprod(np.full(_PART, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
 
 
 def id_and_text(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -41,6 +47,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: a Python worker lives on after its task, and allocators keep what they had at the peak."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces with about ``size`` bytes in their ``text`` column, to bound memory."""
     for batch in batches:
@@ -49,6 +63,8 @@ def blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
             at = np.flatnonzero(np.diff(starts[:-1] // size, prepend=-1))
             for begin, end in zip(at, [*at[1:], batch.num_rows]):
                 yield batch.slice(begin, end - begin)
+            if starts[-1] > RELEASE_BYTES:
+                release_memory()
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -71,13 +87,22 @@ def word_spans(data: np.ndarray, starts: np.ndarray, inside: np.ndarray) -> tupl
 
 def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, blind to the case of A-Z and the same wherever the span lies."""
-    n = len(data)
     if not len(begin):
         return np.empty(0, np.uint64)
-    powers = np.cumprod(np.full(n, _BASE))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[data] * powers)])
-    inverse = np.cumprod(np.full(n, _BASE_INVERSE))
-    return mixed((sums[end] - sums[begin]) * inverse[begin])
+    # The power of a place is that of its part times that within the part.
+    before, inverse = (np.cumprod(np.append(np.uint64(1), np.full(len(data) // _PART, x[-1]))) for x in (_POWERS, _INVERSES))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    for k, at in enumerate(range(0, len(data), _PART)):
+        codes = _CODES[data[at:at + _PART]]
+        codes *= _POWERS[:len(codes)]
+        codes *= before[k]
+        codes[:1] += sums[at]
+        np.cumsum(codes, out=sums[at + 1:at + 1 + len(codes)])
+    found = sums[end]
+    found -= sums[begin]
+    found *= _INVERSES[begin % _PART]
+    found *= inverse[begin // _PART]
+    return mixed(found)
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
