@@ -189,6 +189,12 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return id_and_text(docs, id_col, text_col).withColumn("k", F.xxhash64("text"))
 
 
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` (``id, text, k``) with equal rows once. Only texts whose id and hash repeat are moved for it."""
+    again = stored(docs.groupBy("id", "k").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("id", "k"), "repeated-ids")
+    return docs.join(again, ["id", "k"], "left_anti").unionByName(docs.join(again, ["id", "k"], "left_semi").distinct())
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every occurrence of a passage of at least 50 words that occurs more than once.
 
@@ -199,7 +205,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     that repeats within itself, the first 50 words stay. Rows without id or text take no part; rows with equal id and
     text count once.
     """
-    runs = repeated_runs(keyed(docs, id_col, text_col).filter("id is not null and text is not null").distinct())
+    runs = repeated_runs(distinct_texts(keyed(docs, id_col, text_col).filter("id is not null and text is not null")))
     kind = id_type(runs)
     same_text = (F.col("id") == F.col("owner.owner_id")) & (F.col("k") == F.col("owner.owner_k"))
     first = same_text & (F.col("at") == F.col("owner.owner_at"))

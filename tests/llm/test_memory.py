@@ -7,7 +7,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from presslake.llm import texts
+from presslake.llm import repeated_passages, texts
 from presslake.llm.files import BATCH_SETTING, stored
 
 
@@ -32,3 +32,13 @@ def test_stored_tables_reach_python_in_batches_of_bounded_size(spark):
     found = stored(rows, "sizes", 1 << 20).collect()
     assert sum(r.n for r in found) == 3000 and max(r.size for r in found) < 1.1 * (1 << 20)
     assert spark.conf.get(BATCH_SETTING, None) == before
+
+
+def test_equal_rows_count_once_without_moving_all_texts(spark, tmp_path):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (3, "c"), (3, "c"), (3, "c")]
+    spark.createDataFrame(rows, "doc_id int, text string").write.parquet(f"{tmp_path}/docs")
+    docs = repeated_passages.keyed(spark.read.parquet(f"{tmp_path}/docs"), "doc_id", "text")
+    assert sorted((r.id, r.text) for r in repeated_passages.distinct_texts(docs).collect()) == sorted(set(rows))
+    unique = repeated_passages.distinct_texts(docs.filter("id = 2"))
+    plan = unique._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and "LeftAnti" in plan  # only rows that repeat are grouped
