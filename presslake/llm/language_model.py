@@ -32,6 +32,8 @@ GROUP_BYTES = 8 << 20
 PIECE_WORDS = 1 << 17
 #: Text whose words a task finds at once.
 READ_BYTES = 1 << 20
+#: Counts, or text, that an executor hands to Python at once.
+BATCH_BYTES = 4 << 20
 #: Low bytes of a hash that tell words and pairs of one group apart; its high bits choose the group.
 KEY_BYTES = 7
 START, END = np.uint64(0x57A2757A2757A275), np.uint64(0x0E4D0E4D0E4D0E4D)
@@ -210,7 +212,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(train_col, F.lit(False)).alias("train"))
     kind = id_type(rows)
-    counted = stored(with_counts(rows), "word-counts", compression="zstd")
+    counted = stored(with_counts(rows), "word-counts", BATCH_BYTES, compression="zstd")
     trained = counted.filter("train")
     # A word seen n times has n tokens, so the tokens of all words seen n times are n times as many as these words.
     total, distinct = trained.select(F.explode("words").alias("n")).groupBy("n").count().agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.sum(F.expr("count div n")), F.lit(0))).head()
@@ -225,7 +227,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             cells, n = np.unique(_level(context) << 16 | steps[:, 0] << 8 | steps[:, 1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
 
-    found = trained.select("pairs", "words").mapInArrow(held_out, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()  # bounded by the steps
+    cells = trained.select("pairs", "words").mapInArrow(held_out, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    found = stored(cells, "estimates", BATCH_BYTES).toArrow()  # bounded by the steps
     cell = found["cell"].to_numpy()
     steps = np.stack([cell >> 8 & 255, cell & 255], axis=1)
     p = np.column_stack([np.where(steps >= RANGE, 0.0, 2.0 ** (-steps / STEPS)), np.full(len(cell), 1 / (distinct + 1))])
@@ -240,7 +243,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("train"), pa.array(np.diff(starts)), pa.array(known.astype(np.int64)), pa.array(np.full(batch.num_rows, total)), pa.array(base), pa.array(own)],
                                              ["id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return counted.mapInArrow(score, f"id {kind}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    scores = counted.mapInArrow(score, f"id {kind}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return stored(scores, "scores", BATCH_BYTES)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

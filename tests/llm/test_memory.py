@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tracemalloc
+import uuid
 
 import numpy as np
 import pyarrow as pa
 
-from presslake.llm import repeated_passages, texts
+from presslake.llm import language_model, repeated_passages, texts
 from presslake.llm.files import BATCH_SETTING, stored
 
 
@@ -42,3 +43,19 @@ def test_equal_rows_count_once_without_moving_all_texts(spark, tmp_path):
     unique = repeated_passages.distinct_texts(docs.filter("id = 2"))
     plan = unique._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate") == 1 and "LeftAnti" in plan  # only rows that repeat are grouped
+
+
+def test_language_model_gets_its_counts_in_batches_of_bounded_size(spark, tmp_path, monkeypatch):
+    parts = language_model._parts
+
+    def noted(batches):
+        for batch in batches:
+            (tmp_path / uuid.uuid4().hex).write_text(f"{batch.num_rows} {batch.nbytes}")
+            yield from parts(iter([batch]))
+
+    monkeypatch.setattr(language_model, "_parts", noted)
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id as doc_id", "repeat(concat('word', id % 50, ' '), 300) as text", "true as train")
+    assert language_model.score_texts(docs).count() == 3000
+    rows, sizes = zip(*(map(int, f.read_text().split()) for f in tmp_path.iterdir()))
+    assert sum(rows) == 2 * 3000  # to learn the weights and to score
+    assert max(sizes) < 1.1 * (4 << 20)
