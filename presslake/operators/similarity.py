story_leads: search for similar headlines once, not twice

Symptom: story_leads shuffled many times the size of the headlines it reads.
Evidence: Two stages each wrote 33 MB of keyword-set parts. The search for connected groups reads the links between headlines more than once, and each time the links were worked out anew.
Fix: The links, which are few, are checkpointed as soon as they are found.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 780 -> 627 s, shuffle 1.29 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 177 -> 181 MB; at 6 GB of input CPU 2611 -> 1818 s, shuffle 7.96 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 769 -> 614 s, shuffle 1.29 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 181 -> 181 MB.

@@ -159,8 +159,10 @@ def near_duplicate_pairs(sets: DataFrame, threshold: float = DEFAULT_THRESHOLD)
 def set_graph(sets: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> tuple[DataFrame, DataFrame]:
     """Vertices are distinct sets; returns ``(edges (a, b), members (set_id, line_id))``.
 
-    Copies of one set are linked through their set id, never pairwise.
+    Copies of one set are linked through their set id, never pairwise. The
+    edges are few and read several times by graph jobs, so they are
+    checkpointed and the search for similar sets runs once.
     """
     distinct, members = _distinct_sets(_materialised_sets(sets))
-    return similar_set_links(distinct, threshold), members
+    return similar_set_links(distinct, threshold).checkpoint(), members
 

@@ -81,6 +81,14 @@ def test_a_story_of_many_versions_has_one_link_for_each(spark):
     assert links == {(0, i) for i in range(1, 300)}
 
 
+def test_similar_sets_are_searched_once(spark):
+    df = spark.createDataFrame([(1, ["a", "b", "c", "d"]), (2, ["a", "b", "c", "d", "e"])], "line_id long, words array<string>")
+    edges, _ = SIM.set_graph(df)
+    plan = edges._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Join" not in plan
+    assert [tuple(r) for r in edges.collect()] == [(1, 2)]
+
+
 def test_story_groups_are_connected_components(spark, sf001):
     sets = _sets(spark, sf001)
     parent = {v: v for v in sets}
