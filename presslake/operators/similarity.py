story_leads: match equal headlines by a fingerprint of their keywords

Symptom: story_leads still shuffled about four times the size of the headlines it reads.
Evidence: To find the copies of each headline, its list of keywords was moved three times, 9 MB each, partly because the groups were worked out again to count their members. Parts of the lists were moved under two 64-bit hashes each.
Fix: Copies now meet by a fingerprint of 96 bits, which the parts use too, and the groups are checkpointed before their members are counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 780 -> 627 s, shuffle 1.29 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 177 -> 181 MB; at 6 GB of input CPU 2611 -> 1818 s, shuffle 7.96 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 769 -> 614 s, shuffle 1.29 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 181 -> 181 MB.

@@ -46,6 +46,14 @@ def _materialised_sets(sets: DataFrame) -> DataFrame:
     return keyword_sets(sets).select("line_id", "words").checkpoint()
 
 
+def _fingerprint(words: Column) -> Column:
+    """96 bits of two unrelated hashes, by which equal lists of keywords meet without moving the keywords.
+
+    Among 100 billion different lists, the chance that any two have the same fingerprint is below one in ten million.
+    """
+    return F.struct(F.xxhash64(words).alias("x"), F.hash(words).alias("y"))
+
+
 def _distinct_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Collapse identical sets: ``(set_id, words, k)`` and members ``(set_id, line_id)``.
 
@@ -53,7 +61,8 @@ def _distinct_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``min``; members are matched back with a join that streams the copies.
     """
     distinct = sets.groupBy("words").agg(F.min("line_id").alias("set_id")).withColumn("k", F.size("words"))
-    members = sets.join(distinct.select("words", "set_id"), "words").select("set_id", "line_id")
+    copies = sets.select(_fingerprint(F.col("words")).alias("same"), "line_id")
+    members = copies.join(copies.groupBy("same").agg(F.min("line_id").alias("set_id")), "same").select("set_id", "line_id")
     return distinct, members
 
 
@@ -69,7 +78,7 @@ def _similar(jaccard: Column, threshold: float) -> Column:
 def _parts(distinct: DataFrame, threshold: float) -> DataFrame:
     """Short sets under each part that a similar set may share: ``(part, n, lacking, set_id)``.
 
-    ``part`` is a 128-bit hash of the part's ``n`` keywords; ``lacking`` counts the set's other keywords.
+    ``part`` is the fingerprint of the part's ``n`` keywords; ``lacking`` counts the set's other keywords.
     """
     most = F.col("k") - _shared_at_least(F.col("k"), threshold)
     at = F.sequence(F.lit(0), F.col("k") - 1)
@@ -80,8 +89,7 @@ def _parts(distinct: DataFrame, threshold: float) -> DataFrame:
     )
     each = distinct.where(most <= MOST_LACKING).select("set_id", "k", "words", F.explode(left_out).alias("out"))
     kept = F.filter("words", lambda w, i: ~F.array_contains("out", i))
-    part = F.struct(F.xxhash64(F.lit(0), kept).alias("x"), F.xxhash64(F.lit(1), kept).alias("y"))
-    return each.select(part.alias("part"), (F.col("k") - F.size("out")).alias("n"), F.size("out").alias("lacking"), "set_id")
+    return each.select(_fingerprint(kept).alias("part"), (F.col("k") - F.size("out")).alias("n"), F.size("out").alias("lacking"), "set_id")
 
 
 def _long_pairs(distinct: DataFrame, threshold: float) -> DataFrame:

@@ -29,7 +29,7 @@ def near_duplicate_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     edges, members = SIM.set_graph(_keyword_sets(spark, data_dir))
     components = G.connected_components(edges)
     grouped = members.join(components, members["set_id"] == components["v"], "left").select(
-        "line_id", F.coalesce("component", "set_id").alias("group_id"))
+        "line_id", F.coalesce("component", "set_id").alias("group_id")).checkpoint()
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
     return grouped.join(sizes, "group_id").where(F.col("size") >= 2).select("line_id", "group_id", "size")
 

@@ -89,6 +89,14 @@ def test_similar_sets_are_searched_once(spark):
     assert [tuple(r) for r in edges.collect()] == [(1, 2)]
 
 
+def test_copies_of_a_set_find_its_smallest_id_without_moving_words(spark):
+    words = ["budget", "passes", "senate"]
+    rows = [(3, words), (1, words), (1, words), (None, words), (5, ["budget", "senate", "vote"]), (None, ["a1", "b1", "c1"]), (6, ["budget", "senate"]), (7, None)]
+    _, members = SIM.set_graph(spark.createDataFrame(rows, "line_id long, words array<string>"))
+    assert "hashpartitioning(words" not in members._jdf.queryExecution().executedPlan().toString()
+    assert Counter(tuple(r) for r in members.collect()) == Counter([(1, 3), (1, 1), (1, 1), (1, None), (5, 5), (None, None)])
+
+
 def test_story_groups_are_connected_components(spark, sf001):
     sets = _sets(spark, sf001)
     parent = {v: v for v in sets}
