daily_briefing: find stories by article numbers instead of URLs

Symptom: daily_briefing shuffled several times the size of the cards it reads.
Evidence: A stage wrote 21 MB of keyword-set parts, every one with the URL of its article, and matching articles to stories moved their URLs again.
Fix: Each dated article gets a number when it is checkpointed, and stories are found and matched by number. An article without a URL still counts by itself.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 982 -> 691 s, shuffle 1.18 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 109 -> 107 MB; at 6 GB of input CPU 3409 -> 2274 s, shuffle 7.10 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 95 -> 62 s, peak JVM execution memory of a task 269 -> 268 MB; with hot keys, at 1 GB of input CPU 932 -> 715 s, shuffle 1.14 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 109 -> 107 MB.

@@ -63,15 +63,17 @@ def daily_briefing(articles: DataFrame, stop_words, priority: list[str], thresho
     binary order. ``articles`` has one row per ``article_url``.
     """
     at = read_timestamp(F.col("ingestion_timestamp"))
-    dated = articles.withColumns({"at": at, "day": F.to_date(at)}).where(F.col("day").isNotNull()).checkpoint()
+    # The checkpoint fixes the numbers, which stand for the much longer URLs while stories are found.
+    number = F.when(F.col("article_url").isNotNull(), F.monotonically_increasing_id())
+    dated = articles.withColumns({"at": at, "day": F.to_date(at)}).where(F.col("day").isNotNull()).withColumn("number", number).checkpoint()
     # Keywords carry their day, so headlines of different days share none and are never compared.
     words = F.transform(F.array_distinct(keyword_array(F.col("title"), stop_words)), lambda w: F.concat_ws(" ", "day", w))
-    edges, members = set_graph(dated.select(F.col("article_url").alias("line_id"), F.sort_array(words).alias("words")), threshold)
+    edges, members = set_graph(dated.select(F.col("number").alias("line_id"), F.sort_array(words).alias("words")), threshold)
     stories = members.join(connected_components(edges), F.col("set_id") == F.col("v"), "left").select(
-        F.col("line_id").alias("article_url"), F.coalesce("component", "set_id").alias("story"))
+        F.col("line_id").alias("number"), F.coalesce("component", "set_id").alias("story"))
     rank = F.coalesce(F.array_position(F.array(*[F.lit(s) for s in priority]).cast("array<string>"), F.col("source")), F.lit(0))
     preferred = F.struct(F.when(rank == 0, len(priority) + 1).otherwise(rank).alias("rank"), "source")
-    told = dated.join(stories, "article_url", "left").groupBy("day", F.coalesce("story", "article_url").alias("story")).agg(
+    told = dated.join(stories, "number", "left").groupBy("day", F.coalesce("story", "number").alias("story")).agg(
         F.min(F.struct(preferred.alias("by"), "at", "article_url", "title", "teaser")).alias("first"),
         F.count(F.lit(1)).alias("articles"), F.sort_array(F.collect_set(preferred)).alias("sources"))
     return told.select("day", "first.article_url", "first.title", "first.teaser", "first.by.source", "articles", F.col("sources.source").alias("sources"))

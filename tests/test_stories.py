@@ -53,6 +53,21 @@ def test_a_briefing_tells_each_story_once(spark):
     assert sorted(r.articles for r in other) == [1, 1, 1, 3] and "u3" in {r.article_url for r in other}
 
 
+def test_briefings_keep_articles_without_url_or_title_apart(spark):
+    same, at = "Senate passes budget bill tonight", "2026-01-01T05:00:00"
+    rows = [("u1", same, "NPR", at), ("u2", same, "Reuters", at), (None, same, "Reuters", at), ("u3", None, "NPR", at), ("u4", "", "NPR", at), ("u5", same, "NPR", "soon")]
+    articles = spark.createDataFrame(rows, "article_url string, title string, source string, ingestion_timestamp string").selectExpr("*", "'t' as teaser")
+    found = S.daily_briefing(articles, [], ["Reuters", "NPR"])
+    assert {r.article_url: (r.articles, r.sources) for r in found.collect()} == {
+        "u2": (2, ["Reuters", "NPR"]), None: (1, ["Reuters"]), "u3": (1, ["NPR"]), "u4": (1, ["NPR"])}
+
+
+def test_briefings_find_stories_without_moving_urls(spark):
+    articles = spark.createDataFrame([("u1", "Storm", "t", "NPR", "2026-01-01T05:00:00")], "article_url string, title string, teaser string, source string, ingestion_timestamp string")
+    plan = S.daily_briefing(articles, [], ["NPR"])._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(number" in plan and "hashpartitioning(article_url" not in plan
+
+
 def test_all_run_over_the_tables(spark, sf0001):
     dated = jobs.article_dedup(spark, sf0001).where("try_cast(ingestion_timestamp as timestamp_ntz) is not null").count()
     assert sum(r.articles for r in stories.daily_briefing(spark, sf0001).collect()) == dated
