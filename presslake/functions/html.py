silver_from_all_bronze: read plain HTML tags with one pattern each

Symptom: silver_from_all_bronze took over 1,000 task seconds per GB of input.
Evidence: 912 of 1,038 seconds per GB were Python's. A profile of field extraction spent over four fifths of its time in the HTML tokenizer, mostly on tolerant rules for tags that are plainly written.
Fix: A tag in lower case with attributes in double quotes and no entities is read by a single pattern. Any other tag still goes through the tolerant rules, and line numbers, which nothing uses, are no longer counted.
Effect: at 1 GB of input CPU 698 -> 493 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2953 -> 1914 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 96 -> 62 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 691 -> 495 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -16,6 +16,7 @@ Every walk is iterative, so deeply nested markup cannot overflow the stack.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from html.parser import HTMLParser
 
@@ -28,6 +29,11 @@ VOID_TAGS = frozenset(
 # Elements whose content is raw text, not markup.
 RAW_TEXT_TAGS = frozenset(["script", "style"])
 
+# Tags as nearly all markup has them: in lower case, attributes in double quotes after one space, no entities.
+_PLAIN_START = re.compile(r'<([a-z][a-z0-9]*)((?: [a-z][a-z0-9-]*="[^"&]*")*)>')
+_PLAIN_ATTRIBUTE = re.compile(r' ([a-z][a-z0-9-]*)="([^"]*)"')
+_PLAIN_END = re.compile(r"</([a-z][a-z0-9]*)>")
+
 
 class Text(str):
     """A visible text node."""
@@ -95,6 +101,25 @@ class _TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self._append(Comment(data))
 
+    # Plain tags are read by one pattern each. All others are left to the tokenizer's own, slower rules.
+
+    def parse_starttag(self, i):
+        plain = _PLAIN_START.match(self.rawdata, i)
+        if plain is None or plain[1] in RAW_TEXT_TAGS:
+            return super().parse_starttag(i)
+        self.handle_starttag(plain[1], _PLAIN_ATTRIBUTE.findall(plain[2]))
+        return plain.end()
+
+    def parse_endtag(self, i):
+        plain = _PLAIN_END.match(self.rawdata, i)
+        if plain is None or self.cdata_elem is not None:
+            return super().parse_endtag(i)
+        self.handle_endtag(plain[1])
+        return plain.end()
+
+    def updatepos(self, i, j):
+        return j  # nobody asks for line numbers
+
     def parse_marked_section(self, i, report=1):
         try:
             return super().parse_marked_section(i, report)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
+import re
 import time
+from html.parser import HTMLParser
 
 import pyarrow as pa
 import pytest
@@ -127,3 +130,35 @@ def test_cards_of_many_pages_are_handed_on_in_small_pieces(rules, monkeypatch):
     assert max(sum(map(len, p["raw_html"].to_pylist())) for p in pieces) < 1000 + len(page) * 2
     rows = [(r["page_seq"], r["card_pos"], r["article_url"], r["day"]) for p in pieces for r in p.to_pylist()]
     assert rows == [(n, i, f"/{i}", "abcde"[n % 5]) for n in range(50) for i in range(3)]
+
+
+def _tree(node):
+    if isinstance(node, str):
+        return type(node).__name__, str(node)
+    return node.tag, list(node.attrs.items()), [_tree(c) for c in node.children]
+
+
+def test_plain_tags_need_no_tolerant_rules(monkeypatch):
+    def tolerant(*_):
+        raise AssertionError("read by the slower rules")
+
+    monkeypatch.setattr(HTMLParser, "parse_starttag", tolerant)
+    monkeypatch.setattr(HTMLParser, "parse_endtag", tolerant)
+    card = H.parse('<li class="card" data-id="7"><a href="/x"><span>Storm &amp; flood</span></a><img src="a.png"></li>')
+    assert H.text_of(H.find_first(card, ("span", None, None))) == "Storm & flood"
+
+
+def test_plain_tags_give_the_same_tree_as_the_tolerant_rules(monkeypatch):
+    # Made-up markup: plain tags among deliberately broken ones.
+    pieces = [
+        '<a href="/x" class="c d">', "<p>", "</p>", "</a>", '<a href="1" href="2">', '<i t=" b=" c="x>y">', '<b a="1&amp;2">', "<br>", "<br/>", "<BR />",
+        '<div  id="two spaces">', "<div id=bare x>", "<div id='q'>", "</div >", "</DIV>", "</>", "</ p>", '<a b="open', "<h1\n>", "</h1 x>", "<my-tag>", "</my-tag>",
+        "<script>", '<script src="s">', "</script>", "<style>", "</style>", "<!-- c -->", "<!doctype html>", "<![CDATA[x]]>", "<", ">", '"', "&", "&lt;", "&#x41", " text ", "\n",
+    ]
+    rng = random.Random(3)
+    markup = ["".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(3000)]
+    found = [_tree(H.parse(m)) for m in markup]
+    never = re.compile("(?!)")
+    monkeypatch.setattr(H, "_PLAIN_START", never)
+    monkeypatch.setattr(H, "_PLAIN_END", never)
+    assert found == [_tree(H.parse(m)) for m in markup]
